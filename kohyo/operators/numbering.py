@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kohyo.sources.cells import small_lookup
+
 _SLICE_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
@@ -33,13 +35,13 @@ def dense_number(df: DataFrame, group: Sequence[str], order: Sequence[str], out:
         .withColumn("_local", F.monotonically_increasing_id()
                     - F.shiftleft(F.col("_slice").cast("long"), _SLICE_BITS))
     )
-    # One row per (slice, group): at most slices + groups rows, whatever the data size.
+    # One row per (slice, group): slices + groups rows, broadcast only when that is small.
     counts = sliced.groupBy("_slice", *group).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
     w = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
     return (
-        sliced.join(F.broadcast(offsets.select("_slice", *group, "_offset", "_first")),
+        sliced.join(small_lookup(offsets.select("_slice", *group, "_offset", "_first")),
                     ["_slice", *group], "inner")
         .withColumn(out, F.col("_offset") + F.col("_local") - F.col("_first") + 1)
         .drop("_slice", "_local", "_offset", "_first")
