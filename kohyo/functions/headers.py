@@ -1,49 +1,34 @@
 """Header rules: which sheet column feeds which field of which output table.
 
-Each rule is a predicate on the cleaned header text (``h``), plus sheet-level
-flags, and says how the winning column is chosen when several columns of one
-sheet match:
+A sheet's meaning lives in its header text, whose wording drifts between
+years.  Each rule below is a predicate on the cleaned header ``h`` (plus two
+sheet-level flags) and says how the winning column is chosen when several
+columns of one sheet match:
 
 * ``first`` - the lowest position wins;
 * ``last`` - the highest position wins;
-* ``each`` - every matching column is kept, and the first non-blank value by
-  position is taken row by row.
+* ``each`` - every matching column is kept.
 
 Repeating groups (budget years, payee slots, expense lines, contracts, related
 projects, budget lines) carry a ``block`` and ``slot`` parsed from the header.
-All rules are built-in column expressions evaluated once per sheet column,
-never per cell.
+
+The rules run once per sheet *column* (the column catalog), never per cell, as a
+small Python function inside ``mapInPandas``; the cells are then joined to the
+resulting spec with built-in expressions only.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-
-
-def has(*parts: str) -> Column:
-    out = F.lit(True)
-    for p in parts:
-        out = out & F.col("h").contains(p)
-    return out
+import re
+import sys
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
+from pyspark import cloudpickle
 
-def is_(text: str) -> Column:
-    return F.col("h") == text
-
-
-@dataclass(frozen=True)
-class Rule:
-    table: str
-    field: str
-    when: Column
-    pick: str = "first"
-    block: Column | None = None
-    slot: Column | None = None
+from kohyo.functions.text import clean_text
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Seven review-comment headers of the evaluation table, as they read after cleaning.
 EVALUATION_HEADERS = {
@@ -62,157 +47,214 @@ UNIT_HEADERS = {
     "office": "室", "team": "班", "unit": "係",
 }
 
-_BUDGET = r"^予算-([0-9]{1,4})年度-(.+)$"
-_ITEMS = r"-([^-]+)-([0-9]+)$"
-_GROUP_PAYEE = r"-グループ-([^-]+)-([0-9]+)$"
-_BLOCK_PAYEE = r"-([A-Z])\.支払先-([0-9]+)-([^-]+?)(?:-[0-9]+)?$"
-_EXPENSE = r"^費目・使途-([A-D])\.支払先-([^-]+)-([0-9]+)$"
-_CONTRACT = r"^国庫債務負担行為等による契約先上位10者リスト-([0-9]+)-(.+)$"
-_RELATED = r"^関連する過去のレビューシートの事業番号-([0-9]{4})年度-([0-9]+)$"
-
-
-def _budget_year() -> Column:
-    label = F.regexp_extract(F.col("h"), _BUDGET, 1)
-    n = label.try_cast("int")
-    bare = F.when((n < 20) & F.col("sheet_has_reiwa"), n + 2018).otherwise(n + 1988)
-    return F.when(F.length(label) == 4, n).otherwise(bare)
-
-
-def _budget_rules() -> list[Rule]:
-    is_budget = F.col("h").rlike(_BUDGET)
-    m = F.regexp_extract(F.col("h"), _BUDGET, 2)
-    measures = {
-        "initial": m.contains("当初予算") & ~m.contains("補正"),
-        "supplementary": m.contains("補正予算") & ~m.contains("次"),
-        "carried_in": m.contains("前年度") & m.contains("繰越"),
-        "carried_out": m.contains("翌年度") & m.contains("繰越"),
-        "reserve": m.contains("予備費"),
-        "total": m == "計",
-        "executed": m.contains("執行額") & ~m.contains("割合"),
-        "execution_rate": m.contains("執行率"),
-    }
-    return [Rule("budgets", f, is_budget & cond, "last", slot=_budget_year())
-            for f, cond in measures.items()]
-
-
-def _item_rules() -> list[Rule]:
-    is_item = F.col("h").contains("予算内訳") & F.col("h").rlike(_ITEMS)
-    fld = F.regexp_extract(F.col("h"), _ITEMS, 1)
-    slot = F.regexp_extract(F.col("h"), _ITEMS, 2).try_cast("int")
-    fields = {
-        "heading": fld == "(項)",
-        "item": (fld == "(目)") | fld.contains("歳出予算目"),
-        "initial": fld.contains("当初予算"),
-        "requested": fld.contains("要求"),
-    }
-    return [Rule("budget_items", f, is_item & c, "each", slot=slot) for f, c in fields.items()]
-
-
-_PAYEE_FIELDS = {
+# Payee fields of both payee layouts: field name -> header word.
+PAYEE_FIELDS = {
     "payee": "支出先", "corporate_number": "法人番号", "work": "業務概要", "amount": "支出額",
     "contract_method": "契約方式", "bidders": "入札者数", "award_rate": "落札率",
     "single_bid_reason": "一者応札理由",
 }
 
-
-def _payee_rules() -> list[Rule]:
-    group_layout = F.col("sheet_group_payees")
-    g_field = F.regexp_extract(F.col("h"), _GROUP_PAYEE, 1)
-    g_slot = F.regexp_extract(F.col("h"), _GROUP_PAYEE, 2).try_cast("int")
-    b_block = F.regexp_extract(F.col("h"), _BLOCK_PAYEE, 1)
-    b_slot = F.regexp_extract(F.col("h"), _BLOCK_PAYEE, 2).try_cast("int")
-    b_field = F.regexp_extract(F.col("h"), _BLOCK_PAYEE, 3)
-    in_group = group_layout & F.col("h").rlike(_GROUP_PAYEE)
-    in_block = ~group_layout & F.col("h").rlike(_BLOCK_PAYEE)
-    rules = []
-    for f, key in _PAYEE_FIELDS.items():
-        g_match = (g_field == key) if f == "payee" else g_field.contains(key)
-        b_match = (b_field == key) if f == "payee" else b_field.contains(key)
-        rules.append(Rule("payees", f, (in_group & g_match) | (in_block & b_match), "last",
-                          block=F.when(in_group, F.lit("GROUP")).otherwise(b_block),
-                          slot=F.when(in_group, g_slot).otherwise(b_slot)))
-    return rules
-
-
-def _expense_rules() -> list[Rule]:
-    ok = F.col("h").rlike(_EXPENSE)
-    fld = F.regexp_extract(F.col("h"), _EXPENSE, 2)
-    block = F.regexp_extract(F.col("h"), _EXPENSE, 1)
-    slot = F.regexp_extract(F.col("h"), _EXPENSE, 3).try_cast("int")
-    fields = {"expense": fld == "費目", "use": fld == "使途", "amount": fld.startswith("金額")}
-    return [Rule("expense_uses", f, ok & c, "last", block=block, slot=slot) for f, c in fields.items()]
-
-
-_CONTRACT_FIELDS = {
+# Multi-year contract fields: field name -> header word.
+CONTRACT_FIELDS = {
     "block": "ブロック名", "contractor": "契約先", "corporate_number": "法人番号",
     "work": "業務概要", "amount": "契約額", "contract_method": "契約方式",
     "bidders": "入札者数", "award_rate": "落札率", "single_bid_reason": "一者応札理由",
 }
 
+_BUDGET = re.compile(r"^予算-([0-9]{1,4})年度-(.+)$")
+_ITEMS = re.compile(r"-([^-]+)-([0-9]+)$")
+_GROUP_PAYEE = re.compile(r"-グループ-([^-]+)-([0-9]+)$")
+_BLOCK_PAYEE = re.compile(r"-([A-Z])\.支払先-([0-9]+)-([^-]+?)(?:-[0-9]+)?$")
+_EXPENSE = re.compile(r"^費目・使途-([A-D])\.支払先-([^-]+)-([0-9]+)$")
+_CONTRACT = re.compile(r"^国庫債務負担行為等による契約先上位10者リスト-([0-9]+)-(.+)$")
+_RELATED = re.compile(r"^関連する過去のレビューシートの事業番号-([0-9]{4})年度-([0-9]+)$")
+
+SPEC_SCHEMA = ("review_year int, file string, sheet string, position int, h string, "
+               "tbl string, field string, pick string, block string, slot int")
+
+Match = tuple[str, str, str, str | None, int | None]
+
+
+def budget_year(label: str, sheet_has_reiwa: bool) -> int:
+    """'YYYY' is the year itself; a bare era number N is Reiwa (2018+N) or Heisei (1988+N)."""
+    n = int(label)
+    if len(label) == 4:
+        return n
+    return n + 2018 if (n < 20 and sheet_has_reiwa) else n + 1988
+
+
+def _budget_measure(m: str) -> str | None:
+    if "当初予算" in m and "補正" not in m:
+        return "initial"
+    if "補正予算" in m:
+        return "supplementary"
+    if "前年度" in m and "繰越" in m:
+        return "carried_in"
+    if "翌年度" in m and "繰越" in m:
+        return "carried_out"
+    if "予備費" in m:
+        return "reserve"
+    if m == "計":
+        return "total"
+    if "執行額" in m:
+        return "executed"
+    if "執行率" in m:
+        return "execution_rate"
+    return None
+
+
+def classify_header(h: str | None, sheet_has_reiwa: bool = False,
+                    sheet_group_payees: bool = False) -> list[Match]:
+    """Every (table, field, pick, block, slot) a cleaned header feeds."""
+    if not h:
+        return []
+    out: list[Match] = []
+
+    def add(tbl, fld, pick, block=None, slot=None):
+        out.append((tbl, fld, pick, block, slot))
+
+    # Shared columns and organisation (first wins).
+    if "事業名" in h:
+        add("common", "project_name", "first")
+    if "府省" in h and "建制順" not in h:
+        add("common", "raw_ministry", "first")
+    if "会計区分" in h:
+        add("common", "account_type", "first")
+    for fld, text in UNIT_HEADERS.items():
+        if h == text:
+            add("common", fld, "first")
+    if "担当部局庁" in h:
+        add("organizations", "other_bureau", "first")
+    if "担当課室" in h:
+        add("organizations", "other_section", "first")
+    if "作成責任者" in h:
+        add("organizations", "author", "first")
+
+    # Project overview (last wins).
+    if "事業の目的" in h or h == "目的":
+        add("projects", "purpose", "last")
+    if "現状" in h and "課題" in h:
+        add("projects", "issues", "last")
+    if "事業の概要" in h or h == "事業概要":
+        add("projects", "summary", "last")
+    if "事業概要URL" in h:
+        add("projects", "summary_url", "last")
+    if "事業区分" in h:
+        add("projects", "category", "last")
+    if "主要経費" in h:
+        add("projects", "major_expense", "last")
+    if h == "実施方法":
+        add("projects", "method", "last")
+    if "補助率" in h:
+        add("projects", "subsidy_text", "last")
+    for i in range(1, 6):
+        if h == f"事業番号-{i}":
+            add("projects", f"legacy_{i}", "last")
+    if "開始年度" in h and "不明" not in h:
+        add("projects", "start_year", "last")
+    if "不明" in h and "開始" in h:
+        add("projects", "start_unknown", "last")
+    if "終了" in h and "年度" in h and "予定" in h and "終了予定なし" not in h:
+        add("projects", "end_year", "last")
+    if "終了予定なし" in h or "継続" in h:
+        add("projects", "no_end", "last")
+
+    # Policies and laws (last wins); subsidy text (first wins).
+    if h == "政策":
+        add("policies_laws", "policy", "last")
+    if h == "施策":
+        add("policies_laws", "measure", "last")
+    if "政策体系" in h and "URL" in h:
+        add("policies_laws", "policy_url", "last")
+    if "根拠法令" in h:
+        add("policies_laws", "law", "last")
+    if "関係する計画" in h or "通知" in h:
+        add("policies_laws", "plan", "last")
+    if "補助率等" in h or h == "補助率":
+        add("subsidy_terms", "subsidy_text", "first")
+
+    m = _RELATED.match(h)
+    if m:
+        add("related_projects", "related_id", "each", f"{m.group(1)}年度過去事業", int(m.group(2)))
+
+    m = _BUDGET.match(h)
+    if m:
+        measure = _budget_measure(m.group(2))
+        if measure:
+            add("budgets", measure, "last", None, budget_year(m.group(1), sheet_has_reiwa))
+
+    if "予算内訳" in h:
+        m = _ITEMS.search(h)
+        if m:
+            fld, slot = m.group(1), int(m.group(2))
+            if fld == "(項)":
+                add("budget_items", "heading", "each", None, slot)
+            if fld == "(目)" or "歳出予算目" in fld:
+                add("budget_items", "item", "each", None, slot)
+            if "当初予算" in fld:
+                add("budget_items", "initial", "each", None, slot)
+            if "要求" in fld:
+                add("budget_items", "requested", "each", None, slot)
+
+    for fld, text in EVALUATION_HEADERS.items():
+        if h == text:
+            add("evaluations", fld, "first")
+
+    if sheet_group_payees:
+        m = _GROUP_PAYEE.search(h)
+        if m:
+            name, block, slot = m.group(1), "GROUP", int(m.group(2))
+    else:
+        m = _BLOCK_PAYEE.search(h)
+        if m:
+            name, block, slot = m.group(3), m.group(1), int(m.group(2))
+    if m:
+        for fld, word in PAYEE_FIELDS.items():
+            if (name == word) if fld == "payee" else (word in name):
+                add("payees", fld, "last", block, slot)
+
+    m = _EXPENSE.match(h)
+    if m:
+        block, name, slot = m.group(1), m.group(2), int(m.group(3))
+        fld = "expense" if name == "費目" else "use" if name == "使途" else \
+            "amount" if name.startswith("金額") else None
+        if fld:
+            add("expense_uses", fld, "last", block, slot)
+
+    m = _CONTRACT.match(h)
+    if m:
+        slot, name = int(m.group(1)), m.group(2)
+        for fld, word in CONTRACT_FIELDS.items():
+            if word in name:
+                add("multi_year_contracts", fld, "last", None, slot)
+
+    if h in ("備考", "備考--"):
+        add("remarks", "remarks_main", "first")
+    if "その他の指摘事項" in h:
+        add("remarks", "other_findings", "first")
+    return out
+
 
-def _contract_rules() -> list[Rule]:
-    ok = F.col("h").rlike(_CONTRACT)
-    fld = F.regexp_extract(F.col("h"), _CONTRACT, 2)
-    slot = F.regexp_extract(F.col("h"), _CONTRACT, 1).try_cast("int")
-    return [Rule("multi_year_contracts", f, ok & fld.contains(k), "last", slot=slot)
-            for f, k in _CONTRACT_FIELDS.items()]
-
-
-def review_rules() -> list[Rule]:
-    """Every rule of the twelve review tables and of the shared columns."""
-    rules = [
-        Rule("common", "project_name", has("事業名")),
-        Rule("common", "raw_ministry", has("府省") & ~has("建制順")),
-        Rule("common", "account_type", has("会計区分")),
-        *[Rule("common", f, is_(t)) for f, t in UNIT_HEADERS.items()],
-        Rule("organizations", "other_bureau", has("担当部局庁")),
-        Rule("organizations", "other_section", has("担当課室")),
-        Rule("organizations", "author", has("作成責任者")),
-        Rule("projects", "purpose", has("事業の目的") | is_("目的"), "last"),
-        Rule("projects", "issues", has("現状", "課題"), "last"),
-        Rule("projects", "summary", has("事業の概要") | is_("事業概要"), "last"),
-        Rule("projects", "summary_url", has("事業概要URL"), "last"),
-        Rule("projects", "category", has("事業区分"), "last"),
-        Rule("projects", "major_expense", has("主要経費"), "last"),
-        Rule("projects", "method", is_("実施方法"), "last"),
-        Rule("projects", "subsidy_text", has("補助率"), "last"),
-        *[Rule("projects", f"legacy_{i}", is_(f"事業番号-{i}"), "last") for i in range(1, 6)],
-        Rule("projects", "start_year", has("開始年度") & ~has("不明"), "last"),
-        Rule("projects", "start_unknown", has("不明", "開始"), "last"),
-        Rule("projects", "end_year", has("終了", "年度", "予定") & ~has("終了予定なし"), "last"),
-        Rule("projects", "no_end", has("終了予定なし") | has("継続"), "last"),
-        Rule("policies_laws", "policy", is_("政策"), "last"),
-        Rule("policies_laws", "measure", is_("施策"), "last"),
-        Rule("policies_laws", "policy_url", has("政策体系", "URL"), "last"),
-        Rule("policies_laws", "law", has("根拠法令"), "last"),
-        Rule("policies_laws", "plan", has("関係する計画") | has("通知"), "last"),
-        Rule("subsidy_terms", "subsidy_text", has("補助率等") | is_("補助率")),
-        Rule("related_projects", "related_id", F.col("h").rlike(_RELATED), "first",
-             block=F.concat(F.regexp_extract(F.col("h"), _RELATED, 1), F.lit("年度過去事業")),
-             slot=F.col("position")),
-        *_budget_rules(),
-        *_item_rules(),
-        *[Rule("evaluations", f, is_(t)) for f, t in EVALUATION_HEADERS.items()],
-        *_payee_rules(),
-        *_expense_rules(),
-        *_contract_rules(),
-        Rule("remarks", "remarks_main", is_("備考") | is_("備考--")),
-        Rule("remarks", "other_findings", has("その他の指摘事項")),
-    ]
-    return rules
-
-
-def rule_matches(rules: list[Rule]) -> Column:
-    """An array of the (table, field, pick, block, slot) structs whose rule matches."""
-    structs = [
-        F.struct(
-            F.lit(r.table).alias("tbl"),
-            F.lit(r.field).alias("field"),
-            F.lit(r.pick).alias("pick"),
-            (r.block if r.block is not None else F.lit(None)).cast("string").alias("block"),
-            (r.slot if r.slot is not None else F.lit(None)).try_cast("int").alias("slot"),
-            F.coalesce(r.when, F.lit(False)).alias("hit"),
-        )
-        for r in rules
-    ]
-    return F.filter(F.array(*structs), lambda s: s["hit"])
+def header_spec_batches(repairs: Sequence[tuple[str, str]]):
+    """A ``mapInPandas`` function: catalog rows in, one row per matched rule out.
+
+    Input columns: review_year, file, sheet, position, header, sheet_has_reiwa,
+    sheet_group_payees.  Headers are cleaned with the full cleaning chain first.
+    """
+    rules = list(repairs)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cols = ["review_year", "file", "sheet", "position", "h", "tbl", "field", "pick",
+                "block", "slot"]
+        for b in batches:
+            rows = []
+            for y, f, s, p, header, reiwa, group in zip(
+                    b["review_year"], b["file"], b["sheet"], b["position"], b["header"],
+                    b["sheet_has_reiwa"], b["sheet_group_payees"]):
+                h = clean_text(header, rules)
+                for tbl, fld, pick, block, slot in classify_header(h, bool(reiwa), bool(group)):
+                    rows.append((y, f, s, p, h, tbl, fld, pick, block, slot))
+            out = pd.DataFrame(rows, columns=cols)
+            out["slot"] = out["slot"].astype("Int32")
+            yield out
+    return run

@@ -24,11 +24,11 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kohyo.functions.headers import review_rules, rule_matches
+from kohyo.functions.headers import EVALUATION_HEADERS, SPEC_SCHEMA, header_spec_batches
 from kohyo.functions.text import clean_column
 from kohyo.functions.values import blank, nonblank, parse_double, parse_number, parse_year
 from kohyo.operators.routing import project_ids, route_sheets
-from kohyo.sources.cells import ROW_KEY, column_catalog, small_lookup
+from kohyo.sources.cells import ROW_KEY, column_catalog, fixed_lookup, small_lookup
 
 COMMON_COLUMNS = ["sheet_type", "review_year", "project_id", "project_name", "ministry_order",
                   "policy_ministry", "ministry", "bureau", "department", "section", "office",
@@ -57,9 +57,9 @@ def text(name: str) -> Column:
 def resolve_ministry(raw: DataFrame, aliases: DataFrame, ministries: DataFrame,
                      raw_col: str = "raw_ministry") -> DataFrame:
     """Alias to canonical name, then the official order; unknown names stay with NULL order."""
-    a = small_lookup(aliases.select(F.col("alias").alias("_alias"),
+    a = fixed_lookup(aliases.select(F.col("alias").alias("_alias"),
                                     F.col("ministry").alias("_canonical")).dropDuplicates(["_alias"]))
-    m = small_lookup(ministries.select(F.col("ministry").alias("_mname"),
+    m = fixed_lookup(ministries.select(F.col("ministry").alias("_mname"),
                                        F.col("ministry_order").cast("int").alias("ministry_order"))
                      .dropDuplicates(["_mname"]))
     return (
@@ -81,13 +81,12 @@ class ReviewBuild:
 
     def __init__(self, cells: DataFrame, repairs: Sequence[tuple[str, str]],
                  ministries: DataFrame, aliases: DataFrame, persist: bool = False,
-                 max_broadcast_rows: int = 1_000_000):
+                 ):
         self.cells = cells
         self.repairs = list(repairs)
         self.ministries = ministries
         self.aliases = aliases
         self.persist = persist
-        self.max_broadcast_rows = max_broadcast_rows
 
     def _keep(self, df: DataFrame) -> DataFrame:
         return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else df
@@ -109,30 +108,34 @@ class ReviewBuild:
 
     @cached_property
     def review_cells(self) -> DataFrame:
-        sheets = small_lookup(self.review_sheets.select("file", "sheet"), self.max_broadcast_rows)
+        sheets = small_lookup(self.review_sheets.select("file", "sheet"))
         return self.cells.join(sheets, ["file", "sheet"], "left_semi")
 
     @cached_property
     def headers(self) -> DataFrame:
-        """Review-sheet columns with cleaned header ``h`` and sheet-level layout flags."""
+        """Review-sheet columns with two sheet-level layout flags taken from the raw headers."""
         cat = self.catalog.join(self.review_sheets.select("file", "sheet"), ["file", "sheet"], "left_semi")
         w = Window.partitionBy("file", "sheet")
-        h = clean_column(F.col("header"), self.repairs)
-        return self._keep(
-            cat.withColumn("h", h)
-            .withColumn("sheet_has_reiwa", F.max(F.col("header").contains("令和")).over(w))
+        raw = F.col("header")
+        return (
+            cat.withColumn("sheet_has_reiwa", F.max(raw.contains("令和")).over(w))
             .withColumn("sheet_group_payees",
-                        F.max(F.col("h").contains("支出先上位") & F.col("h").contains("グループ")).over(w))
+                        F.max(raw.contains("支出先上位") & raw.contains("グループ")).over(w))
         )
 
+    @cached_property
+    def cleaned_headers(self) -> DataFrame:
+        """(review_year, file, sheet, position, header, h): every review-sheet column, cleaned."""
+        return self.headers.select("review_year", "file", "sheet", "position", "header",
+                                   clean_column(F.col("header"), self.repairs).alias("h"))
+
     @cached_property
     def spec(self) -> DataFrame:
         """(file, sheet, position) -> (tbl, field, block, slot), winners chosen per sheet."""
         matched = self.headers.select(
-            "review_year", "file", "sheet", "position", "h",
-            F.explode(rule_matches(review_rules())).alias("r"),
-        ).select("review_year", "file", "sheet", "position", "h", "r.tbl", "r.field", "r.pick",
-                 "r.block", "r.slot")
+            "review_year", "file", "sheet", "position", "header", "sheet_has_reiwa",
+            "sheet_group_payees",
+        ).mapInPandas(header_spec_batches(self.repairs), SPEC_SCHEMA)
         w = Window.partitionBy("file", "sheet", "tbl", "field", "block", "slot")
         ranked = matched.withColumn("_first", F.min("position").over(w)) \
             .withColumn("_last", F.max("position").over(w))
@@ -145,8 +148,7 @@ class ReviewBuild:
 
     @cached_property
     def slots(self) -> DataFrame:
-        spec = small_lookup(self.spec.select("file", "sheet", "position", "tbl", "field", "block", "slot"),
-                            self.max_broadcast_rows)
+        spec = small_lookup(self.spec.select("file", "sheet", "position", "tbl", "field", "block", "slot"))
         joined = self.review_cells.select("review_year", "file", "sheet", "row", "position", "value") \
             .join(spec, ["file", "sheet", "position"], "inner") \
             .withColumn("value", clean_column(F.col("value"), self.repairs))
@@ -321,7 +323,6 @@ class ReviewBuild:
             "initial", "requested")
 
     def evaluations(self) -> DataFrame:
-        from kohyo.functions.headers import EVALUATION_HEADERS
         years = self.spec.where(F.col("tbl") == "evaluations").select("review_year").distinct()
 
         def keep_dash(c: Column) -> Column:

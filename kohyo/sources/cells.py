@@ -17,14 +17,24 @@ ROW_KEY = ["file", "sheet", "row"]
 CELL_KEY = ["file", "sheet", "row", "position"]
 
 
-def small_lookup(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark a lookup side for broadcast when its row count is proven small.
+def small_lookup(df: DataFrame) -> DataFrame:
+    """A join side whose size grows with columns or files, not with cells.
 
-    The count runs once on the (already small, usually cached) side; above the
-    bound the side is returned unchanged and the planner shuffles both sides.
+    No eager count is taken: with adaptive execution on, Spark runs the side's
+    shuffle stage first and turns the join into a broadcast hash join only when
+    the measured size is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``;
+    above it both sides stay shuffled.  The size check therefore uses real
+    runtime statistics and costs no extra pass over the input.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    return df
+
+
+def fixed_lookup(df: DataFrame) -> DataFrame:
+    """Broadcast one of the fixed lookup lists (ministries, aliases, repairs).
+
+    These hold the same few dozen rows at every scale, so their size is bounded.
+    """
+    return F.broadcast(df)
 
 
 def cells_by_year(cells: DataFrame, manifest: DataFrame, years: Iterable[int] | None = None) -> DataFrame:
