@@ -18,10 +18,16 @@ from kohyo.functions.text import collect_repairs
 from kohyo.operators import analysis as A
 from kohyo.operators import cleaning as C
 from kohyo.operators import published as P
+from kohyo.operators import profiling as R
 from kohyo.operators import quality as Q
+from kohyo.operators import search as S
+from kohyo.operators import vocabulary as V
+from kohyo.plans import build as B
 from kohyo.operators.reshape import BUDGET_MEASURES, ReviewBuild, resolve_ministry
 from kohyo.sources.cells import cells_by_year as _cells_by_year
 from kohyo.sources.cells import column_catalog as _column_catalog
+from kohyo.operators.stats import with_constants
+from kohyo.session import fresh_output_dir
 from kohyo.sources.tables import Batch
 
 
@@ -418,3 +424,223 @@ def quality_report(spark, data_dir):
     yearly = Q.yearly_issues(A.yearly_budget_summary(s.current, s.present_years()),
                              A.yearly_spending_summary(s.table("payees")), s.current)
     return Q.quality_report(yearly, Q.row_issues(s.table("budgets")))
+
+
+# -- keyword search --------------------------------------------------------------------------
+
+SEARCH_KEYWORDS = ["議員", "スポーツ"]
+
+
+def search_all_columns(spark, data_dir, keywords=SEARCH_KEYWORDS):
+    s = Study(spark, data_dir)
+    return S.search_all_columns(s.build.cleaned_review_cells, s.build.ids, keywords)
+
+
+def keyword_context(spark, data_dir, keyword="議員"):
+    s = Study(spark, data_dir)
+    return S.keyword_context(s.build.cleaned_review_cells, s.build.ids, keyword)
+
+
+# -- writing the tables ----------------------------------------------------------------------
+
+def build_review_tables(spark, data_dir, years=None, out=None, fmt="parquet"):
+    """Write the twelve tables (only ``years`` when given) and return rows per table and year.
+
+    ``out`` defaults to a fresh folder under the session's shared checkpoint folder.
+    """
+    s = Study(spark, data_dir, years)
+    root = out or fresh_output_dir(spark, "review-tables")
+    B.build_review_tables(s.build, root, fmt)
+    return B.written_counts(spark, root, years=years)
+
+
+def normalize_published_release_written(spark, data_dir, out=None):
+    """Write the cleaned newer release as the table of review year 2024 and return it."""
+    s = Study(spark, data_dir)
+    root = out or fresh_output_dir(spark, "published")
+    B.write_table(s.published.withColumn("review_year", F.lit(PUBLISHED_REVIEW_YEAR)), root)
+    return spark.read.parquet(root).drop("review_year")
+
+
+# Review year under which the newer, already relational release is filed.
+PUBLISHED_REVIEW_YEAR = 2024
+
+
+# -- profiling and schema drift -----------------------------------------------------------------
+
+def infer_column_types(spark, data_dir):
+    return R.infer_column_types(Study(spark, data_dir).cells)
+
+
+def profile_columns(spark, data_dir):
+    return R.profile_columns(Study(spark, data_dir).cells)
+
+
+def corpus_summary(spark, data_dir):
+    s = Study(spark, data_dir)
+    return R.corpus_summary(_column_catalog(s.cells), s.cells)
+
+
+def diff_schemas(spark, data_dir, year_a=None, year_b=None):
+    """Review-sheet headers of two years (default: the two latest) compared."""
+    s = Study(spark, data_dir)
+    if year_a is None or year_b is None:
+        ys = s.present_year_list()
+        year_a, year_b = ys[-2], ys[-1]
+    review = s.build.review_cells
+    return R.diff_schemas(s.build.cleaned_headers, R.infer_column_types(review), year_a, year_b)
+
+
+# Column counts of the newer release's tables that the built tables are compared with.
+def _published_targets(s: Study) -> dict[str, DataFrame]:
+    return {"budgets": s.batch.published_budgets, "payees": s.batch.published_payees}
+
+
+def table_gaps(spark, data_dir):
+    s = Study(spark, data_dir)
+    targets = {k: len(v.columns) for k, v in _published_targets(s).items()}
+    built = {"budgets": s.table("budgets"), "payees": s.table("payees")}
+    return R.table_gaps(built, targets, s.present_years())
+
+
+def column_coverage(spark, data_dir):
+    s = Study(spark, data_dir)
+    return R.column_coverage(s.build.headers.select("review_year", "header"), s.batch.column_aliases)
+
+
+def suggest_mappings(spark, data_dir, n=3):
+    s = Study(spark, data_dir)
+    return R.suggest_mappings(s.build.headers.select("review_year", "header"), s.batch.column_aliases, n)
+
+
+def column_gap_study(spark, data_dir):
+    """One report of table gaps, column coverage and mapping suggestions, row per finding."""
+    s = Study(spark, data_dir)
+    gaps = table_gaps(spark, data_dir).select(
+        F.lit("table_gap").alias("kind"), "review_year", F.col("table_name").alias("name"),
+        F.col("status").alias("detail"), F.col("built_columns").cast("double").alias("value"))
+    cov = column_coverage(spark, data_dir).select(
+        F.lit("coverage").alias("kind"), "review_year", F.col("target_name").alias("name"),
+        F.when(F.col("present"), "present").otherwise("absent").alias("detail"),
+        F.col("coverage_pct").alias("value"))
+    sug = suggest_mappings(spark, data_dir).select(
+        F.lit("suggestion").alias("kind"), F.lit(None).cast("int").alias("review_year"),
+        F.col("column_name").alias("name"),
+        F.concat_ws(":", F.col("target_name"), F.col("priority")).alias("detail"),
+        F.col("score").alias("value"))
+    del s
+    return gaps.unionByName(cov).unionByName(sug)
+
+
+# Order keys of each built table, for first-appearance samples in profiles.
+_PROFILE_ORDER = {
+    "organizations": ["project_id", "seq"], "projects": ["project_id"],
+    "policies_laws": ["project_id", "kind"], "subsidy_terms": ["project_id", "seq"],
+    "related_projects": ["project_id", "seq"], "budgets": ["project_id", "budget_year"],
+    "budget_items": ["project_id", "seq"], "evaluations": ["project_id"],
+    "payees": ["project_id", "block", "slot"], "expense_uses": ["project_id", "seq"],
+    "multi_year_contracts": ["project_id", "seq"], "remarks": ["project_id"],
+}
+
+
+def profile_release_tables(spark, data_dir, out=None):
+    """Profile every built table per review year; with ``out`` also write the JSON profiles."""
+    s = Study(spark, data_dir)
+    frames = [R.profile_table(s.table(name), name, order) for name, order in _PROFILE_ORDER.items()]
+    profile = frames[0]
+    for f in frames[1:]:
+        profile = profile.unionByName(f)
+    if out is not None:
+        R.write_profiles(profile, out)
+    return profile
+
+
+# -- vocabulary --------------------------------------------------------------------------------
+
+def term_frequencies(spark, data_dir):
+    return V.term_frequencies(Study(spark, data_dir).cells)
+
+
+def _classified(s: Study, topics=()):
+    return V.classify_terms(V.overall_terms(V.term_frequencies(s.cells)), topics)
+
+
+def classify_terms(spark, data_dir, topics=()):
+    return _classified(Study(spark, data_dir), topics)
+
+
+def term_distribution(spark, data_dir):
+    return V.term_distribution(_classified(Study(spark, data_dir)))
+
+
+def select_terms(spark, data_dir, top=200, min_occurrences=10):
+    return V.select_terms(_classified(Study(spark, data_dir)), top, min_occurrences)
+
+
+def spelling_variants(spark, data_dir):
+    return V.spelling_variants(Study(spark, data_dir).cells)
+
+
+def damaged_terms(spark, data_dir):
+    s = Study(spark, data_dir)
+    return V.damaged_terms(s.cells, C.normalize_cells(s.cells, s.repairs), s.batch.spelling_repairs)
+
+
+def misspelling_rates(spark, data_dir):
+    s = Study(spark, data_dir)
+    return V.misspelling_rates(s.cells, V.overall_terms(V.term_frequencies(s.cells)))
+
+
+def misspelling_summary(spark, data_dir):
+    s = Study(spark, data_dir)
+    terms = V.overall_terms(V.term_frequencies(s.cells))
+    return V.misspelling_summary(V.misspelling_rates(s.cells, terms), V.classify_terms(terms))
+
+
+def cleaning_audit(spark, data_dir):
+    s = Study(spark, data_dir)
+    patterns = [wrong for wrong, _ in s.repairs]
+    return V.cleaning_audit(s.cells, C.normalize_cells(s.cells, s.repairs), patterns)
+
+
+def vocabulary_study(spark, data_dir):
+    s = Study(spark, data_dir)
+    return V.vocabulary_study(_classified(s), V.spelling_variants(s.cells))
+
+
+# -- the cross-year report ----------------------------------------------------------------------
+
+def historical_budget_report(spark, data_dir, base=None, n=1):
+    """One row per review year: current totals, the largest project, name turnover
+    and the change of the every-year names' budget against the base year."""
+    s = Study(spark, data_dir)
+    projects = s.table("projects")
+    summary = A.yearly_budget_summary(s.current, s.present_years())
+    largest = A.largest_projects(s.current, n).where(F.col("rank") == 1).select(
+        "review_year", F.col("project_name").alias("largest_project"),
+        F.col("initial").alias("largest_initial"))
+    spans = A.project_lifespans(projects)
+    first_seen = spans.groupBy(F.col("first_year").alias("review_year")).agg(
+        F.count(F.lit(1)).alias("names_first_seen"))
+    last_seen = spans.groupBy(F.col("last_year").alias("review_year")).agg(
+        F.count(F.lit(1)).alias("names_last_seen"))
+    b = base if base is not None else BASELINE_YEAR
+    every = spans.where("persistent_n").select("project_name")
+    per_year = s.current.join(every, "project_name", "left_semi").groupBy("review_year").agg(
+        F.sum(F.coalesce("initial", F.lit(0))).alias("persistent_initial"))
+    base_row = per_year.where(F.col("review_year") == b).select(
+        F.col("persistent_initial").alias("_base"))
+    change = with_constants(per_year, base_row).select(
+        "review_year", "persistent_initial",
+        F.try_divide(100.0 * (F.col("persistent_initial") - F.col("_base")).cast("double"),
+                     F.col("_base").cast("double")).alias("persistent_pct_vs_base"))
+    return (
+        summary.join(largest, "review_year", "left")
+        .join(first_seen, "review_year", "left").join(last_seen, "review_year", "left")
+        .join(change, "review_year", "left")
+        .select("review_year", "rows", "initial_sum", "executed_sum", "execution_pct",
+                "largest_project", "largest_initial",
+                F.coalesce("names_first_seen", F.lit(0)).alias("names_first_seen"),
+                F.coalesce("names_last_seen", F.lit(0)).alias("names_last_seen"),
+                "persistent_initial", "persistent_pct_vs_base")
+    )

@@ -129,6 +129,16 @@ class ReviewBuild:
         return self.headers.select("review_year", "file", "sheet", "position", "header",
                                    clean_column(F.col("header"), self.repairs).alias("h"))
 
+    @cached_property
+    def cleaned_review_cells(self) -> DataFrame:
+        """Review-sheet cells with cleaned value and cleaned header (joined per column)."""
+        heads = small_lookup(self.cleaned_headers.select("file", "sheet", "position",
+                                                         F.col("h").alias("header")))
+        return self.review_cells.select(
+            "review_year", *ROW_KEY, "position",
+            clean_column(F.col("value"), self.repairs).alias("value"),
+        ).join(heads, ["file", "sheet", "position"], "left")
+
     @cached_property
     def spec(self) -> DataFrame:
         """(file, sheet, position) -> (tbl, field, block, slot), winners chosen per sheet."""

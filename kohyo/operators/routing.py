@@ -52,3 +52,46 @@ def project_ids(review_rows: DataFrame) -> DataFrame:
     rows = review_rows.select("review_year", "file", "sheet", "row").distinct()
     return dense_number(rows, ["review_year"], ["file", "sheet", "row"], "project_id").select(
         "review_year", "file", "sheet", "row", "project_id")
+
+
+# Reference SQL (DuckDB dialect) for the sheet labels and project numbering above.
+ROUTE_SHEETS_SQL = """
+WITH cells AS (
+    SELECT DISTINCT CAST(COALESCE(m.review_year, c.review_year) AS INTEGER) AS review_year,
+           c.file, c.sheet, c.row, c.position, c.header
+    FROM sheet_cells c LEFT JOIN release_manifest m ON m.file_name = c.file
+), sheets AS (
+    SELECT review_year, file, sheet, COUNT(DISTINCT row) AS source_rows,
+        MAX(CASE WHEN header LIKE '%事業名%' THEN 1 ELSE 0 END)
+      + MAX(CASE WHEN header LIKE '%府省%' THEN 1 ELSE 0 END)
+      + MAX(CASE WHEN header LIKE '%事業の目的%' THEN 1 ELSE 0 END)
+      + MAX(CASE WHEN header LIKE '%予算%' THEN 1 ELSE 0 END)
+      + MAX(CASE WHEN header LIKE '%執行%' THEN 1 ELSE 0 END) AS review_hits,
+        MAX(CASE WHEN header LIKE '%セグメント%' THEN 1 ELSE 0 END)
+      + MAX(CASE WHEN header LIKE '%達成目標%' THEN 1 ELSE 0 END)
+      + MAX(CASE WHEN header LIKE '%測定指標%' THEN 1 ELSE 0 END) AS segment_hits
+    FROM cells GROUP BY review_year, file, sheet
+)
+SELECT review_year, file, sheet,
+    CASE WHEN sheet LIKE '%レビューシート%' OR lower(sheet) LIKE '%review%' THEN 'review'
+         WHEN sheet LIKE '%セグメント%' OR lower(sheet) LIKE '%segment%' THEN 'segment'
+         WHEN review_hits >= 3 THEN 'review'
+         WHEN segment_hits >= 2 THEN 'segment'
+         ELSE 'unknown' END AS sheet_type,
+    source_rows
+FROM sheets
+"""
+
+PROJECT_IDS_SQL = f"""
+WITH routes AS ({ROUTE_SHEETS_SQL}),
+rows AS (
+    SELECT DISTINCT CAST(COALESCE(m.review_year, c.review_year) AS INTEGER) AS review_year,
+           c.file, c.sheet, c.row
+    FROM sheet_cells c LEFT JOIN release_manifest m ON m.file_name = c.file
+)
+SELECT r.review_year, r.file, r.sheet, r.row,
+       ROW_NUMBER() OVER (PARTITION BY r.review_year ORDER BY r.file, r.sheet, r.row) AS project_id
+FROM rows r
+JOIN routes s ON s.review_year = r.review_year AND s.file = r.file AND s.sheet = r.sheet
+WHERE s.sheet_type = 'review'
+"""

@@ -78,3 +78,21 @@ def column_catalog(cells: DataFrame) -> DataFrame:
         F.min("header").alias("header"),
         F.count_distinct("row").alias("filled_rows"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered under their names;
+# tests compare the Spark jobs above with it.
+CELLS_BY_YEAR_SQL = """
+SELECT DISTINCT
+    CAST(COALESCE(m.review_year, c.review_year) AS INTEGER) AS review_year,
+    c.file, c.sheet, c.row, c.position, c.header, c.value, c.modified_at, m.amount_unit
+FROM sheet_cells c
+LEFT JOIN release_manifest m ON m.file_name = c.file
+"""
+
+COLUMN_CATALOG_SQL = f"""
+WITH cells AS ({CELLS_BY_YEAR_SQL})
+SELECT review_year, file, sheet, position, MIN(header) AS header,
+       COUNT(DISTINCT row) AS filled_rows
+FROM cells GROUP BY review_year, file, sheet, position
+"""
