@@ -8,6 +8,7 @@ keywords, n) are keyword arguments with the defaults used in the yearly reports.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -28,6 +29,7 @@ from kohyo.sources.cells import cells_by_year as _cells_by_year
 from kohyo.sources.cells import column_catalog as _column_catalog
 from kohyo.operators.stats import with_constants
 from kohyo.session import fresh_output_dir
+from kohyo.streaming import incremental as I
 from kohyo.sources.tables import Batch
 
 
@@ -644,3 +646,23 @@ def historical_budget_report(spark, data_dir, base=None, n=1):
                 F.coalesce("names_last_seen", F.lit(0)).alias("names_last_seen"),
                 "persistent_initial", "persistent_pct_vs_base")
     )
+
+
+# -- incremental ingest -------------------------------------------------------------------------
+
+def incremental_release_ingest(spark, data_dir, out=None):
+    """Rebuild only the review years whose workbooks are new or re-issued since the last run.
+
+    ``out`` holds the stream checkpoint, the processed-file state, the cell store
+    and the tables; reuse it across runs.  Defaults to a fresh folder under the
+    session's shared checkpoint folder (which makes every run a first run).
+    """
+    s = Study(spark, data_dir)
+    root = out or fresh_output_dir(spark, "incremental")
+    repairs = s.repairs
+
+    def make_build(cells):
+        return ReviewBuild(cells, repairs, s.batch.ministries, s.batch.ministry_aliases)
+
+    cells_path = os.path.join(data_dir, "sheet_cells.parquet")
+    return I.run_incremental(spark, cells_path, root, s.batch.manifest, make_build)
