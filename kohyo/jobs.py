@@ -430,7 +430,7 @@ def quality_report(spark, data_dir):
 
 # -- keyword search --------------------------------------------------------------------------
 
-SEARCH_KEYWORDS = ["議員", "スポーツ"]
+SEARCH_KEYWORDS = ["スポーツ", "議員"]
 
 
 def search_all_columns(spark, data_dir, keywords=SEARCH_KEYWORDS):
@@ -438,7 +438,7 @@ def search_all_columns(spark, data_dir, keywords=SEARCH_KEYWORDS):
     return S.search_all_columns(s.build.cleaned_review_cells, s.build.ids, keywords)
 
 
-def keyword_context(spark, data_dir, keyword="議員"):
+def keyword_context(spark, data_dir, keyword="スポーツ"):
     s = Study(spark, data_dir)
     return S.keyword_context(s.build.cleaned_review_cells, s.build.ids, keyword)
 

@@ -477,9 +477,9 @@ def project_continuity(budgets: DataFrame) -> DataFrame:
 
 def present_every_year(budgets: DataFrame) -> DataFrame:
     kb = keyed_budgets(budgets)
-    n = budgets.agg(F.count_distinct("review_year").alias("_N"))
-    per = kb.groupBy("ministry", "name_key").agg(F.count_distinct("review_year").alias("_n"))
-    return per.join(F.broadcast(n), how="inner", on=F.col("_n") == F.col("_N")) \
+    n = budgets.agg(F.count_distinct("review_year").alias("_all_years"))
+    per = kb.groupBy("ministry", "name_key").agg(F.count_distinct("review_year").alias("_years"))
+    return with_constants(per, n).where(F.col("_years") == F.col("_all_years")) \
         .select("ministry", "name_key")
 
 

@@ -28,6 +28,7 @@ from kohyo.functions.headers import EVALUATION_HEADERS, SPEC_SCHEMA, header_spec
 from kohyo.functions.text import clean_column
 from kohyo.functions.values import blank, nonblank, parse_double, parse_number, parse_year
 from kohyo.operators.routing import project_ids, route_sheets
+from kohyo.session import shared_dir
 from kohyo.sources.cells import ROW_KEY, column_catalog, fixed_lookup, small_lookup
 
 COMMON_COLUMNS = ["sheet_type", "review_year", "project_id", "project_name", "ministry_order",
@@ -89,21 +90,33 @@ class ReviewBuild:
         self.persist = persist
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else df
+        """Keep a large shared frame (slot records, shared columns) for every table of the build."""
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+    @staticmethod
+    def _small(df: DataFrame) -> DataFrame:
+        """Materialise a frame that grows with columns or project rows, not with cells.
+
+        It is written once to the shared checkpoint folder (a reliable
+        checkpoint, which survives executor loss) and read back with known
+        size, so every table reads it instead of re-deriving it from the cells.
+        """
+        shared_dir(df.sparkSession)
+        return df.checkpoint(eager=True)
 
     # -- catalog, routing and header rules --------------------------------------------------
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return self._keep(column_catalog(self.cells))
+        return self._small(column_catalog(self.cells))
 
     @cached_property
     def routes(self) -> DataFrame:
-        return route_sheets(self.cells, self.catalog)
+        return self._small(route_sheets(self.cells, self.catalog))
 
     @cached_property
     def review_sheets(self) -> DataFrame:
-        return self._keep(self.routes.where(F.col("sheet_type") == "review")
+        return (self.routes.where(F.col("sheet_type") == "review")
                           .select("review_year", "file", "sheet"))
 
     @cached_property
@@ -126,8 +139,9 @@ class ReviewBuild:
     @cached_property
     def cleaned_headers(self) -> DataFrame:
         """(review_year, file, sheet, position, header, h): every review-sheet column, cleaned."""
-        return self.headers.select("review_year", "file", "sheet", "position", "header",
-                                   clean_column(F.col("header"), self.repairs).alias("h"))
+        return self._small(self.headers.select(
+            "review_year", "file", "sheet", "position", "header",
+            clean_column(F.col("header"), self.repairs).alias("h")))
 
     @cached_property
     def cleaned_review_cells(self) -> DataFrame:
@@ -152,7 +166,7 @@ class ReviewBuild:
         winner = (F.col("pick") == "each") | \
                  ((F.col("pick") == "first") & (F.col("position") == F.col("_first"))) | \
                  ((F.col("pick") == "last") & (F.col("position") == F.col("_last")))
-        return self._keep(ranked.where(winner).drop("_first", "_last"))
+        return self._small(ranked.where(winner).drop("_first", "_last"))
 
     # -- slot records and project rows ------------------------------------------------------
 
@@ -172,7 +186,7 @@ class ReviewBuild:
 
     @cached_property
     def ids(self) -> DataFrame:
-        return self._keep(project_ids(self.review_cells))
+        return self._small(project_ids(self.review_cells))
 
     @cached_property
     def common(self) -> DataFrame:
@@ -299,9 +313,10 @@ class ReviewBuild:
 
     def related_projects(self) -> DataFrame:
         s = self.table_slots("related_projects").select(
-            *ROW_KEY, "slot", F.col("block").alias("relation"), text("related_id").alias("related_id")) \
+            *ROW_KEY, F.get(F.col("cells"), 0)["position"].alias("_pos"),
+            F.col("block").alias("relation"), text("related_id").alias("related_id")) \
             .where(F.col("related_id").isNotNull())
-        w = Window.partitionBy(*ROW_KEY).orderBy("slot")
+        w = Window.partitionBy(*ROW_KEY).orderBy("_pos")
         return self._with_project(s.withColumn("seq", F.row_number().over(w))).select(
             "review_year", "project_id", F.col("seq").cast("int"), "related_id", "relation")
 
