@@ -36,12 +36,10 @@ from kohyo.sources.tables import Batch
 class Study:
     """Inputs and the lazily built review tables of one batch folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, years: Sequence[int] | None = None,
-                 persist: bool = False):
+    def __init__(self, spark: SparkSession, data_dir: str, years: Sequence[int] | None = None):
         self.spark = spark
         self.batch = Batch(spark, data_dir)
         self.years = years
-        self.persist = persist
 
     @cached_property
     def repairs(self) -> list[tuple[str, str]]:
@@ -54,7 +52,7 @@ class Study:
     @cached_property
     def build(self) -> ReviewBuild:
         return ReviewBuild(self.cells, self.repairs, self.batch.ministries,
-                           self.batch.ministry_aliases, persist=self.persist)
+                           self.batch.ministry_aliases)
 
     def table(self, name: str) -> DataFrame:
         return self.build.table(name)

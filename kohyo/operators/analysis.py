@@ -443,7 +443,7 @@ def budget_jumps(history: DataFrame) -> DataFrame:
                           F.col("initial").alias("prev_initial"))
     pairs = history.join(prev, ["ministry", "name_key", "seq"]) \
         .where((F.col("prev_initial") > 0) & (F.col("initial") > 0))
-    ratio = F.col("initial").cast("double") / F.col("prev_initial").cast("double")
+    ratio = F.try_divide(F.col("initial").cast("double"), F.col("prev_initial").cast("double"))
     sev = F.when((ratio > 1000) | (ratio < 0.001), "HIGH").when((ratio > 10) | (ratio < 0.1), "MEDIUM")
     return pairs.select("ministry", "name_key", "seq", "prev_initial", "initial",
                         ratio.alias("ratio"), sev.alias("severity"), "review_year") \
@@ -538,6 +538,7 @@ def project_dossier(projects: DataFrame, current: DataFrame, top_payees_rows: Da
     for col_name, df in children.items():
         out = out.join(df.groupBy(*k).agg(F.count(F.lit(1)).alias(col_name)), k, "left") \
             .withColumn(col_name, F.coalesce(col_name, F.lit(0)).cast("long"))
-    ratio = F.when(F.col("initial") > 0, F.col("executed").cast("double") / F.col("initial").cast("double"))
+    ratio = F.when(F.col("initial") > 0,
+                   F.try_divide(F.col("executed").cast("double"), F.col("initial").cast("double")))
     return out.select(*k, "project_name", "initial", "executed", ratio.alias("execution_ratio"),
                       "top10_payee_total", *children.keys())

@@ -70,8 +70,7 @@ def budget_year_summary(release: DataFrame) -> DataFrame:
         F.sum("total").alias("total_sum"),
         F.sum("executed").alias("executed_sum"),
     )
-    ratio = F.when(F.col("total_sum") != 0, 100 * F.col("executed_sum").cast("double")
-                   / F.col("total_sum").cast("double"))
+    ratio = F.try_divide(100 * F.col("executed_sum").cast("double"), F.col("total_sum").cast("double"))
     return agg.select("budget_year", "projects",
                       F.coalesce("initial_sum", F.lit(0).cast(MONEY)).cast("decimal(38,6)").alias("initial_sum"),
                       F.coalesce("total_sum", F.lit(0).cast(MONEY)).cast("decimal(38,6)").alias("total_sum"),

@@ -65,7 +65,7 @@ def row_issues(budgets: DataFrame) -> DataFrame:
 
     rules = F.array(
         _issue("LOW", "over_execution", (init > 0) & (exe > OVER_EXECUTION_FACTOR * init),
-               exe.cast("double") / init.cast("double")),
+               F.try_divide(exe.cast("double"), init.cast("double"))),
         _issue(None, "huge_budget", init > HUGE_BUDGET_LIMIT, init),
         _issue("MEDIUM", "future_year", F.col("budget_year") > F.col("review_year") + FUTURE_YEARS,
                F.col("budget_year")),

@@ -76,18 +76,17 @@ class ReviewBuild:
     """The review tables of a set of cells, built lazily and shared between tables.
 
     ``cells`` is the output of ``cells_by_year``; ``repairs`` the ordered
-    spelling rules; ``persist`` keeps the slot records and project rows, which
-    every table reuses, once computed.
+    spelling rules.  Frames every table shares are materialised once: the
+    per-column ones (catalog, routes, spec, cleaned headers) and the project
+    IDs as reliable checkpoints, the slot records and shared columns persisted.
     """
 
     def __init__(self, cells: DataFrame, repairs: Sequence[tuple[str, str]],
-                 ministries: DataFrame, aliases: DataFrame, persist: bool = False,
-                 ):
+                 ministries: DataFrame, aliases: DataFrame):
         self.cells = cells
         self.repairs = list(repairs)
         self.ministries = ministries
         self.aliases = aliases
-        self.persist = persist
 
     def _keep(self, df: DataFrame) -> DataFrame:
         """Keep a large shared frame (slot records, shared columns) for every table of the build."""

@@ -15,6 +15,7 @@ def test_row_rules(spark):
         (2020, 3, "c", "m", 2022, Decimal("1000000"), None),            # on both thresholds
         (2020, 4, "d", "m", 2023, Decimal("1000000.5"), None),          # huge and future year
         (2020, 5, None, "", 2020, None, None),                          # missing name and ministry
+        (2020, 6, "e", "m", 2020, Decimal("0"), Decimal("5")),          # zero initial: no ratio, no error
     ]
     df = spark.createDataFrame(rows, SCHEMA)
     got = sorted((r.project_id, r.rule, r.severity) for r in row_issues(df).collect())
