@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kohyo.functions.text import clean_column
 from kohyo.functions.values import MONEY, blank, parse_number
+from kohyo.operators.stats import exact_median, with_constants
 
 YEN_PER_MILLION = 1_000_000
 
@@ -98,8 +99,9 @@ def execution_rate_bands(release: DataFrame) -> DataFrame:
         band = F.when(cond, name) if band is None else band.when(cond, name)
     counts = rated.groupBy(band.alias("band")).agg(F.count(F.lit(1)).alias("rows"))
     # One-row overall statistics, attached to the six band rows by a constant key.
-    overall = rated.agg(F.count(F.lit(1)).alias("all_rows"), F.avg(rate).alias("mean_rate"),
-                        F.median(rate).alias("median_rate")).withColumn("_k", F.lit(1))
+    overall = with_constants(
+        rated.agg(F.count(F.lit(1)).alias("all_rows"), F.avg(rate).alias("mean_rate")),
+        exact_median(rated, "execution_rate", out="median_rate")).withColumn("_k", F.lit(1))
     names = spark.createDataFrame([(n, i, 1) for i, (n, _, _) in enumerate(RATE_BANDS)],
                                   "band string, ord int, _k int")
     return (
@@ -116,13 +118,69 @@ def execution_rate_bands(release: DataFrame) -> DataFrame:
 def payee_statistics(payees: DataFrame) -> DataFrame:
     """One row of statistics over distinct, cleaned payee rows (amounts in million yen)."""
     amt = F.col("amount")
-    return payees.agg(
+    stats = payees.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("payee_name").alias("distinct_payees"),
         F.count_distinct("project_code", "block_number").alias("blocks"),
         F.sum(amt).cast("decimal(38,6)").alias("amount_sum"),
         F.avg(amt.cast("double")).alias("amount_mean"),
-        F.median(amt.cast("double")).alias("amount_median"),
         (100.0 * F.count_if(F.col("corporate_number").isNotNull()) / F.count(F.lit(1)))
         .alias("with_corporate_pct"),
     )
+    # The median is computed on range partitions, not by buffering every amount in one task.
+    return with_constants(stats, exact_median(payees, "amount", out="amount_median")).select(
+        "rows", "distinct_payees", "blocks", "amount_sum", "amount_mean", "amount_median",
+        "with_corporate_pct")
+
+
+# Reference SQL (DuckDB dialect) over the raw release for the two summaries above.
+# The release's amounts, rates, years and codes are plain ASCII digits, commas and
+# dashes, so they parse without the text-cleaning chain.
+_PUBLISHED_ROWS_SQL = """
+WITH raw AS (SELECT DISTINCT * FROM published_budgets),
+parsed AS (
+    SELECT
+        trim(project_code) AS project_id,
+        TRY_CAST(trim(fiscal_year) AS INTEGER) AS budget_year,
+        CASE WHEN regexp_full_match(trim(replace(replace(initial_total, ',', ''), '円', '')),
+                                    '[+-]?[0-9]+(\\.[0-9]+)?')
+             THEN CAST(trim(replace(replace(initial_total, ',', ''), '円', '')) AS DECIMAL(28,6)) / 1000000
+        END AS initial,
+        CASE WHEN regexp_full_match(trim(replace(replace(budget_total, ',', ''), '円', '')),
+                                    '[+-]?[0-9]+(\\.[0-9]+)?')
+             THEN CAST(trim(replace(replace(budget_total, ',', ''), '円', '')) AS DECIMAL(28,6)) / 1000000
+        END AS total,
+        CASE WHEN regexp_full_match(trim(replace(replace(executed_total, ',', ''), '円', '')),
+                                    '[+-]?[0-9]+(\\.[0-9]+)?')
+             THEN CAST(trim(replace(replace(executed_total, ',', ''), '円', '')) AS DECIMAL(28,6)) / 1000000
+        END AS executed,
+        CASE WHEN regexp_full_match(trim(replace(replace(execution_ratio, ',', ''), '円', '')),
+                                    '[+-]?[0-9]+(\\.[0-9]+)?')
+             THEN CAST(trim(replace(replace(execution_ratio, ',', ''), '円', '')) AS DOUBLE) * 100
+        END AS execution_rate
+    FROM raw
+)
+"""
+
+BUDGET_YEAR_SUMMARY_SQL = _PUBLISHED_ROWS_SQL + """
+SELECT budget_year, COUNT(DISTINCT project_id) AS projects,
+       COALESCE(SUM(initial), 0) AS initial_sum, COALESCE(SUM(total), 0) AS total_sum,
+       COALESCE(SUM(executed), 0) AS executed_sum,
+       CASE WHEN SUM(total) <> 0 THEN 100.0 * CAST(SUM(executed) AS DOUBLE) / CAST(SUM(total) AS DOUBLE) END
+           AS executed_over_total
+FROM parsed GROUP BY budget_year
+"""
+
+EXECUTION_RATE_BANDS_SQL = _PUBLISHED_ROWS_SQL + """
+, rated AS (SELECT execution_rate AS r FROM parsed WHERE execution_rate IS NOT NULL),
+bands(band, ord, lo, hi) AS (VALUES
+    ('<50', 0, NULL, 50.0), ('50-80', 1, 50.0, 80.0), ('80-95', 2, 80.0, 95.0),
+    ('95-100', 3, 95.0, 100.0), ('100-105', 4, 100.0, 105.0), ('>=105', 5, 105.0, NULL)),
+overall AS (SELECT COUNT(*) AS n, AVG(r) AS mean_rate, MEDIAN(r) AS median_rate FROM rated)
+SELECT b.band,
+       (SELECT COUNT(*) FROM rated WHERE (b.lo IS NULL OR r >= b.lo) AND (b.hi IS NULL OR r < b.hi)) AS rows,
+       CASE WHEN o.n > 0 THEN 100.0 * (SELECT COUNT(*) FROM rated
+            WHERE (b.lo IS NULL OR r >= b.lo) AND (b.hi IS NULL OR r < b.hi)) / o.n ELSE 0.0 END AS share,
+       o.mean_rate, o.median_rate
+FROM bands b, overall o
+"""
