@@ -110,9 +110,16 @@ def clean_text(text: str | None, repairs: Sequence[tuple[str, str]] = ()) -> str
 
 
 def _map_non_ascii(series: pd.Series, func) -> pd.Series:
-    """Apply `func` once per distinct string of a batch; ASCII text is a fixed point."""
-    mapping = {u: (u if u.isascii() else func(u)) for u in series.dropna().unique()}
-    return series.map(mapping)
+    """Apply `func` once per distinct string of a batch; ASCII text is a fixed point.
+
+    NULL stays NULL, also when a whole batch is NULL (rows gated out by the caller).
+    """
+    out = series.astype(object)
+    present = out.notna()
+    if present.any():
+        mapping = {u: (u if u.isascii() else func(u)) for u in out[present].unique()}
+        out[present] = out[present].map(mapping)
+    return out
 
 
 @pandas_udf(StringType())
@@ -130,14 +137,32 @@ def _era_udf(values: pd.Series) -> pd.Series:
     return _map_non_ascii(values, era_to_gregorian)
 
 
+# Characters that NFKC leaves unchanged and that never start a fold: ASCII, the
+# CJK punctuation 、。〃 and 々 to 〜, hiragana ぁ-ゖ ゝ ゞ, katakana ァ-ヺ ー ヽ ヾ and the
+# CJK unified ideographs.  Text made only of these needs no Unicode folding.
+_NFKC_STABLE = ("^[\\x00-\\x7F\\u3001-\\u3003\\u3005-\\u301C\\u3041-\\u3096\\u309D\\u309E"
+                "\\u30A1-\\u30FA\\u30FC-\\u30FE\\u4E00-\\u9FFF]*$")
+# An era name or letter followed by a digit or 元: the only text the era step can change.
+_ERA_HINT = "(明治|大正|昭和|平成|令和|[MTSHR])[0-9元]"
+
+
+def _needs_fold(col: Column) -> Column:
+    return ~col.rlike(_NFKC_STABLE)
+
+
+def _gated(udf, col: Column, needs: Column) -> Column:
+    """Run ``udf`` only on text that it can change; other rows cross to Python as NULL."""
+    return F.coalesce(udf(F.when(needs, col)), col)
+
+
 def fold_unicode(col: Column) -> Column:
     """Circled numbers to digits and NFKC (full-width to ASCII, half-width kana to full-width)."""
-    return _fold_udf(col)
+    return _gated(_fold_udf, col, _needs_fold(col))
 
 
 def convert_era_years(col: Column) -> Column:
     """Fold, then rewrite era ranges and single era years as Gregorian years."""
-    return _fold_and_era_udf(col)
+    return _gated(_fold_and_era_udf, col, _needs_fold(col) | col.rlike(_ERA_HINT))
 
 
 def order_repairs(rules: Iterable[tuple[int, str, str]]) -> list[tuple[str, str]]:
@@ -174,7 +199,7 @@ def is_blank_text(col: Column) -> Column:
 
 def clean_column(col: Column, repairs: Sequence[tuple[str, str]]) -> Column:
     """The full cleaning chain; `repairs` ordered with `order_repairs`."""
-    chained = unify_dashes_spaces(repair_spellings(_fold_and_era_udf(col), repairs))
+    chained = unify_dashes_spaces(repair_spellings(convert_era_years(col), repairs))
     return F.when(is_blank_text(col), col).otherwise(chained)
 
 

@@ -69,3 +69,12 @@ def test_lenient_numbers_and_years(spark):
     got = df.select(parse_number(df.v).cast("double").alias("n"), parse_year(df.v).alias("y")).collect()
     assert [r.n for r in got] == [1234.0, None, None, None, None, 12.5, None, -3.7, None]
     assert [r.y for r in got] == [1234, None, None, None, None, 12, 2013, -3, None]
+
+
+def test_gate_skips_python_for_stable_text(spark):
+    # Made-up cell text: every value is already NFKC-stable and has no era year,
+    # so the Python step receives only NULLs and each value passes through.
+    samples = ["事業の目的", "abc-def", "ひらがなとカタカナー", "予算 2020年度", "〜「」", None]
+    df = spark.createDataFrame([(s,) for s in samples], "v string")
+    got = [r[0] for r in df.select(clean_column(df.v, REPAIRS)).collect()]
+    assert got == [clean_text(s, REPAIRS) for s in samples]
