@@ -450,7 +450,7 @@ def build_review_tables(spark, data_dir, years=None, out=None, fmt="parquet"):
     """
     s = Study(spark, data_dir, years)
     root = out or fresh_output_dir(spark, "review-tables")
-    B.build_review_tables(s.build, root, fmt)
+    B.build_review_tables(s.build, root, fmt, years=years)
     return B.written_counts(spark, root, years=years)
 
 
@@ -648,7 +648,7 @@ def historical_budget_report(spark, data_dir, base=None, n=1):
 
 # -- incremental ingest -------------------------------------------------------------------------
 
-def incremental_release_ingest(spark, data_dir, out=None):
+def incremental_release_ingest(spark, data_dir, out=None, files_per_batch=None):
     """Rebuild only the review years whose workbooks are new or re-issued since the last run.
 
     ``out`` holds the stream checkpoint, the processed-file state, the cell store
@@ -663,4 +663,4 @@ def incremental_release_ingest(spark, data_dir, out=None):
         return ReviewBuild(cells, repairs, s.batch.ministries, s.batch.ministry_aliases)
 
     cells_path = os.path.join(data_dir, "sheet_cells.parquet")
-    return I.run_incremental(spark, cells_path, root, s.batch.manifest, make_build)
+    return I.run_incremental(spark, cells_path, root, s.batch.manifest, make_build, files_per_batch)

@@ -109,9 +109,14 @@ class ReviewBuild:
     def catalog(self) -> DataFrame:
         return self._small(column_catalog(self.cells))
 
+    @cached_property
+    def source_rows(self) -> DataFrame:
+        """Distinct (review_year, file, sheet, row): feeds routing and project IDs."""
+        return self._small(self.cells.select("review_year", "file", "sheet", "row").distinct())
+
     @cached_property
     def routes(self) -> DataFrame:
-        return self._small(route_sheets(self.cells, self.catalog))
+        return self._small(route_sheets(self.source_rows, self.catalog))
 
     @cached_property
     def review_sheets(self) -> DataFrame:
@@ -185,7 +190,9 @@ class ReviewBuild:
 
     @cached_property
     def ids(self) -> DataFrame:
-        return self._small(project_ids(self.review_cells))
+        review_rows = self.source_rows.join(small_lookup(self.review_sheets.select("file", "sheet")),
+                                            ["file", "sheet"], "left_semi")
+        return self._small(project_ids(review_rows))
 
     @cached_property
     def common(self) -> DataFrame:

@@ -12,11 +12,12 @@ REVIEW_WORDS = ["事業名", "府省", "事業の目的", "予算", "執行"]
 SEGMENT_WORDS = ["セグメント", "達成目標", "測定指標"]
 
 
-def route_sheets(cells: DataFrame, catalog: DataFrame) -> DataFrame:
+def route_sheets(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Label each (review_year, file, sheet) review, segment or unknown.
 
     The sheet name decides first; otherwise the raw headers do.  Only the
-    catalog (one row per column) and per-sheet row counts are aggregated.
+    catalog (one row per column) and per-sheet row counts are aggregated;
+    ``rows`` holds the (review_year, file, sheet, row) of the cells.
     """
     words = catalog.groupBy("review_year", "file", "sheet").agg(
         *[F.max(F.col("header").contains(w).cast("int")).alias(f"r{i}") for i, w in enumerate(REVIEW_WORDS)],
@@ -33,10 +34,10 @@ def route_sheets(cells: DataFrame, catalog: DataFrame) -> DataFrame:
         .when(segment_hits >= 2, "segment")
         .otherwise("unknown")
     )
-    rows = cells.groupBy("review_year", "file", "sheet").agg(F.count_distinct("row").alias("source_rows"))
+    counts = rows.groupBy("review_year", "file", "sheet").agg(F.count_distinct("row").alias("source_rows"))
     return (
         words.select("review_year", "file", "sheet", sheet_type.alias("sheet_type"))
-        .join(rows, ["review_year", "file", "sheet"], "left")
+        .join(counts, ["review_year", "file", "sheet"], "left")
         .select("review_year", "file", "sheet", "sheet_type",
                 F.coalesce("source_rows", F.lit(0)).alias("source_rows"))
     )

@@ -75,20 +75,44 @@ def _has_data(spark: SparkSession, path: str) -> bool:
 
 
 def build_review_tables(build: ReviewBuild, root: str, fmt: str = "parquet",
-                        tables: Iterable[str] = TABLE_NAMES) -> list[str]:
+                        tables: Iterable[str] = TABLE_NAMES,
+                        years: Iterable[int] | None = None) -> list[str]:
     """Write every table of ``build`` under ``root/<table>``; returns the tables written.
 
-    The shared inputs are persisted for the run and released at the end.
+    ``years`` names the review years being rebuilt.  A rebuilt year in which a
+    table now has no rows must not keep that table's earlier rows, so its year
+    folder, when one exists, is overwritten with an empty dataset.  The shared
+    inputs are persisted for the run and released at the end.
     """
     shared = [build.spec, build.slots, build.ids, build.common]
     for df in shared:
         df.persist()
+    spark = build.cells.sparkSession
     written = []
     try:
         for name in tables:
-            write_table(build.table(name), os.path.join(root, name), fmt)
+            table = build.table(name).persist()
+            path = os.path.join(root, name)
+            write_table(table, path, fmt)
+            if years is not None:
+                # One row per year present: a list bounded by the number of review years.
+                present = {r[0] for r in table.select("review_year").distinct().collect()}
+                for year in sorted(set(years) - present):
+                    folder = os.path.join(path, f"review_year={year}")
+                    if _exists(spark, folder):
+                        empty = table.where(F.lit(False)).drop("review_year")
+                        writer = empty.write.mode("overwrite")
+                        (writer.option("header", True).csv(folder) if fmt == "csv"
+                         else writer.parquet(folder))
+            table.unpersist()
             written.append(name)
     finally:
         for df in shared:
             df.unpersist()
     return written
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

@@ -67,7 +67,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, root: str, manifest: Da
                        .select("review_year").distinct().collect())
         store = spark.read.schema(batch.schema).parquet(store_path)
         build = make_build(cells_by_year(store, manifest, years))
-        build_review_tables(build, os.path.join(root, "tables"))
+        build_review_tables(build, os.path.join(root, "tables"), years=years)
         new_state = state.join(changed.select("file"), "file", "left_anti").unionByName(changed)
         new_state.write.mode("overwrite").parquet(state_path + "_next")
         spark.read.parquet(state_path + "_next").write.mode("overwrite").parquet(state_path)
@@ -77,18 +77,25 @@ def process_batch(spark: SparkSession, batch: DataFrame, root: str, manifest: Da
 
 
 def run_incremental(spark: SparkSession, cells_path: str, root: str, manifest: DataFrame,
-                    make_build: Callable[[DataFrame], object]) -> DataFrame:
-    """Consume every cell file not yet processed under ``root``; return rows per table and year."""
+                    make_build: Callable[[DataFrame], object],
+                    files_per_batch: int | None = None) -> DataFrame:
+    """Consume every cell file not yet processed under ``root``; return rows per table and year.
+
+    Files are taken oldest first; ``files_per_batch`` caps the files per micro-batch.
+    """
     folder = os.path.dirname(cells_path.rstrip("/"))
     name = os.path.basename(cells_path.rstrip("/"))
     schema = spark.read.parquet(cells_path).schema
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(cells_path)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory():
-        source = spark.readStream.schema(schema).parquet(cells_path)
+        source = reader.parquet(cells_path)
     else:
         # A single Parquet file: a one-file glob under its folder.
-        source = spark.readStream.schema(schema).option("basePath", folder) \
+        source = reader.option("basePath", folder) \
             .parquet(os.path.join(folder, name[:-1] + "[" + name[-1] + "]"))
     query = (
         source.writeStream
