@@ -3,7 +3,7 @@
 import pytest
 
 from kohyo import jobs
-from kohyo.operators.profiling import CORPUS_SUMMARY_SQL
+from kohyo.operators.profiling import CORPUS_SUMMARY_SQL, INFER_COLUMN_TYPES_SQL, PROFILE_COLUMNS_SQL
 from kohyo.operators.routing import PROJECT_IDS_SQL, ROUTE_SHEETS_SQL
 from kohyo.operators.vocabulary import (CLASSIFY_TERMS_SQL, SPELLING_VARIANTS_SQL, TERM_DISTRIBUTION_SQL,
                                         TERM_FREQUENCIES_SQL)
@@ -16,6 +16,8 @@ CASES = [
     (jobs.route_sheets, ROUTE_SHEETS_SQL),
     (jobs.project_ids, PROJECT_IDS_SQL),
     (jobs.corpus_summary, CORPUS_SUMMARY_SQL),
+    (jobs.infer_column_types, INFER_COLUMN_TYPES_SQL),
+    (jobs.profile_columns, PROFILE_COLUMNS_SQL),
     (jobs.term_frequencies, TERM_FREQUENCIES_SQL),
     (jobs.classify_terms, CLASSIFY_TERMS_SQL),
     (jobs.term_distribution, TERM_DISTRIBUTION_SQL),
