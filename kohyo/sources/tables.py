@@ -64,3 +64,15 @@ class Batch:
     @cached_property
     def published_payees(self) -> DataFrame:
         return self.table("published_payees")
+
+
+def read_sheets(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Sheets exported as UTF-8 CSV (byte-order mark, header row, quoted multi-line cells).
+
+    Every column is read as a string.  Call once per layout: one read over files
+    with different headers would bind their columns by position.
+    """
+    df = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+          .option("encoding", "UTF-8").option("inferSchema", False).csv(paths))
+    # The byte-order mark survives in the first header name; drop it.
+    return df.toDF(*[c.lstrip("﻿") for c in df.columns])

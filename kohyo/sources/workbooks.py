@@ -1,12 +1,12 @@
-"""Reading delivered workbooks (XLSX, or ZIP archives of XLSX) into the cell table.
+"""Reading delivered workbooks (XLSX, or ZIP archives of XLSX and CSV) into the cell table.
 
 Files are listed with Spark's ``binaryFile`` source, so every executor reads
 its own files.  Each file is parsed inside ``mapInPandas``: an XLSX workbook
 is a ZIP of XML parts, read with ``zipfile`` and streamed with
 ``xml.etree.ElementTree.iterparse``, so a large sheet is never held as a tree.
-A ZIP archive contributes every XLSX member at any depth, under the archive's
-name.  The first row of each sheet is its header row; data rows are numbered
-from 1 below it.  A file that cannot be read yields one row with its error
+A ZIP archive contributes every XLSX and CSV member at any depth, under the
+archive's name (a CSV member is one sheet named after the member).  The first
+row of each sheet is its header row; data rows are numbered from 1 below it.  A file that cannot be read yields one row with its error
 message, and the other files are unaffected.
 
 Workbooks do not split, so parallelism is one task per file; Spark spreads
@@ -15,6 +15,7 @@ the files over the cluster.
 
 from __future__ import annotations
 
+import csv
 import io
 import posixpath
 import re
@@ -122,15 +123,29 @@ def read_workbook(data: bytes) -> Iterator[tuple[str, int, int, str | None, str
                         yield name, r - header_row, pos, headers.get(pos), text
 
 
-def _workbooks_in(name: str, data: bytes) -> Iterator[bytes]:
-    """The workbook itself, or each XLSX member (any depth) of a ZIP archive."""
+def read_csv_sheet(data: bytes, sheet: str) -> Iterator[tuple[str, int, int, str | None, str | None]]:
+    """(sheet, row, position, header, value) of a UTF-8 CSV (optional BOM); first row is the header."""
+    reader = csv.reader(io.StringIO(data.decode("utf-8-sig"), newline=""))
+    headers = next(reader, [])
+    for r, values in enumerate(reader, 1):
+        for pos, value in enumerate(values, 1):
+            yield sheet, r, pos, headers[pos - 1] if pos <= len(headers) else None, value
+
+
+def _sheets_in(name: str, data: bytes) -> Iterator[tuple[str, int, int, str | None, str | None]]:
+    """Cells of a workbook, or of each XLSX and CSV member (any depth) of a ZIP archive.
+
+    A CSV member is one sheet named after the member's file name.
+    """
     if name.lower().endswith(".zip"):
         with zipfile.ZipFile(io.BytesIO(data)) as z:
             for member in sorted(z.namelist()):
                 if member.lower().endswith(".xlsx"):
-                    yield z.read(member)
+                    yield from read_workbook(z.read(member))
+                elif member.lower().endswith(".csv"):
+                    yield from read_csv_sheet(z.read(member), posixpath.basename(member)[:-4])
     else:
-        yield data
+        yield from read_workbook(data)
 
 
 def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -141,9 +156,8 @@ def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             year = year_from_name(name)
             rows = []
             try:
-                for book in _workbooks_in(name, data):
-                    for sheet, r, pos, header, value in read_workbook(book):
-                        rows.append((year, name, sheet, r, pos, header, value, when, None))
+                for sheet, r, pos, header, value in _sheets_in(name, data):
+                    rows.append((year, name, sheet, r, pos, header, value, when, None))
             except Exception as exc:  # a bad file becomes an error row; the others go on
                 rows = [(year, name, None, None, None, None, None, when, f"{type(exc).__name__}: {exc}")]
             out = pd.DataFrame(rows, columns=cols)
