@@ -24,16 +24,15 @@ def search_all_columns(cells: DataFrame, ids: DataFrame, keywords: Sequence[str]
     ``cells`` are cleaned review-sheet cells; ``ids`` the project rows.  Every
     keyword gets a row (zeros allowed) for every review year present in ``ids``.
     """
-    spark = cells.sparkSession
     lowered = F.lower(F.col("value"))
     hits = F.filter(F.array(*[F.lit(k) for k in keywords]), lambda k: F.instr(lowered, F.lower(k)) > 0)
     hit_cells = cells.where(F.col("value").isNotNull()).select(
         *ROW_KEY, F.explode(hits).alias("keyword"))
     per_project = hit_cells.join(ids, ROW_KEY).groupBy("keyword", "review_year").agg(
         F.count_distinct("project_id").alias("projects"), F.count(F.lit(1)).alias("cells"))
-    kw = spark.createDataFrame([(k,) for k in keywords], "keyword string")
-    years = ids.select("review_year").distinct()
-    grid = F.broadcast(kw).join(years, how="inner", on=F.lit(True))
+    # Every (keyword, year) pair: the short keyword list expanded on each present year.
+    grid = ids.select("review_year").distinct().select(
+        F.explode(F.array(*[F.lit(k) for k in keywords])).alias("keyword"), "review_year")
     return grid.join(per_project, ["keyword", "review_year"], "left").select(
         "keyword", "review_year",
         F.coalesce("projects", F.lit(0)).cast("long").alias("projects"),
