@@ -78,52 +78,63 @@ class Study:
 # -- cells and cleaning --------------------------------------------------------------------
 
 def cells_by_year(spark, data_dir, years=None):
+    """Distinct cells with the review year fixed by the release manifest (optionally only ``years``)."""
     return Study(spark, data_dir, years).cells
 
 
 def column_catalog(spark, data_dir):
+    """One row per sheet column: year, file, sheet, position, raw header and filled rows."""
     s = Study(spark, data_dir)
     return _column_catalog(s.cells).select("review_year", "file", "sheet", "position", "header",
                                            "filled_rows")
 
 
 def normalize_cells(spark, data_dir):
+    """Every header and value cleaned with the full chain (Unicode, era years, repairs, dashes, spaces)."""
     s = Study(spark, data_dir)
     return C.normalize_cells(s.cells, s.repairs)
 
 
 def fold_unicode(spark, data_dir):
+    """Cell values with circled numbers as digits and Unicode NFKC applied."""
     return C.fold_unicode(Batch(spark, data_dir).cells)
 
 
 def convert_era_years(spark, data_dir):
+    """Cell values folded, with Japanese era years and ranges rewritten as Gregorian years."""
     return C.convert_era_years(Batch(spark, data_dir).cells)
 
 
 def repair_spellings(spark, data_dir):
+    """Cell values with the spelling-repair dictionary applied, and whether they changed."""
     s = Study(spark, data_dir)
     return C.repair_spellings(s.batch.cells, s.repairs)
 
 
 def unify_dashes_spaces(spark, data_dir):
+    """Cell values with every dash variant as '-' and whitespace runs collapsed."""
     return C.unify_dashes_spaces(Batch(spark, data_dir).cells)
 
 
 def coerce_amounts(spark, data_dir):
+    """Each cell parsed leniently as a number and as a year (NULL when it is neither)."""
     return C.coerce_amounts(Batch(spark, data_dir).cells)
 
 
 # -- routing, ids and the twelve tables ------------------------------------------------------
 
 def route_sheets(spark, data_dir):
+    """Each sheet labelled review, segment or unknown, with its source row count."""
     return Study(spark, data_dir).build.routes
 
 
 def project_ids(spark, data_dir):
+    """Gap-free project IDs per review year over the review sheets' rows."""
     return Study(spark, data_dir).build.ids
 
 
 def common_columns(spark, data_dir):
+    """The shared leading columns of every review table (name, ministry, organisation units)."""
     return Study(spark, data_dir).build.common_columns()
 
 
@@ -161,29 +172,35 @@ remarks = _table_job("remarks")
 # -- published release ---------------------------------------------------------------------
 
 def normalize_published_release(spark, data_dir):
+    """The newer release's budgets cleaned, renamed and converted to million yen."""
     return Study(spark, data_dir).published
 
 
 def budget_year_summary(spark, data_dir):
+    """Per budget year of the newer release: projects, sums and executed over total."""
     return P.budget_year_summary(Study(spark, data_dir).published)
 
 
 def execution_rate_bands(spark, data_dir):
+    """Execution rates of the newer release in six left-closed bands, with mean and median."""
     return P.execution_rate_bands(Study(spark, data_dir).published)
 
 
 def payee_statistics(spark, data_dir):
+    """One row of statistics over the newer release's distinct, cleaned payee rows."""
     s = Study(spark, data_dir)
     return P.payee_statistics(P.normalize_published_payees(s.batch.published_payees, s.repairs))
 
 
 def canonical_project_names(spark, data_dir, rewrites=()):
+    """Each project name with the keys that link it across years."""
     s = Study(spark, data_dir)
     names = s.table("projects").select("project_name").unionByName(s.published.select("project_name"))
     return A.canonical_project_names(names, rewrites)
 
 
 def union_releases(spark, data_dir):
+    """Budgets of the sheets and of the newer release stacked, columns aligned by name."""
     s = Study(spark, data_dir)
     sheet = s.table("budgets").select(
         F.lit("sheet").alias("source"), "review_year", "project_id",
@@ -219,23 +236,28 @@ def harmonize_units(spark, data_dir):
 # -- filters, joins and summaries ------------------------------------------------------------
 
 def current_budgets(spark, data_dir):
+    """Budget rows whose budget year is the review year (no restatements)."""
     return Study(spark, data_dir).current
 
 
 def keyword_cohort(spark, data_dir, keywords=A.DEFAULT_KEYWORDS):
+    """Projects whose name or purpose contains a keyword, with the keyword matched."""
     return A.keyword_cohort(Study(spark, data_dir).table("projects"), keywords)
 
 
 def flag_recurring(spark, data_dir, patterns=A.RECURRING_PATTERNS, marked=A.RECURRING_MARKED):
+    """Each project flagged when its canonical name marks a standing programme."""
     return A.flag_recurring(Study(spark, data_dir).table("projects"), patterns, marked)
 
 
 def enrich_budgets(spark, data_dir):
+    """Current budgets with the project's name, ministry and source workbook attached."""
     s = Study(spark, data_dir)
     return A.enrich_budgets(s.current, s.table("projects"), s.build.ids)
 
 
 def cohort_budget(spark, data_dir, keywords=A.DEFAULT_KEYWORDS, years=None):
+    """Per review year: cohort projects and their summed current initial budget."""
     s = Study(spark, data_dir)
     cohort = A.keyword_cohort(s.table("projects"), keywords)
     ys = A.years_frame(spark, years) if years is not None else s.present_years()
@@ -243,66 +265,79 @@ def cohort_budget(spark, data_dir, keywords=A.DEFAULT_KEYWORDS, years=None):
 
 
 def year_over_year(spark, data_dir, keywords=A.DEFAULT_KEYWORDS, years=None):
+    """Percent change of the cohort's yearly initial budget from the previous year."""
     return A.year_over_year(cohort_budget(spark, data_dir, keywords, years))
 
 
 def ministry_budget(spark, data_dir, year=None):
+    """Distinct projects and initial budget per ministry for one review year (default: latest)."""
     s = Study(spark, data_dir)
     y = year if year is not None else s.latest_year()
     return A.ministry_budget(s.table("projects"), s.table("organizations"), s.table("budgets"), y)
 
 
 def execution_by_verdict(spark, data_dir, year=None):
+    """Rows and mean execution rate per review-team verdict for one review year."""
     s = Study(spark, data_dir)
     y = year if year is not None else s.latest_year()
     return A.execution_by_verdict(s.table("evaluations"), s.current, y)
 
 
 def yearly_volume(spark, data_dir):
+    """Per review year: projects, budget rows, payee rows, workbooks and cells."""
     s = Study(spark, data_dir)
     return A.yearly_volume(s.build.ids, s.table("budgets"), s.table("payees"), s.build.review_cells)
 
 
 def yearly_budget_summary(spark, data_dir):
+    """Per review year: current budget totals, execution percent and extremes."""
     s = Study(spark, data_dir)
     return A.yearly_budget_summary(s.current, s.present_years())
 
 
 def yearly_spending_summary(spark, data_dir):
+    """Per review year: payee rows, total, mean, maximum and smallest positive amount."""
     return A.yearly_spending_summary(Study(spark, data_dir).table("payees"))
 
 
 def measure_totals(spark, data_dir):
+    """Per year and amount measure: total, positive-value statistics and unit-suspicion flags."""
     s = Study(spark, data_dir)
     return A.measure_totals(s.table("budgets"), s.table("payees"), BUDGET_MEASURES)
 
 
 def multi_year_averages(spark, data_dir):
+    """Unweighted multi-year means of the yearly budget and spending summaries."""
     s = Study(spark, data_dir)
     return A.multi_year_averages(A.yearly_budget_summary(s.current, s.present_years()),
                                  A.yearly_spending_summary(s.table("payees")))
 
 
 def budget_matrix(spark, data_dir, years=None):
+    """Project name by review year matrix of summed current initial budget."""
     s = Study(spark, data_dir)
     ys = years if years is not None else s.present_year_list()
     return A.budget_matrix(s.current, ys)
 
 
 def project_lifespans(spark, data_dir):
+    """Per project name: distinct review years, first and last year, persistence flags."""
     return A.project_lifespans(Study(spark, data_dir).table("projects"))
 
 
 def persistent_by_ministry(spark, data_dir):
+    """Per ministry, the project names present in every review year (or all but one)."""
     p = Study(spark, data_dir).table("projects")
     return A.persistent_by_ministry(p, A.persistent_names(A.project_lifespans(p)))
 
 
 def latest_attributes(spark, data_dir):
+    """Per project name, its latest known start year and ministry."""
     return A.latest_attributes(Study(spark, data_dir).table("projects"))
 
 
 def decade_statistics(spark, data_dir, year=None):
+    """Persistent projects by start decade with statistics of their budget in one year."""
     s = Study(spark, data_dir)
     p = s.table("projects")
     y = year if year is not None else s.latest_year()
@@ -321,18 +356,22 @@ def _baseline(s: Study, base, years) -> DataFrame:
 
 
 def baseline_change(spark, data_dir, base=None, years=None):
+    """Per every-year name, the change of current initial budget against a base year."""
     return _baseline(Study(spark, data_dir), base, years)
 
 
 def change_summary(spark, data_dir, base=None, years=None):
+    """Counts of names up, down or flat against the base year, with mean and median percent."""
     return A.change_summary(_baseline(Study(spark, data_dir), base, years))
 
 
 def largest_movers(spark, data_dir, base=None, years=None):
+    """The largest risers and fallers of the base-year change analysis."""
     return A.largest_movers(_baseline(Study(spark, data_dir), base, years))
 
 
 def cohort_roster(spark, data_dir, keywords=A.DEFAULT_KEYWORDS, year=None):
+    """Per cohort name: first and last year, years present, first ministry and budget in a year."""
     s = Study(spark, data_dir)
     p = s.table("projects")
     y = year if year is not None else s.latest_year()
@@ -340,6 +379,7 @@ def cohort_roster(spark, data_dir, keywords=A.DEFAULT_KEYWORDS, year=None):
 
 
 def cohort_leaders(spark, data_dir, keywords=A.DEFAULT_KEYWORDS, year=None, n=5):
+    """A cohort's largest projects in a year, with their current budget in every year."""
     s = Study(spark, data_dir)
     p = s.table("projects")
     y = year if year is not None else s.latest_year()
@@ -348,18 +388,22 @@ def cohort_leaders(spark, data_dir, keywords=A.DEFAULT_KEYWORDS, year=None, n=5)
 
 
 def budget_history(spark, data_dir, keys=None):
+    """Every restatement of each (ministry, name) key's budget, numbered in time order."""
     return A.budget_history(Study(spark, data_dir).table("budgets"), keys)
 
 
 def budget_jumps(spark, data_dir):
+    """Adjacent restated initial budgets of one key that jump more than tenfold."""
     return A.budget_jumps(A.budget_history(Study(spark, data_dir).table("budgets"))).drop("review_year")
 
 
 def project_continuity(spark, data_dir):
+    """For adjacent review years: (ministry, name) keys continued, new and ended."""
     return A.project_continuity(Study(spark, data_dir).table("budgets"))
 
 
 def present_every_year(spark, data_dir):
+    """The (ministry, name) keys found in every loaded review year."""
     return A.present_every_year(Study(spark, data_dir).table("budgets"))
 
 
@@ -377,10 +421,12 @@ def budget_continuity_report(spark, data_dir):
 
 
 def top_payees_per_project(spark, data_dir, n=10):
+    """Each project's largest payees by amount, ranked."""
     return A.top_payees_per_project(Study(spark, data_dir).table("payees"), n)
 
 
 def largest_projects(spark, data_dir, n=20, exclude_recurring=False):
+    """The largest current budgets per review year, optionally without standing programmes."""
     s = Study(spark, data_dir)
     exclude = None
     if exclude_recurring:
@@ -389,14 +435,17 @@ def largest_projects(spark, data_dir, n=20, exclude_recurring=False):
 
 
 def top_payees(spark, data_dir, n=20):
+    """Payees with the largest total amount over all years, with row counts."""
     return A.top_payees(Study(spark, data_dir).table("payees"), n)
 
 
 def category_shares(spark, data_dir, table="projects", column="ministry", n=None):
+    """Rows and percent share per value of one column of a built table, per review year."""
     return A.category_shares(Study(spark, data_dir).table(table), column, n)
 
 
 def project_dossier(spark, data_dir, name="", key=None):
+    """Per project matching a name or key: budget, execution ratio, top payees and child counts."""
     s = Study(spark, data_dir)
     children = {
         "payee_rows": s.table("payees"), "budget_item_rows": s.table("budget_items"),
@@ -410,16 +459,19 @@ def project_dossier(spark, data_dir, name="", key=None):
 # -- quality -------------------------------------------------------------------------------
 
 def yearly_issues(spark, data_dir):
+    """Implausible yearly budget and spending figures, naming the largest project."""
     s = Study(spark, data_dir)
     return Q.yearly_issues(A.yearly_budget_summary(s.current, s.present_years()),
                            A.yearly_spending_summary(s.table("payees")), s.current)
 
 
 def row_issues(spark, data_dir):
+    """Per budget row: over-execution, huge budget, far-future year, missing name or ministry."""
     return Q.row_issues(Study(spark, data_dir).table("budgets"))
 
 
 def quality_report(spark, data_dir):
+    """Yearly and row issues as one register, ordered by severity, year and project."""
     s = Study(spark, data_dir)
     yearly = Q.yearly_issues(A.yearly_budget_summary(s.current, s.present_years()),
                              A.yearly_spending_summary(s.table("payees")), s.current)
@@ -432,11 +484,13 @@ SEARCH_KEYWORDS = ["スポーツ", "議員"]
 
 
 def search_all_columns(spark, data_dir, keywords=SEARCH_KEYWORDS):
+    """Per keyword and review year: projects and cells holding the keyword anywhere."""
     s = Study(spark, data_dir)
     return S.search_all_columns(s.build.cleaned_review_cells, s.build.ids, keywords)
 
 
 def keyword_context(spark, data_dir, keyword="スポーツ"):
+    """Per project with a keyword hit: hit columns and the text around the first hit."""
     s = Study(spark, data_dir)
     return S.keyword_context(s.build.cleaned_review_cells, s.build.ids, keyword)
 
@@ -469,14 +523,17 @@ PUBLISHED_REVIEW_YEAR = 2024
 # -- profiling and schema drift -----------------------------------------------------------------
 
 def infer_column_types(spark, data_dir):
+    """Type and nullability of every sheet column, inferred from its cell text."""
     return R.infer_column_types(Study(spark, data_dir).cells)
 
 
 def profile_columns(spark, data_dir):
+    """Counts, distinct values, statistics and first samples of every sheet column."""
     return R.profile_columns(Study(spark, data_dir).cells)
 
 
 def corpus_summary(spark, data_dir):
+    """Sheets, total and mean source rows and columns over all workbooks."""
     s = Study(spark, data_dir)
     return R.corpus_summary(_column_catalog(s.cells), s.cells)
 
@@ -497,6 +554,7 @@ def _published_targets(s: Study) -> dict[str, DataFrame]:
 
 
 def table_gaps(spark, data_dir):
+    """Per review year, whether the built budgets and payees miss or lack columns of the newer release."""
     s = Study(spark, data_dir)
     targets = {k: len(v.columns) for k, v in _published_targets(s).items()}
     built = {"budgets": s.table("budgets"), "payees": s.table("payees")}
@@ -504,11 +562,13 @@ def table_gaps(spark, data_dir):
 
 
 def column_coverage(spark, data_dir):
+    """Per target column and review year, whether some sheet header matches it."""
     s = Study(spark, data_dir)
     return R.column_coverage(s.build.headers.select("review_year", "header"), s.batch.column_aliases)
 
 
 def suggest_mappings(spark, data_dir, n=3):
+    """Best fuzzy-matching target columns for each unmatched sheet column."""
     s = Study(spark, data_dir)
     return R.suggest_mappings(s.build.headers.select("review_year", "header"), s.batch.column_aliases, n)
 
@@ -558,6 +618,7 @@ def profile_release_tables(spark, data_dir, out=None):
 # -- vocabulary --------------------------------------------------------------------------------
 
 def term_frequencies(spark, data_dir):
+    """Katakana long-vowel words over all cells, per review year and overall."""
     return V.term_frequencies(Study(spark, data_dir).cells)
 
 
@@ -566,44 +627,53 @@ def _classified(s: Study, topics=()):
 
 
 def classify_terms(spark, data_dir, topics=()):
+    """Rank, frequency band, tier, length and long-vowel count of each vocabulary word."""
     return _classified(Study(spark, data_dir), topics)
 
 
 def term_distribution(spark, data_dir):
+    """Words and occurrences per frequency band, with running totals and coverage."""
     return V.term_distribution(_classified(Study(spark, data_dir)))
 
 
 def select_terms(spark, data_dir, top=200, min_occurrences=10):
+    """Frequent or loan-word-shaped vocabulary worth protecting from dash repair."""
     return V.select_terms(_classified(Study(spark, data_dir)), top, min_occurrences)
 
 
 def spelling_variants(spark, data_dir):
+    """Spellings that differ only by ー or '-', grouped, with the dash share."""
     return V.spelling_variants(Study(spark, data_dir).cells)
 
 
 def damaged_terms(spark, data_dir):
+    """Dash words that survive cleaning, their long-vowel form and dictionary coverage."""
     s = Study(spark, data_dir)
     return V.damaged_terms(s.cells, C.normalize_cells(s.cells, s.repairs), s.batch.spelling_repairs)
 
 
 def misspelling_rates(spark, data_dir):
+    """Per vocabulary word: cells holding its dash misspelling, rate and first contexts."""
     s = Study(spark, data_dir)
     return V.misspelling_rates(s.cells, V.overall_terms(V.term_frequencies(s.cells)))
 
 
 def misspelling_summary(spark, data_dir):
+    """Histogram of misuse rates and the pooled rate per frequency tier."""
     s = Study(spark, data_dir)
     terms = V.overall_terms(V.term_frequencies(s.cells))
     return V.misspelling_summary(V.misspelling_rates(s.cells, terms), V.classify_terms(terms))
 
 
 def cleaning_audit(spark, data_dir):
+    """Cells holding a known misspelling, before and after cleaning."""
     s = Study(spark, data_dir)
     patterns = [wrong for wrong, _ in s.repairs]
     return V.cleaning_audit(s.cells, C.normalize_cells(s.cells, s.repairs), patterns)
 
 
 def vocabulary_study(spark, data_dir):
+    """Each long-vowel word with its dash spelling's use: the repair-dictionary study."""
     s = Study(spark, data_dir)
     return V.vocabulary_study(_classified(s), V.spelling_variants(s.cells))
 
