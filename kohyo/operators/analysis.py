@@ -542,3 +542,31 @@ def project_dossier(projects: DataFrame, current: DataFrame, top_payees_rows: Da
                    F.try_divide(F.col("executed").cast("double"), F.col("initial").cast("double")))
     return out.select(*k, "project_name", "initial", "executed", ratio.alias("execution_ratio"),
                       "top10_payee_total", *children.keys())
+
+
+# -- per-project firsts and schema conformance ---------------------------------------------
+
+def first_per_project(df: DataFrame, order: Sequence[str], skip_nulls: bool = False,
+                      key: Sequence[str] = ("review_year", "project_id")) -> DataFrame:
+    """One row per ``key``: the first row in ``order``, or with ``skip_nulls`` the first
+    non-NULL value of every other column taken independently (they may come from
+    different rows).  Groups are single projects, so each stays small.
+    """
+    key = list(key)
+    if not skip_nulls:
+        w = Window.partitionBy(*key).orderBy(*order)
+        return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+    rank = F.struct(*[F.col(c) for c in order])
+    others = [c for c in df.columns if c not in key]
+    return df.groupBy(*key).agg(*[
+        F.min_by(F.col(c), F.when(F.col(c).isNotNull(), rank)).alias(c) for c in others])
+
+
+def conform_schema(df: DataFrame, schema) -> DataFrame:
+    """``df`` with exactly the fields of ``schema``, in its order: missing columns become
+    typed NULLs, present ones are cast, extra ones are dropped."""
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name) if f.name in df.columns else F.lit(None)
+        cols.append(c.cast(f.dataType).alias(f.name))
+    return df.select(*cols)

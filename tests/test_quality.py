@@ -23,3 +23,21 @@ def test_row_rules(spark):
         (2, "over_execution", "LOW"), (4, "future_year", "MEDIUM"), (4, "huge_budget", None),
         (5, "missing_ministry", "HIGH"), (5, "missing_name", "HIGH"),
     ]
+
+
+def test_first_per_project_and_conform_schema(spark):
+    from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+
+    from kohyo.operators.analysis import conform_schema, first_per_project
+
+    rows = [(2020, 1, 1, None, "b"), (2020, 1, 2, "x", "c"), (2020, 2, 1, "y", None)]
+    df = spark.createDataFrame(rows, "review_year int, project_id bigint, seq int, a string, b string")
+    first = {(r.project_id, r.a, r.b) for r in first_per_project(df, ["seq"]).collect()}
+    assert first == {(1, None, "b"), (2, "y", None)}
+    skip = {(r.project_id, r.a, r.b) for r in first_per_project(df, ["seq"], skip_nulls=True).collect()}
+    assert skip == {(1, "x", "b"), (2, "y", None)}
+    schema = StructType([StructField("b", StringType()), StructField("missing", IntegerType()),
+                         StructField("seq", StringType())])
+    out = conform_schema(df, schema)
+    assert out.schema == schema
+    assert out.where("missing is not null").count() == 0
