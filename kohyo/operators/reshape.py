@@ -256,8 +256,12 @@ class ReviewBuild:
         has_cut = law.rlike(r"\(|第[0-9]+条")
         law_name = F.trim(F.when(has_cut, name_end).otherwise(law))
 
-        def part(p):
-            v = F.regexp_extract(law, p, 1)
+        # Article, paragraph and item follow the citation; the law number in parentheses
+        # (which itself reads 第N号) is taken out before looking for them.
+        citation = F.regexp_replace(law, r"\([^)]*\)", "")
+
+        def part(p, text=citation):
+            v = F.regexp_extract(text, p, 1)
             return F.when(v != "", v)
 
         url = r"https?://[^\s、。]+"
@@ -274,7 +278,7 @@ class ReviewBuild:
             kind("policy", F.col("policy").isNotNull(), policy=F.col("policy"),
                  measure=F.col("measure"), policy_url=F.col("policy_url")),
             kind("law", law.isNotNull(), law_name=F.when(law_name != "", law_name),
-                 law_number=part(r"\(([^)]*)\)"), article=part(r"第([0-9]+)条"),
+                 law_number=part(r"\(([^)]*)\)", law), article=part(r"第([0-9]+)条"),
                  paragraph=part(r"第([0-9]+)項"), item=part(r"第([0-9]+)号")),
             kind("plan", F.col("plan").isNotNull(), plan_name=F.when(plan_name != "", plan_name),
                  plan_url=F.when(plan_url != "", plan_url)),
