@@ -40,7 +40,7 @@ def counts(df):
 def test_reissued_file_replaces_earlier_cells_and_restart_is_exact(spark, small_dir):
     cells = spark.read.parquet(os.path.join(small_dir, "sheet_cells.parquet"))
     old = cells.where(F.col("file") == REISSUED)
-    # The re-issue keeps only the first data row of each sheet and is stamped later.
+    # A re-issue made up for the test: only the first data row of each sheet, stamped later.
     new = old.where(F.col("row") <= 1).withColumn(
         "modified_at", F.col("modified_at") + F.expr("INTERVAL 400 DAYS"))
     final = cells.where(F.col("file") != REISSUED).unionByName(new)
