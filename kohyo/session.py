@@ -29,10 +29,14 @@ def local_session(cores: int = 8, app: str = "kohyo") -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local run), a fresh folder is made and set.
+    Only a local session (``local[...]`` master) that names none gets a fresh
+    folder of its own; on a cluster a machine-local folder would not be seen by
+    the executors, so the setting is required there.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         conf = tempfile.mkdtemp(prefix="run-")
         spark.conf.set("spark.checkpoint.dir", conf)
     spark.sparkContext.setCheckpointDir(conf)
