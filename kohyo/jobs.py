@@ -26,6 +26,7 @@ from kohyo.operators import vocabulary as V
 from kohyo.plans import build as B
 from kohyo.operators.reshape import BUDGET_MEASURES, ReviewBuild, resolve_ministry
 from kohyo.sources.cells import cells_by_year as _cells_by_year
+from kohyo.sources.cells import tag_review_year
 from kohyo.sources.cells import column_catalog as _column_catalog
 from kohyo.operators.stats import with_constants
 from kohyo.session import fresh_output_dir
@@ -45,6 +46,10 @@ class Study:
     def repairs(self) -> list[tuple[str, str]]:
         return collect_repairs(self.batch.spelling_repairs)
 
+    @cached_property
+    def tagged(self) -> DataFrame:
+        return tag_review_year(self.batch.cells, self.batch.manifest, self.years)
+
     @cached_property
     def cells(self) -> DataFrame:
         return _cells_by_year(self.batch.cells, self.batch.manifest, self.years)
@@ -52,7 +57,7 @@ class Study:
     @cached_property
     def build(self) -> ReviewBuild:
         return ReviewBuild(self.cells, self.repairs, self.batch.ministries,
-                           self.batch.ministry_aliases)
+                           self.batch.ministry_aliases, tagged=self.tagged)
 
     def table(self, name: str) -> DataFrame:
         return self.build.table(name)
@@ -85,7 +90,7 @@ def cells_by_year(spark, data_dir, years=None):
 def column_catalog(spark, data_dir):
     """One row per sheet column: year, file, sheet, position, raw header and filled rows."""
     s = Study(spark, data_dir)
-    return _column_catalog(s.cells).select("review_year", "file", "sheet", "position", "header",
+    return _column_catalog(s.tagged).select("review_year", "file", "sheet", "position", "header",
                                            "filled_rows")
 
 
@@ -535,7 +540,7 @@ def profile_columns(spark, data_dir):
 def corpus_summary(spark, data_dir):
     """Sheets, total and mean source rows and columns over all workbooks."""
     s = Study(spark, data_dir)
-    return R.corpus_summary(_column_catalog(s.cells), s.cells)
+    return R.corpus_summary(_column_catalog(s.tagged), s.tagged)
 
 
 def diff_schemas(spark, data_dir, year_a=None, year_b=None):

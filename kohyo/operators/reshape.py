@@ -77,13 +77,17 @@ class ReviewBuild:
 
     ``cells`` is the output of ``cells_by_year``; ``repairs`` the ordered
     spelling rules.  Frames every table shares are materialised once: the
-    per-column ones (catalog, routes, spec, cleaned headers) and the project
-    IDs as reliable checkpoints, the slot records and shared columns persisted.
+    per-column ones (catalog, spec, cleaned headers), the source rows and the
+    project IDs as reliable checkpoints, the slot records and shared columns
+    persisted.
     """
 
     def __init__(self, cells: DataFrame, repairs: Sequence[tuple[str, str]],
-                 ministries: DataFrame, aliases: DataFrame):
+                 ministries: DataFrame, aliases: DataFrame, tagged: DataFrame | None = None):
         self.cells = cells
+        # The same cells before deduplication, when available: per-column and per-row
+        # summaries aggregate them inside each task instead of shuffling every cell.
+        self.tagged = tagged if tagged is not None else cells
         self.repairs = list(repairs)
         self.ministries = ministries
         self.aliases = aliases
@@ -107,16 +111,17 @@ class ReviewBuild:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return self._small(column_catalog(self.cells))
+        return self._small(column_catalog(self.tagged))
 
     @cached_property
     def source_rows(self) -> DataFrame:
         """Distinct (review_year, file, sheet, row): feeds routing and project IDs."""
-        return self._small(self.cells.select("review_year", "file", "sheet", "row").distinct())
+        return self._small(self.tagged.select("review_year", "file", "sheet", "row").distinct())
 
     @cached_property
     def routes(self) -> DataFrame:
-        return self._small(route_sheets(self.source_rows, self.catalog))
+        # Derived from two materialised frames, so it is cheap to recompute where used.
+        return route_sheets(self.source_rows, self.catalog)
 
     @cached_property
     def review_sheets(self) -> DataFrame:

@@ -37,13 +37,12 @@ def fixed_lookup(df: DataFrame) -> DataFrame:
     return F.broadcast(df)
 
 
-def cells_by_year(cells: DataFrame, manifest: DataFrame, years: Iterable[int] | None = None) -> DataFrame:
-    """Distinct cells with the review year fixed by the release manifest.
+def tag_review_year(cells: DataFrame, manifest: DataFrame, years: Iterable[int] | None = None) -> DataFrame:
+    """Cells with the review year fixed by the release manifest; repeats are kept.
 
     The manifest's year wins for a listed file; an unlisted file keeps the year
     the cell carries.  ``amount_unit`` is the manifest's unit, else NULL.  With
-    ``years`` only cells whose resulting year is listed are kept; the filter is
-    applied before the cells are shuffled.
+    ``years`` only cells whose resulting year is listed are kept.
     """
     m = small_lookup(
         manifest.select(
@@ -59,9 +58,18 @@ def cells_by_year(cells: DataFrame, manifest: DataFrame, years: Iterable[int] |
     )
     if years is not None:
         tagged = tagged.where(F.col("review_year").isin([int(y) for y in years]))
-    # Equal (file, sheet, row, position) rows are exact copies, so one survivor per key.
+    return tagged
+
+
+def cells_by_year(cells: DataFrame, manifest: DataFrame, years: Iterable[int] | None = None) -> DataFrame:
+    """Distinct cells with the review year fixed by the release manifest (see ``tag_review_year``).
+
+    The year filter is applied before the cells are shuffled.  Equal
+    (file, sheet, row, position) rows are exact copies, so one survives per key.
+    """
     return (
-        tagged.repartition(*ROW_KEY)
+        tag_review_year(cells, manifest, years)
+        .repartition(*ROW_KEY)
         .dropDuplicates(CELL_KEY)
         .select("review_year", "file", "sheet", "row", "position", "header", "value",
                 "modified_at", "amount_unit")
@@ -71,8 +79,9 @@ def cells_by_year(cells: DataFrame, manifest: DataFrame, years: Iterable[int] |
 def column_catalog(cells: DataFrame) -> DataFrame:
     """One row per (review_year, file, sheet, position) with its raw header and filled rows.
 
-    Partial aggregation on the cells keeps the shuffle at one record per column
-    and map task.
+    Works on distinct or on raw tagged cells alike (repeats are exact copies, so
+    they change neither the header nor the distinct rows); on raw cells the
+    aggregation is reduced inside each task before anything is shuffled.
     """
     return cells.groupBy("review_year", "file", "sheet", "position").agg(
         F.min("header").alias("header"),
