@@ -181,12 +181,22 @@ class ReviewBuild:
 
     @cached_property
     def slots(self) -> DataFrame:
+        """Slot records: per (table, source row, block, slot) the matched cells' cleaned values.
+
+        The spec holds only review-sheet columns that some rule uses, so joining
+        it first drops every other cell before the one shuffle of cell text.
+        Repeated cells are removed after hash partitioning by source row, and the
+        grouping into slots, keyed by a superset of that key, needs no further
+        shuffle.
+        """
         spec = small_lookup(self.spec.select("file", "sheet", "position", "tbl", "field", "block", "slot"))
-        joined = self.review_cells.select("review_year", "file", "sheet", "row", "position", "value") \
+        matched = self.tagged.select("review_year", "file", "sheet", "row", "position", "value") \
             .join(spec, ["file", "sheet", "position"], "inner") \
+            .repartition(*ROW_KEY) \
+            .dropDuplicates([*ROW_KEY, "position", "tbl", "field", "block", "slot"]) \
             .withColumn("value", clean_column(F.col("value"), self.repairs))
         return self._keep(
-            joined.groupBy("tbl", "review_year", "file", "sheet", "row", "block", "slot").agg(
+            matched.groupBy("tbl", "review_year", "file", "sheet", "row", "block", "slot").agg(
                 F.array_sort(F.collect_list(F.struct("position", "field", "value"))).alias("cells"))
         )
 

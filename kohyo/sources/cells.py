@@ -80,13 +80,14 @@ def column_catalog(cells: DataFrame) -> DataFrame:
     """One row per (review_year, file, sheet, position) with its raw header and filled rows.
 
     Works on distinct or on raw tagged cells alike (repeats are exact copies, so
-    they change neither the header nor the distinct rows); on raw cells the
-    aggregation is reduced inside each task before anything is shuffled.
+    they change neither the header nor the distinct rows).  Both halves are
+    reduced inside each task before the shuffle: the header to one value per
+    column, the rows to distinct (column, row) pairs without any text.
     """
-    return cells.groupBy("review_year", "file", "sheet", "position").agg(
-        F.min("header").alias("header"),
-        F.count_distinct("row").alias("filled_rows"),
-    )
+    key = ["review_year", "file", "sheet", "position"]
+    heads = cells.groupBy(*key).agg(F.min("header").alias("header"))
+    filled = cells.select(*key, "row").distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("filled_rows"))
+    return heads.join(filled, key).select(*key, "header", "filled_rows")
 
 
 # Reference SQL (DuckDB dialect) over the raw tables registered under their names;
