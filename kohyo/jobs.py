@@ -624,11 +624,28 @@ def profile_release_tables(spark, data_dir, out=None):
 
 def term_frequencies(spark, data_dir):
     """Katakana long-vowel words over all cells, per review year and overall."""
-    return V.term_frequencies(Study(spark, data_dir).cells)
+    return V.term_frequencies(_long_vowel_cells(Study(spark, data_dir)))
+
+
+def _distinct_where(s: Study, condition) -> DataFrame:
+    """Distinct cells meeting ``condition``, filtered before the deduplicating shuffle.
+
+    Repeated cells are exact copies, so filtering first changes nothing but the
+    volume shuffled.
+    """
+    return C.distinct_cells(s.tagged.where(condition))
+
+
+def _long_vowel_cells(s: Study) -> DataFrame:
+    return _distinct_where(s, F.col("value").contains("ー"))
+
+
+def _dash_cells(s: Study) -> DataFrame:
+    return _distinct_where(s, F.col("value").contains("-"))
 
 
 def _classified(s: Study, topics=()):
-    return V.classify_terms(V.overall_terms(V.term_frequencies(s.cells)), topics)
+    return V.classify_terms(V.overall_terms(V.term_frequencies(_long_vowel_cells(s))), topics)
 
 
 def classify_terms(spark, data_dir, topics=()):
@@ -648,7 +665,8 @@ def select_terms(spark, data_dir, top=200, min_occurrences=10):
 
 def spelling_variants(spark, data_dir):
     """Spellings that differ only by ー or '-', grouped, with the dash share."""
-    return V.spelling_variants(Study(spark, data_dir).cells)
+    s = Study(spark, data_dir)
+    return V.spelling_variants(_distinct_where(s, F.col("value").rlike("[ー\\-]")))
 
 
 def damaged_terms(spark, data_dir):
@@ -660,27 +678,28 @@ def damaged_terms(spark, data_dir):
 def misspelling_rates(spark, data_dir):
     """Per vocabulary word: cells holding its dash misspelling, rate and first contexts."""
     s = Study(spark, data_dir)
-    return V.misspelling_rates(s.cells, V.overall_terms(V.term_frequencies(s.cells)))
+    return V.misspelling_rates(_dash_cells(s), V.overall_terms(V.term_frequencies(_long_vowel_cells(s))))
 
 
 def misspelling_summary(spark, data_dir):
     """Histogram of misuse rates and the pooled rate per frequency tier."""
     s = Study(spark, data_dir)
-    terms = V.overall_terms(V.term_frequencies(s.cells))
-    return V.misspelling_summary(V.misspelling_rates(s.cells, terms), V.classify_terms(terms))
+    terms = V.overall_terms(V.term_frequencies(_long_vowel_cells(s)))
+    return V.misspelling_summary(V.misspelling_rates(_dash_cells(s), terms), V.classify_terms(terms))
 
 
 def cleaning_audit(spark, data_dir):
     """Cells holding a known misspelling, before and after cleaning."""
     s = Study(spark, data_dir)
     patterns = [wrong for wrong, _ in s.repairs]
-    return V.cleaning_audit(s.cells, C.normalize_cells(s.cells, s.repairs), patterns)
+    return V.cleaning_audit(_distinct_where(s, V.holds_any(F.col("value"), patterns)), s.repairs, patterns)
 
 
 def vocabulary_study(spark, data_dir):
     """Each long-vowel word with its dash spelling's use: the repair-dictionary study."""
     s = Study(spark, data_dir)
-    return V.vocabulary_study(_classified(s), V.spelling_variants(s.cells))
+    return V.vocabulary_study(_classified(s), V.spelling_variants(
+        _distinct_where(s, F.col("value").rlike("[ー\\-]"))))
 
 
 # -- the cross-year report ----------------------------------------------------------------------
