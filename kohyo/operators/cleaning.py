@@ -53,3 +53,26 @@ def coerce_amounts(cells: DataFrame) -> DataFrame:
     v = F.col("value")
     return distinct_cells(cells).select(
         *CELL_KEY, parse_number(v).cast(MONEY).alias("number"), parse_year(v).alias("year"))
+
+
+# Reference SQL (DuckDB dialect) for ``coerce_amounts``: Unicode whitespace as Java's (?U)\s
+# knows it is spelled out, and the integer part is truncated explicitly.
+_WS = "[\\t\\n\\x0B\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+
+COERCE_AMOUNTS_SQL = f"""
+WITH cells AS (SELECT DISTINCT file, sheet, row, position, value FROM sheet_cells),
+stripped AS (
+    SELECT *, regexp_replace(regexp_replace(regexp_replace(value, '[,円]', '', 'g'), '^{_WS}+', ''),
+                             '{_WS}+$', '') AS t
+    FROM cells
+), parsed AS (
+    SELECT *, CASE WHEN regexp_full_match(t, '[+-]?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST(t AS DECIMAL(28,6)) END
+        AS number
+    FROM stripped
+)
+SELECT file, sheet, row, position, number,
+    CASE WHEN number IS NOT NULL THEN TRY_CAST(trunc(number) AS INTEGER)
+         WHEN regexp_extract(value, '([0-9]{{4}})', 1) <> ''
+         THEN TRY_CAST(regexp_extract(value, '([0-9]{{4}})', 1) AS INTEGER) END AS year
+FROM parsed
+"""

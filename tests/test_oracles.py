@@ -10,7 +10,10 @@ from kohyo.operators.vocabulary import (CLASSIFY_TERMS_SQL, SPELLING_VARIANTS_SQ
 from kohyo.sources.cells import CELLS_BY_YEAR_SQL, COLUMN_CATALOG_SQL
 from tests.oracle import assert_same
 
+from kohyo.operators.cleaning import COERCE_AMOUNTS_SQL
+
 CASES = [
+    (jobs.coerce_amounts, COERCE_AMOUNTS_SQL),
     (jobs.cells_by_year, CELLS_BY_YEAR_SQL),
     (jobs.column_catalog, COLUMN_CATALOG_SQL),
     (jobs.route_sheets, ROUTE_SHEETS_SQL),
