@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kohyo.functions.headers import EVALUATION_HEADERS, SPEC_SCHEMA, header_spec_batches
-from kohyo.functions.text import clean_column
+from kohyo.functions.text import clean_column, is_blank_text
 from kohyo.functions.values import blank, nonblank, parse_double, parse_number, parse_year
 from kohyo.operators.routing import project_ids, route_sheets
 from kohyo.session import shared_dir
@@ -376,7 +376,7 @@ class ReviewBuild:
         years = self.spec.where(F.col("tbl") == "evaluations").select("review_year").distinct()
 
         def keep_dash(c: Column) -> Column:
-            return F.when(c.isNotNull() & (F.trim(c) != ""), c)
+            return F.when(~is_blank_text(c), c)
 
         s = self.table_slots("evaluations").select(
             *ROW_KEY, *[keep_dash(field(f)).alias(f) for f in EVALUATION_HEADERS])

@@ -19,6 +19,8 @@ from kohyo.functions.text import clean_text, order_repairs
 
 REVIEW_WORDS = ["事業名", "府省", "事業の目的", "予算", "執行"]
 SEGMENT_WORDS = ["セグメント", "達成目標", "測定指標"]
+EVALUATION_FIELDS = ["inspection", "improvement", "effect", "expert_opinion", "public_review", "verdict",
+                     "team_opinion"]
 MEASURES = ["initial", "supplementary", "carried_in", "carried_out", "reserve", "total", "executed"]
 
 
@@ -67,6 +69,8 @@ def brute(d):
     rows = rc[["review_year", "file", "sheet", "row"]].drop_duplicates().sort_values(
         ["review_year", "file", "sheet", "row"])
     rows["project_id"] = rows.groupby("review_year").cumcount() + 1
+    ids_year = {(f, s_): y for y, f, s_ in rows[["review_year", "file", "sheet"]].drop_duplicates()
+                .itertuples(index=False)}
     ids = {(f, s, r): (y, p) for y, f, s, r, p in rows.itertuples(index=False)}
 
     spec = {}
@@ -88,7 +92,9 @@ def brute(d):
         for tbl, fld, block, slot in spec.get((f, s, pos), []):
             records.setdefault((f, s, r), {}).setdefault((tbl, block, slot), {})[fld] = clean_text(v, repairs)
 
-    budgets, payees = [], []
+    budgets, payees, common_rows, remark_rows, evaluation_rows = [], [], [], [], []
+    eval_years = {ids_year[(f, s_)] for (f, s_, _), entries in spec.items()
+                  if any(e[0] == "evaluations" for e in entries)}
     for key, (y, pid) in ids.items():
         rec = records.get(key, {})
         common = rec.get(("common", None, None), {})
@@ -96,6 +102,18 @@ def brute(d):
         raw_m = None if blank(common.get("raw_ministry")) else common.get("raw_ministry")
         ministry = aliases.get(raw_m, raw_m) if raw_m is not None else None
         account = None if blank(common.get("account_type")) else common.get("account_type")
+        units = [None if blank(common.get(u)) else common.get(u)
+                 for u in ["bureau", "department", "section", "office", "team", "unit"]]
+        common_rows.append((y, pid, name, ministry, order.get(ministry), *units))
+        rem = rec.get(("remarks", None, None), {})
+        r_main = None if blank(rem.get("remarks_main")) else rem.get("remarks_main")
+        r_other = None if blank(rem.get("other_findings")) else rem.get("other_findings")
+        joined = (f"{r_main}\n\n【その他の指摘事項】\n{r_other}" if r_main and r_other else (r_main or r_other))
+        remark_rows.append((y, pid, joined))
+        if y in eval_years:
+            ev = rec.get(("evaluations", None, None), {})
+            evaluation_rows.append((y, pid, *[None if ev.get(f) is None or ev.get(f).strip() == ""
+                                               else ev.get(f) for f in EVALUATION_FIELDS]))
         for (tbl, block, slot), vals in rec.items():
             if tbl == "budgets":
                 nums = [number(vals.get(m)) for m in MEASURES]
@@ -110,8 +128,8 @@ def brute(d):
                     continue
                 amount = number(vals.get("amount"))
                 payees.append((y, pid, block, slot, p, None if amount is None else float(amount)))
-    del order
-    return sorted(budgets, key=repr), sorted(payees, key=repr)
+    return (sorted(budgets, key=repr), sorted(payees, key=repr), sorted(common_rows, key=repr),
+            sorted(remark_rows, key=repr), sorted(evaluation_rows, key=repr))
 
 
 def as_tuples(df, cols):
@@ -124,7 +142,7 @@ def as_tuples(df, cols):
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_budgets_and_payees_match_brute_force(spark, request, which):
     d = request.getfixturevalue(which)
-    want_budgets, want_payees = brute(d)
+    want_budgets, want_payees, _, _, _ = brute(d)
     got_budgets = as_tuples(jobs.budgets(spark, d),
                             ["review_year", "project_id", "project_name", "ministry", "budget_year",
                              "account_type", *MEASURES, "execution_rate"])
@@ -132,3 +150,16 @@ def test_budgets_and_payees_match_brute_force(spark, request, which):
                            ["review_year", "project_id", "block", "slot", "payee", "amount"])
     assert got_budgets == want_budgets
     assert got_payees == want_payees
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_common_remarks_and_evaluations_match_brute_force(spark, request, which):
+    d = request.getfixturevalue(which)
+    _, _, want_common, want_remarks, want_evaluations = brute(d)
+    got_common = as_tuples(jobs.common_columns(spark, d),
+                           ["review_year", "project_id", "project_name", "ministry", "ministry_order",
+                            "bureau", "department", "section", "office", "team", "unit"])
+    assert got_common == want_common
+    assert as_tuples(jobs.remarks(spark, d), ["review_year", "project_id", "remarks"]) == want_remarks
+    assert as_tuples(jobs.evaluations(spark, d), ["review_year", "project_id", *EVALUATION_FIELDS]) == \
+        want_evaluations
