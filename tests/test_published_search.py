@@ -46,3 +46,14 @@ def test_keyword_windows_and_counts(spark):
               for r in search_all_columns(cells, ids, ["スポーツ", "議員"]).collect()}
     assert counts == {("スポーツ", 2020): (1, 2), ("スポーツ", 2021): (0, 0),
                       ("議員", 2020): (0, 0), ("議員", 2021): (0, 0)}
+
+
+def test_harmonize_units_uses_the_declared_unit(spark, small_dir):
+    from kohyo import jobs
+
+    factors = {r.review_year: r.f for r in jobs.harmonize_units(spark, small_dir)
+               .groupBy("review_year").agg({"unit_factor": "max"}).withColumnRenamed("max(unit_factor)", "f")
+               .collect()}
+    # The newer release is declared in yen; the sheets in million yen.
+    assert factors.pop(2024) == 1_000_000
+    assert set(factors.values()) == {1}
