@@ -50,3 +50,24 @@ def test_continuity_and_jumps(spark, request, which):
                  for r in A.budget_jumps(A.budget_history(budgets)).collect()}
     assert got_jumps == jumps
     budgets.unpersist()
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_ministry_budget_against_pandas(spark, request, which):
+    d = request.getfixturevalue(which)
+    year = 2023
+    p = jobs.projects(spark, d).toPandas()[["review_year", "project_id"]]
+    o = jobs.organizations(spark, d).toPandas()[["review_year", "project_id", "ministry", "ministry_order"]]
+    b = jobs.budgets(spark, d).toPandas()[["review_year", "project_id", "budget_year", "initial"]]
+    j = p.merge(o, on=["review_year", "project_id"]).merge(b, on=["review_year", "project_id"])
+    j = j[(j.review_year == year) & (j.budget_year == year) & j.ministry.notna()]
+    want = []
+    for m, g in j.groupby("ministry"):
+        vals = [v for v in g["initial"] if v is not None]
+        order = g["ministry_order"].dropna()
+        want.append((m, None if order.empty else int(order.min()), g["project_id"].nunique(),
+                     float(sum(vals)) if vals else None))
+    want.sort(key=lambda r: (r[3] is None, -(r[3] or 0), r[0]))
+    got = [(r.ministry, r.ministry_order, r.projects, None if r.initial is None else float(r.initial))
+           for r in jobs.ministry_budget(spark, d, year).collect()]
+    assert got == want
