@@ -71,3 +71,18 @@ def test_ministry_budget_against_pandas(spark, request, which):
     got = [(r.ministry, r.ministry_order, r.projects, None if r.initial is None else float(r.initial))
            for r in jobs.ministry_budget(spark, d, year).collect()]
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_top_payees_per_project_against_pandas(spark, request, which):
+    d = request.getfixturevalue(which)
+    payees = jobs.payees(spark, d).toPandas()
+    want = []
+    for (y, pid), g in payees.groupby(["review_year", "project_id"]):
+        ordered = sorted(g.itertuples(index=False),
+                         key=lambda r: (r.amount is None, -(float(r.amount) if r.amount is not None else 0),
+                                        r.block, r.slot))
+        want += [(int(y), int(pid), i, r.block, int(r.slot)) for i, r in enumerate(ordered[:10], 1)]
+    got = sorted((r.review_year, r.project_id, r["rank"], r.block, r.slot)
+                 for r in jobs.top_payees_per_project(spark, d).collect())
+    assert got == sorted(want)
