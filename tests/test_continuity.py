@@ -86,3 +86,16 @@ def test_top_payees_per_project_against_pandas(spark, request, which):
     got = sorted((r.review_year, r.project_id, r["rank"], r.block, r.slot)
                  for r in jobs.top_payees_per_project(spark, d).collect())
     assert got == sorted(want)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_largest_projects_against_pandas(spark, request, which):
+    d = request.getfixturevalue(which)
+    b = jobs.budgets(spark, d).toPandas()
+    cur = b[(b.budget_year == b.review_year) & b.initial.notna()]
+    want = []
+    for y, g in cur.groupby("review_year"):
+        ordered = sorted(g.itertuples(index=False), key=lambda r: (-float(r.initial), r.project_id))
+        want += [(int(y), i, int(r.project_id)) for i, r in enumerate(ordered[:20], 1)]
+    got = sorted((r.review_year, r["rank"], r.project_id) for r in jobs.largest_projects(spark, d).collect())
+    assert got == sorted(want)
