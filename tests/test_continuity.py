@@ -99,3 +99,16 @@ def test_largest_projects_against_pandas(spark, request, which):
         want += [(int(y), i, int(r.project_id)) for i, r in enumerate(ordered[:20], 1)]
     got = sorted((r.review_year, r["rank"], r.project_id) for r in jobs.largest_projects(spark, d).collect())
     assert got == sorted(want)
+
+
+def test_top_payees_against_pandas(spark, odd_dir):
+    p = jobs.payees(spark, odd_dir).toPandas()
+    totals = []
+    for name, g in p.groupby("payee"):
+        vals = [v for v in g["amount"] if v is not None]
+        totals.append((name, float(sum(vals)) if vals else None, len(g)))
+    totals.sort(key=lambda t: (t[1] is None, -(t[1] or 0), t[0]))
+    want = [(i, n, t, r) for i, (n, t, r) in enumerate(totals[:20], 1)]
+    got = [(r["rank"], r.payee, None if r.total is None else float(r.total), r.rows)
+           for r in jobs.top_payees(spark, odd_dir).orderBy("rank").collect()]
+    assert got == want
