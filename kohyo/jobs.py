@@ -176,9 +176,18 @@ remarks = _table_job("remarks")
 
 # -- published release ---------------------------------------------------------------------
 
-def normalize_published_release(spark, data_dir):
-    """The newer release's budgets cleaned, renamed and converted to million yen."""
-    return Study(spark, data_dir).published
+# Review year under which the newer, already relational release is filed.
+PUBLISHED_REVIEW_YEAR = 2024
+
+
+def normalize_published_release(spark, data_dir, out=None):
+    """The newer release's budgets cleaned, renamed and converted to million yen.
+
+    Written as the table of review year 2024, under ``out`` or a new shared folder.
+    """
+    root = out or fresh_output_dir(spark, "published")
+    B.write_table(Study(spark, data_dir).published.withColumn("review_year", F.lit(PUBLISHED_REVIEW_YEAR)), root)
+    return spark.read.parquet(root).drop("review_year")
 
 
 def budget_year_summary(spark, data_dir):
@@ -475,12 +484,17 @@ def row_issues(spark, data_dir):
     return Q.row_issues(Study(spark, data_dir).table("budgets"))
 
 
-def quality_report(spark, data_dir):
-    """Yearly and row issues as one register, ordered by severity, year and project."""
+def quality_report(spark, data_dir, out=None):
+    """Yearly and row issues as one register, ordered by severity, year and project.
+
+    The register is written under ``out`` or a new shared folder.
+    """
     s = Study(spark, data_dir)
     yearly = Q.yearly_issues(A.yearly_budget_summary(s.current, s.present_years()),
                              A.yearly_spending_summary(s.table("payees")), s.current)
-    return Q.quality_report(yearly, Q.row_issues(s.table("budgets")))
+    root = out or fresh_output_dir(spark, "issue-register")
+    Q.quality_report(yearly, Q.row_issues(s.table("budgets"))).write.parquet(root)
+    return Q.in_report_order(spark.read.parquet(root))
 
 
 # -- keyword search --------------------------------------------------------------------------
@@ -513,18 +527,6 @@ def build_review_tables(spark, data_dir, years=None, out=None, fmt="parquet"):
     return B.written_counts(spark, root, years=years)
 
 
-def normalize_published_release_written(spark, data_dir, out=None):
-    """Write the cleaned newer release as the table of review year 2024 and return it."""
-    s = Study(spark, data_dir)
-    root = out or fresh_output_dir(spark, "published")
-    B.write_table(s.published.withColumn("review_year", F.lit(PUBLISHED_REVIEW_YEAR)), root)
-    return spark.read.parquet(root).drop("review_year")
-
-
-# Review year under which the newer, already relational release is filed.
-PUBLISHED_REVIEW_YEAR = 2024
-
-
 # -- profiling and schema drift -----------------------------------------------------------------
 
 def infer_column_types(spark, data_dir):
@@ -658,9 +660,9 @@ def term_distribution(spark, data_dir):
     return V.term_distribution(_classified(Study(spark, data_dir)))
 
 
-def select_terms(spark, data_dir, top=200, min_occurrences=10):
+def select_terms(spark, data_dir, min_occurrences=10):
     """Frequent or loan-word-shaped vocabulary worth protecting from dash repair."""
-    return V.select_terms(_classified(Study(spark, data_dir)), top, min_occurrences)
+    return V.select_terms(_classified(Study(spark, data_dir)), min_occurrences)
 
 
 def spelling_variants(spark, data_dir):

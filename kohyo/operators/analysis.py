@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kohyo.functions.values import MONEY, MONEY_SUM
-from kohyo.operators.numbering import dense_number
 from kohyo.operators.stats import exact_median, with_constants
 
 DEFAULT_KEYWORDS = ["スポーツ", "オリンピック"]
@@ -430,18 +429,16 @@ def budget_history(budgets: DataFrame, keys: DataFrame | None = None) -> DataFra
     kb = keyed_budgets(budgets)
     if keys is not None:
         kb = kb.join(keys.select("ministry", "name_key"), ["ministry", "name_key"], "left_semi")
-    numbered = dense_number(kb.select("ministry", "name_key", "budget_year", "review_year",
-                                      "project_id", "initial"),
-                            ["ministry", "name_key"], ["budget_year", "review_year", "project_id"], "seq")
-    return numbered.select("ministry", "name_key", F.col("seq").cast("int"), "budget_year",
-                           "review_year", "project_id", "initial")
+    # A key holds one project's restatements, a few dozen rows.
+    order = Window.partitionBy("ministry", "name_key").orderBy("budget_year", "review_year", "project_id")
+    return kb.select("ministry", "name_key", F.row_number().over(order).alias("seq"), "budget_year",
+                     "review_year", "project_id", "initial")
 
 
 def budget_jumps(history: DataFrame) -> DataFrame:
     """Adjacent restatements (seq - 1, seq) of one key whose initial budget jumps tenfold."""
-    prev = history.select("ministry", "name_key", (F.col("seq") + 1).alias("seq"),
-                          F.col("initial").alias("prev_initial"))
-    pairs = history.join(prev, ["ministry", "name_key", "seq"]) \
+    previous = F.lag("initial").over(Window.partitionBy("ministry", "name_key").orderBy("seq"))
+    pairs = history.withColumn("prev_initial", previous) \
         .where((F.col("prev_initial") > 0) & (F.col("initial") > 0))
     ratio = F.try_divide(F.col("initial").cast("double"), F.col("prev_initial").cast("double"))
     sev = F.when((ratio > 1000) | (ratio < 0.001), "HIGH").when((ratio > 10) | (ratio < 0.1), "MEDIUM")

@@ -3,7 +3,9 @@
 ``row_number()`` over a window partitioned by the group puts a whole group in
 one task.  Here the rows are range-partitioned on (group, order) instead, so a
 large group is split across many tasks; each task numbers its slice locally and
-a small table of per-slice counts supplies the offsets.
+a small table of per-slice counts supplies the offsets.  The sliced rows are
+checkpointed first: range boundaries are sampled, so planning them twice would
+give the rows and the counts different slices.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kohyo.session import shared_dir
 from kohyo.sources.cells import small_lookup
 
 _SLICE_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
@@ -22,8 +25,8 @@ def dense_number(df: DataFrame, group: Sequence[str], order: Sequence[str], out:
                  num_slices: int | None = None) -> DataFrame:
     """Add ``out`` = 1, 2, ... within each ``group`` following ``order``.
 
-    ``group + order`` must identify rows uniquely, so the result is deterministic
-    and a recomputed partition gets the same numbers.
+    ``group + order`` must identify rows uniquely for the result to be
+    deterministic; other columns are carried along.
     """
     keys = [*group, *order]
     spark = df.sparkSession
@@ -35,6 +38,8 @@ def dense_number(df: DataFrame, group: Sequence[str], order: Sequence[str], out:
         .withColumn("_local", F.monotonically_increasing_id()
                     - F.shiftleft(F.col("_slice").cast("long"), _SLICE_BITS))
     )
+    shared_dir(spark)
+    sliced = sliced.checkpoint()
     # One row per (slice, group): slices + groups rows, broadcast only when that is small.
     counts = sliced.groupBy("_slice", *group).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))

@@ -73,9 +73,9 @@ def budget_year_summary(release: DataFrame) -> DataFrame:
     )
     ratio = F.try_divide(100 * F.col("executed_sum").cast("double"), F.col("total_sum").cast("double"))
     return agg.select("budget_year", "projects",
-                      F.coalesce("initial_sum", F.lit(0).cast(MONEY)).cast("decimal(38,6)").alias("initial_sum"),
-                      F.coalesce("total_sum", F.lit(0).cast(MONEY)).cast("decimal(38,6)").alias("total_sum"),
-                      F.coalesce("executed_sum", F.lit(0).cast(MONEY)).cast("decimal(38,6)").alias("executed_sum"),
+                      F.col("initial_sum").cast("decimal(38,6)").alias("initial_sum"),
+                      F.col("total_sum").cast("decimal(38,6)").alias("total_sum"),
+                      F.col("executed_sum").cast("decimal(38,6)").alias("executed_sum"),
                       ratio.alias("executed_over_total"))
 
 
@@ -164,8 +164,8 @@ parsed AS (
 
 BUDGET_YEAR_SUMMARY_SQL = _PUBLISHED_ROWS_SQL + """
 SELECT budget_year, COUNT(DISTINCT project_id) AS projects,
-       COALESCE(SUM(initial), 0) AS initial_sum, COALESCE(SUM(total), 0) AS total_sum,
-       COALESCE(SUM(executed), 0) AS executed_sum,
+       SUM(initial) AS initial_sum, SUM(total) AS total_sum,
+       SUM(executed) AS executed_sum,
        CASE WHEN SUM(total) <> 0 THEN 100.0 * CAST(SUM(executed) AS DOUBLE) / CAST(SUM(total) AS DOUBLE) END
            AS executed_over_total
 FROM parsed GROUP BY budget_year

@@ -81,7 +81,10 @@ def row_issues(budgets: DataFrame) -> DataFrame:
 
 def quality_report(yearly: DataFrame, rows: DataFrame) -> DataFrame:
     """One register: severity (HIGH, MEDIUM, LOW, NULL), year, project (NULL first), rule."""
-    both = yearly.select(*ISSUE_COLUMNS).unionByName(rows.select(*ISSUE_COLUMNS)).distinct()
+    return in_report_order(yearly.select(*ISSUE_COLUMNS).unionByName(rows.select(*ISSUE_COLUMNS)).distinct())
+
+
+def in_report_order(register: DataFrame) -> DataFrame:
     sev = F.col("severity")
     order = F.when(sev == "HIGH", 0).when(sev == "MEDIUM", 1).when(sev == "LOW", 2).otherwise(3)
-    return both.orderBy(order, "review_year", F.col("project_id").asc_nulls_first(), "rule")
+    return register.orderBy(order, "review_year", F.col("project_id").asc_nulls_first(), "rule")

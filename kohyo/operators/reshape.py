@@ -304,36 +304,37 @@ class ReviewBuild:
             "law_number", "article", "paragraph", "item", "plan_name", "plan_url")
 
     def subsidy_terms(self) -> DataFrame:
+        """Who is subsidised, at what rate and up to what amount, from one free-text field.
+
+        The text is read clause by clause.  A clause says by its label what it
+        holds, else by its content: a fraction, percentage or fixed sum is a
+        rate, a yen amount is a cap, and anything else describes the target.
+        """
+        link = r"https?://[^\s、。,]+"
         s = self.table_slots("subsidy_terms").select(*ROW_KEY, text("subsidy_text").alias("t")) \
             .where(F.col("t").isNotNull())
-        t = F.col("t")
-        url_pat = r"https?://[^\s、。,]+"
-        url = F.regexp_extract(t, url_pat, 0)
-        body = F.trim(F.regexp_replace(t, url_pat, ""))
-
-        def after(labels: str) -> Column:
-            v = F.regexp_extract(F.col("body"), rf"(?:{labels})\s*[:：]\s*([^\s、,]+)", 1)
-            return F.when(v != "", v)
-
-        # The target runs until whitespace, a separator or the next label.
-        target_v = F.regexp_extract(F.col("body"), r"補助対象\s*[:：]\s*(.+?)(?=\s|、|,|補助率|補助上限|上限額|上限\s*[:：]|$)", 1)
-        frac = F.regexp_extract(F.col("body"), r"([0-9]+/[0-9]+)", 1)
-        pct = F.regexp_extract(F.col("body"), r"([0-9.]+%)", 1)
-        rate = F.coalesce(after("補助率"), F.when(frac != "", frac),
-                          F.when(F.col("body").contains("定額"), F.lit("定額")),
-                          F.when(pct != "", pct))
-        cap = after("補助上限|上限額|上限")
-        target = F.when(target_v != "", target_v)
-        found = F.col("target").isNotNull() | F.col("rate").isNotNull() | F.col("cap").isNotNull()
-        short = F.length("body") < 100
-        parsed = s.select(*ROW_KEY, F.when(url != "", url).alias("url"), body.alias("body")) \
-            .select("*", target.alias("target"), rate.alias("rate"), cap.alias("cap"))
-        out = parsed.select(
-            *ROW_KEY, "url", "cap",
-            F.when(found, F.col("target")).when(~short, F.col("body")).alias("target"),
-            F.when(found, F.col("rate")).when(short, F.col("body")).alias("rate"),
-        )
-        return self._with_project(out).select(
+        joined = F.regexp_replace(F.regexp_replace("t", link, " "), r"\s*[:：]\s*", ":")
+        clauses = F.filter(F.split(joined, r"[\s、。,;；]+"), lambda c: c != "")
+        labels = {"target": "^補助対象[^:]*:", "rate": "^補助率:", "cap": "^(?:補助)?上限額?:"}
+        contents = {"rate": r"[0-9]/[0-9]|[0-9]%|定額", "cap": r"[0-9](?:億|万|千|百)*円"}
+
+        def kind(clause: Column) -> Column:
+            by_label = F.coalesce(*[F.when(clause.rlike(p), name) for name, p in labels.items()])
+            by_content = F.coalesce(*[F.when(clause.rlike(p), name) for name, p in contents.items()])
+            return F.coalesce(by_label, by_content, F.lit("target"))
+
+        def told(name: str) -> Column:
+            """The labelled clauses of this kind, or without any the others, in their order."""
+            own = F.filter("clauses", lambda c: kind(c) == name)
+            labelled = F.filter(own, lambda c: c.rlike(labels[name]))
+            chosen = F.when(F.size(labelled) > 0, labelled).otherwise(own)
+            value = F.array_join(F.transform(chosen, lambda c: F.regexp_replace(c, labels[name], "")), " ")
+            return F.when(value != "", value).alias(name)
+
+        url = F.regexp_extract("t", link, 0)
+        parsed = s.select(*ROW_KEY, F.when(url != "", url).alias("url"), clauses.alias("clauses")) \
+            .select(*ROW_KEY, told("target"), told("rate"), told("cap"), "url")
+        return self._with_project(parsed).select(
             "review_year", "project_id", F.lit(1).alias("seq"), "target", "rate", "cap", "url")
 
     def related_projects(self) -> DataFrame:

@@ -9,11 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kohyo.operators.numbering import dense_number
-from kohyo.sources.cells import small_lookup
 
 
 def exact_median(df: DataFrame, value: str, group: Sequence[str] = (), lower: bool = False,
@@ -26,13 +24,15 @@ def exact_median(df: DataFrame, value: str, group: Sequence[str] = (), lower: bo
     keys = list(group) or ["_all"]
     v = df.where(F.col(value).isNotNull()).select(
         *(group or [F.lit(1).alias("_all")]), F.col(value).cast("double").alias("_v"))
-    numbered = dense_number(v, keys, ["_v"], "_rank")
-    counts = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = lo if lower else F.floor(F.col("_n") / 2) + 1
-    middle = numbered.join(small_lookup(counts), keys, "inner") \
-        .where((F.col("_rank") == lo) | (F.col("_rank") == hi))
-    result = middle.groupBy(*keys).agg(F.avg("_v").alias(out))
+    # Equal values are merged before the shuffle, so a constant column is a single row.
+    counted = v.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    whole = Window.partitionBy(*keys)
+    running = whole.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    placed = counted.select(*keys, "_v", F.sum("_n").over(running).alias("_last"), "_n", F.sum("_n").over(whole).alias("_all_n"))
+    lo = F.floor((F.col("_all_n") + 1) / 2)
+    hi = lo if lower else F.floor(F.col("_all_n") / 2) + 1
+    holds = lambda rank: (F.col("_last") >= rank) & (F.col("_last") - F.col("_n") < rank)
+    result = placed.groupBy(*keys).agg(((F.max(F.when(holds(lo), F.col("_v"))) + F.max(F.when(holds(hi), F.col("_v")))) / 2).alias(out))
     return result.drop("_all") if not group else result
 
 

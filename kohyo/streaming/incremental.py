@@ -3,23 +3,19 @@
 The cell table is read as a Structured Streaming file source.  Each
 micro-batch is handled by ``foreachBatch``:
 
-1. per file, the batch's latest ``modified_at`` is compared with the state
-   table (last ``modified_at`` processed per file); only new or later files
-   count as changed, and of each changed file only its latest version's cells
-   are kept;
-2. the changed files' cells replace that file's cells in the cell store (a
-   Parquet dataset partitioned by file, written with dynamic partition
-   overwrite), so a re-issued file replaces its earlier cells instead of
-   adding to them;
-3. every review year holding a changed file is rebuilt whole from the cell
-   store and written with dynamic partition overwrite, leaving other years as
-   they are;
-4. the state table is rewritten last.
+1. its cells are added to the cell store, a Parquet dataset partitioned by
+   review year and batch.  A workbook may arrive in any number of data files,
+   batches and runs; all its parts stay;
+2. of a re-issued workbook only the cells of its latest ``modified_at`` are read
+   back;
+3. every review year that holds or held cells of a workbook in the batch is
+   rebuilt from its own part of the store and written with dynamic partition
+   overwrite, leaving other years as they are.
 
-The stream's checkpoint records which source files were consumed, and every
-write is an idempotent overwrite keyed by file or year, so a run stopped at any
-point and restarted ends with the same tables, with nothing lost or counted
-twice.  All folders live under one output root in the shared checkpoint folder.
+The stream's checkpoint records which source files were consumed.  A batch that
+is run again overwrites its own part of the store and the same years, so a run
+stopped at any point and restarted ends with the same tables.  All folders live
+under one output root in the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -31,49 +27,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kohyo.plans.build import build_review_tables, written_counts
-from kohyo.sources.cells import cells_by_year
+from kohyo.sources.cells import cells_by_year, tag_review_year
 
-STATE_SCHEMA = "file string, modified_at timestamp"
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet dataset at ``path``, or an empty frame when nothing was written yet."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(p) and any(not s.getPath().getName().startswith(("_", "."))
-                            for s in fs.listStatus(p)):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], schema)
-
-
-def process_batch(spark: SparkSession, batch: DataFrame, root: str, manifest: DataFrame,
+def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, manifest: DataFrame,
                   make_build: Callable[[DataFrame], object]) -> list[int]:
     """Apply one micro-batch of cells; returns the review years rebuilt."""
-    state_path, store_path = os.path.join(root, "state"), os.path.join(root, "cells")
-    state = _read_or_empty(spark, state_path, STATE_SCHEMA)
-    latest = batch.groupBy("file").agg(F.max("modified_at").alias("modified_at"))
-    changed = latest.join(state.withColumnRenamed("modified_at", "_seen"), "file", "left") \
-        .where(F.col("_seen").isNull() | (F.col("modified_at") > F.col("_seen"))) \
-        .select("file", "modified_at").persist()
-    try:
-        # One row per changed file: a small list, bounded by the files delivered.
-        if not changed.take(1):
-            return []
-        fresh = batch.join(F.broadcast(changed), ["file", "modified_at"], "left_semi")
-        fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("file").parquet(store_path)
-        years = sorted(r[0] for r in cells_by_year(fresh, manifest)
-                       .select("review_year").distinct().collect())
-        store = spark.read.schema(batch.schema).parquet(store_path)
-        build = make_build(cells_by_year(store, manifest, years))
-        build_review_tables(build, os.path.join(root, "tables"), years=years)
-        new_state = state.join(changed.select("file"), "file", "left_anti").unionByName(changed)
-        new_state.write.mode("overwrite").parquet(state_path + "_next")
-        spark.read.parquet(state_path + "_next").write.mode("overwrite").parquet(state_path)
-        return years
-    finally:
-        changed.unpersist()
+    store_path = os.path.join(root, "cells")
+    stored_year = tag_review_year(batch.select("file", "review_year"), manifest).select("file", "review_year") \
+        .distinct().groupBy("file").agg(F.max("review_year").alias("stored_year"))
+    batch.join(stored_year, "file").withColumn("batch", F.lit(batch_id)) \
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("stored_year", "batch").parquet(store_path)
+    if batch.isEmpty():
+        return []
+    store = spark.read.parquet(store_path)
+    versions = store.groupBy("file").agg(F.max("modified_at").alias("modified_at"))
+    arrived = store.where(F.col("batch") == batch_id).select("file").distinct()
+    years = sorted(r[0] for r in store.select("file", "stored_year").distinct()
+                   .join(arrived, "file").select("stored_year").distinct().collect())
+    cells = store.where(F.col("stored_year").isin(years)).join(versions, ["file", "modified_at"], "left_semi") \
+        .select(*batch.columns)
+    build_review_tables(make_build(cells_by_year(cells, manifest, years)), os.path.join(root, "tables"), years=years)
+    return years
 
 
 def run_incremental(spark: SparkSession, cells_path: str, root: str, manifest: DataFrame,
@@ -99,7 +74,7 @@ def run_incremental(spark: SparkSession, cells_path: str, root: str, manifest: D
             .parquet(os.path.join(folder, name[:-1] + "[" + name[-1] + "]"))
     query = (
         source.writeStream
-        .foreachBatch(lambda df, _: process_batch(spark, df, root, manifest, make_build))
+        .foreachBatch(lambda df, batch_id: process_batch(spark, df, batch_id, root, manifest, make_build))
         .option("checkpointLocation", os.path.join(root, "checkpoint"))
         .trigger(availableNow=True)
         .start()

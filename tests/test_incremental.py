@@ -57,3 +57,13 @@ def test_reissued_file_replaces_earlier_cells_and_restart_is_exact(spark, small_
     again = counts(jobs.incremental_release_ingest(spark, stream_dir, out=out, files_per_batch=1))
     assert again == expected
     assert again != first
+
+
+def test_a_workbook_split_over_files_and_runs_loses_no_cell(spark, small_dir):
+    cells = spark.read.parquet(os.path.join(small_dir, "sheet_cells.parquet"))
+    stream_dir, cells_dir = batch_folder(spark, small_dir, [cells.where("row % 2 = 0"), cells.where("row % 4 = 1")])
+    out = tempfile.mkdtemp(prefix="kohyo-inc-")
+    jobs.incremental_release_ingest(spark, stream_dir, out=out, files_per_batch=1)
+    add_cells([cells.where("row % 4 = 3")], cells_dir, start=2)
+    built = counts(jobs.incremental_release_ingest(spark, stream_dir, out=out, files_per_batch=1))
+    assert built == counts(jobs.build_review_tables(spark, small_dir))

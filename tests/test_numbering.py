@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kohyo.operators.numbering import dense_number
 from kohyo.operators.stats import exact_median
+from kohyo.operators.stats import exact_median
 
 
 def test_dense_number_equals_row_number_with_a_hot_group(spark):
@@ -25,3 +26,20 @@ def test_exact_median_even_odd_and_lower(spark):
     lower = {r.g: r.median for r in exact_median(df, "v", ["g"], lower=True).collect()}
     assert mean_mid == {"a": 3.0, "b": 2.5}
     assert lower == {"a": 3.0, "b": 2.0}
+
+
+def test_rows_with_other_columns_keep_their_numbers(spark):
+    df = spark.range(120_000).select((F.col("id") % 7).alias("g"), F.xxhash64("id").alias("o"),
+                                     F.concat(F.lit("payload "), F.col("id").cast("string")).alias("other"))
+    got = dense_number(df, ["g"], ["o"], "n", num_slices=16)
+    expected = df.withColumn("m", F.row_number().over(Window.partitionBy("g").orderBy("o")))
+    both = got.join(expected.select("o", "m"), "o")
+    assert both.count() == 120_000
+    assert both.where("n <> m").isEmpty()
+
+
+def test_medians_of_constant_and_even_groups(spark):
+    rows = [("a", 1.0)] * 50 + [("b", float(v)) for v in (4, 1, 3, 2)] + [("c", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    assert {r.g: r.median for r in exact_median(df, "v", ["g"]).collect()} == {"a": 1.0, "b": 2.5}
+    assert exact_median(df.where("g = 'b'"), "v", lower=True).first()[0] == 2.0
