@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,6 @@ class PairRanks:
     def __init__(self, ranks: dict[bytes, int]):
         pairs = {(ranks[token[:i]] << 32) | ranks[token[i:]]: rank for token, rank in ranks.items()
                  for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks}
-        self.pairs = pairs
         keys = np.fromiter(pairs.keys(), np.int64, len(pairs))
         values = np.fromiter(pairs.values(), np.int32, len(pairs))
         self.shift = np.uint64(64 - max(4, (4 * len(pairs)).bit_length()))
@@ -49,6 +49,12 @@ class PairRanks:
             self.values[slot[won]] = values[left[won]]
             left, self.probes = left[~won], self.probes + 1
 
+    @cached_property
+    def by_pair(self) -> dict[int, int]:
+        """The same table as a dictionary, for looking up one pair at a time."""
+        used = self.keys >= 0
+        return dict(zip(self.keys[used].tolist(), self.values[used].tolist()))
+
     def _slots(self, keys: np.ndarray, probe: int) -> np.ndarray:
         first = (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
         return (first.astype(np.int64) + probe) & (len(self.keys) - 1)
@@ -161,12 +167,15 @@ class ByteBpe:
 
     def __init__(self, rank_lines: bytes):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}
-        self.pairs = PairRanks(self.ranks)
         self.first_ids = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         self.token_bytes = {rank: token for token, rank in self.ranks.items()}
         self.pattern = regex.compile(SPLIT)
         self.units = UnitEncoder(self._encode_units)
 
+    @cached_property
+    def pairs(self) -> PairRanks:
+        return PairRanks(self.ranks)
+
     def encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
         """Packed IDs (little-endian, 32 bits) of pieces that the pattern has split."""
         packed = [self.ranks[p].to_bytes(4, "little") if p in self.ranks else b"" for p in pieces]
@@ -176,7 +185,7 @@ class ByteBpe:
             end = next((k for k, i in enumerate(todo) if len(pieces[i]) > longest), len(todo))
             group, todo = todo[:min(end, COLUMNS)], todo[min(end, COLUMNS):]
             if longest > SIDE_BY_SIDE:
-                merged = [merge_long(pieces[i], self.first_ids, self.pairs.pairs) for i in group]
+                merged = [merge_long(pieces[i], self.first_ids, self.pairs.by_pair) for i in group]
             else:
                 merged = merge_side_by_side([pieces[i] for i in group], self.first_ids, self.pairs)
             for i, ids in zip(group, merged):
@@ -233,6 +242,7 @@ def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
         for batch in text_slices(batches):
             ids = bpe.encode(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+        bpe.units.known.clear()  # an idle worker holds no memory that other stages need
 
     return texts_of(docs).mapInArrow(encode, "doc_id long, ids binary")
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from kohyo.session import fresh_output_dir
 
 BROADCAST_ROWS = 100_000  # rows of narrow keys that are safe to copy to every task
-SLICE_BYTES = 4 << 20     # text handled at a time inside a task
+SLICE_BYTES = 2 << 20     # text handled at a time inside a task
 ASCII_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
 

@@ -165,7 +165,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in text_slices(batches, 8 << 20):
+        for batch in text_slices(batches, 4 << 20):
             best, score = model.predict(*utf8_bytes(batch.column("text").fill_null("")))
             names = pa.array(np.array(model.languages, object)[best], pa.string())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("letters"), names, pa.array(score)],
