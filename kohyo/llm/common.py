@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from kohyo.session import fresh_output_dir
 
 BROADCAST_ROWS = 100_000  # rows of narrow keys that are safe to copy to every task
-SLICE_BYTES = 2 << 20     # text handled at a time inside a task
+SLICE_BYTES = 1 << 20     # text handled at a time inside a task
 ASCII_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
 
@@ -121,15 +121,16 @@ class SpanHasher:
 
     @classmethod
     def _tables(cls, length: int) -> tuple[np.ndarray, np.ndarray]:
-        if cls._powers is None or len(cls._powers[0]) < length:
-            size = max(length, SLICE_BYTES + 1)
-            tables = []
-            for base in (cls.BASE, pow(cls.BASE, -1, 1 << 64)):
-                steps = np.full(size, base, np.uint64)
-                steps[0] = 1
-                tables.append(np.cumprod(steps))
+        if cls._powers and length <= len(cls._powers[0]):
+            return cls._powers
+        tables = []
+        for base in (cls.BASE, pow(cls.BASE, -1, 1 << 64)):
+            steps = np.full(max(length, SLICE_BYTES + 1), base, np.uint64)
+            steps[0] = 1
+            tables.append(np.cumprod(steps))
+        if length <= SLICE_BYTES + 1:  # tables for a single longer text are not kept
             cls._powers = tuple(tables)
-        return cls._powers
+        return tuple(tables)
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts])

@@ -22,7 +22,7 @@ from kohyo.llm.components import connected_components
 
 SLOTS = 181                # prime, so that a line modulo SLOTS visits every slot once
 MISSED = 1e-6              # accepted chance that no band shows a link at the threshold
-BLOCK_SHINGLES = 1_500_000  # shingles and texts that one confirming task compares, about
+BLOCK_SHINGLES = 1_000_000  # shingles and texts that one confirming task compares, about
 BLOCK_TEXTS = 2_000
 _FRACTION = np.uint64(56)  # bits below a rank
 
@@ -132,7 +132,7 @@ def linked_components(sets: list[np.ndarray], percent: int) -> np.ndarray:
     np.fill_diagonal(linked, True)
     root = np.arange(n)
     while True:
-        lower = np.where(linked, root, n).min(axis=1)
+        lower = np.array([root[row].min() for row in linked])
         lower = lower[lower]
         if (lower == root).all():
             return root
@@ -156,7 +156,7 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, width: int, percent: int
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by("doc_id")
         ids = table["doc_id"].to_numpy()
-        sets = shingle_sets(pa.concat_arrays(table["text"].chunks), width)
+        sets = [s for part in text_slices(table.to_batches()) for s in shingle_sets(part.column("text"), width)]
         root = linked_components(sets, percent)
         linked = root != np.arange(len(ids))
         return pa.table({"a": ids[linked], "b": ids[root[linked]], "whole": table["blocks"].to_numpy()[linked] == 1})
