@@ -19,7 +19,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from kohyo.llm.common import read_table, text_slices, texts_of
+from kohyo.llm.common import read_table, release_memory, text_slices, texts_of
 from kohyo.llm.text_units import UnitEncoder
 
 # The split pattern of the public 50k byte-level vocabulary.
@@ -242,7 +242,8 @@ def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
         for batch in text_slices(batches):
             ids = bpe.encode(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
-        bpe.units.known.clear()  # an idle worker holds no memory that other stages need
+        bpe.units.known.clear()
+        release_memory()
 
     return texts_of(docs).mapInArrow(encode, "doc_id long, ids binary")
 
@@ -259,6 +260,7 @@ def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
                 texts = [bpe.decode(ids) for ids in part.column("ids").to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())],
                                                  ["doc_id", "ids", "decoded"])
+        release_memory()
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids binary, decoded binary")
 

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable
 
 SPACE = "\t-\r \x85\xa0  -     　"  # Unicode's White_Space characters
 UNITS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-REMEMBERED = 400_000  # units kept per Python worker
+REMEMBERED = 250_000  # units kept per Python worker
 
 
 class UnitEncoder:
