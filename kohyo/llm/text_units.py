@@ -12,20 +12,20 @@ from collections.abc import Callable, Iterable
 
 SPACE = "\t-\r \x85\xa0  -     　"  # Unicode's White_Space characters
 UNITS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-REMEMBERED = 250_000  # units kept per Python worker
+REMEMBERED = 250_000  # units kept per Python worker, about 60 MB
 
 
 class UnitEncoder:
     """Encode texts by way of their distinct units; ``encode_new`` maps new units to packed token IDs."""
 
-    def __init__(self, encode_new: Callable[[list[str]], Iterable[bytes]]):
-        self.encode_new = encode_new
+    def __init__(self, encode_new: Callable[[list[str]], Iterable[bytes]], remembered: int = REMEMBERED):
+        self.encode_new, self.remembered = encode_new, remembered
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         units = [UNITS.findall(text) for text in texts]
         new = list(set().union(*units).difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED:
+        if len(self.known) + len(new) > self.remembered:
             self.known.clear()
             new = list(set().union(*units))
         self.known.update(zip(new, self.encode_new(new)))

@@ -27,7 +27,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from kohyo.llm.common import read_table, stored, text_slices, texts_of
-from kohyo.llm.text_units import UnitEncoder
+from kohyo.llm.text_units import REMEMBERED, UnitEncoder
 from kohyo.session import fresh_output_dir
 
 MAGIC = b"TOKR"
@@ -68,7 +68,7 @@ class _Tokenizer:
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.tokenizer.encode_special_tokens = True
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.units = UnitEncoder(self._encode_units)
+        self.units = UnitEncoder(self._encode_units, remembered=4 * REMEMBERED)  # the library is slow on new units
 
     def _encode_units(self, units: list[str]) -> Iterator[bytes]:
         kind = f"<u{self.width}"
