@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from kohyo.llm.byte_bpe import decode_ids, encode_texts
+from kohyo.llm.byte_bpe import encode_texts
 from kohyo.llm.common import broadcast_if_small, read_table, stored
 from kohyo.llm.decontamination import leaked_items
 from kohyo.llm.exact_dedup import exact_duplicates
@@ -48,7 +48,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``doc_id, n_tokens, ids, text``: packed 32-bit token IDs, and the text decoded from them."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return decode_ids(encode_texts(docs, ranks), ranks).select(
+    return encode_texts(docs, ranks, decoded=True).select(
         "doc_id", F.expr("length(ids) div 4").alias("n_tokens"), "ids", F.col("decoded").cast("string").alias("text"))
 
 

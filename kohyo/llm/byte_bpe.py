@@ -26,7 +26,8 @@ from kohyo.llm.text_units import UnitEncoder
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NONE = np.int32(2**31 - 1)  # the rank of a pair that no token joins
 SIDE_BY_SIDE = 256          # bytes; longer pieces are merged one at a time
-COLUMNS = 1 << 15           # pieces merged together
+CELLS = 1 << 20             # bytes of the pieces merged together, padding included
+DECODED = 1 << 16           # IDs decoded in one go
 
 
 class PairRanks:
@@ -183,7 +184,8 @@ class ByteBpe:
         while todo:
             longest = max(8, 1 << (len(pieces[todo[0]]) - 1).bit_length())
             end = next((k for k, i in enumerate(todo) if len(pieces[i]) > longest), len(todo))
-            group, todo = todo[:min(end, COLUMNS)], todo[min(end, COLUMNS):]
+            end = min(end, max(1, CELLS // longest))
+            group, todo = todo[:end], todo[end:]
             if longest > SIDE_BY_SIDE:
                 merged = [merge_long(pieces[i], self.first_ids, self.pairs.by_pair) for i in group]
             else:
@@ -192,17 +194,19 @@ class ByteBpe:
                 packed[i] = ids
         return packed
 
-    def _encode_units(self, units: list[str]) -> list[bytes]:
+    def _encode_units(self, units: list[str]) -> Iterator[tuple[str, bytes]]:
         split = [[p.encode() for p in self.pattern.findall(unit)] for unit in units]
         pieces = list(set().union(*split))
         ids = dict(zip(pieces, self.encode_pieces(pieces)))
-        return [b"".join(map(ids.__getitem__, found)) for found in split]
+        return zip(units, [b"".join(map(ids.__getitem__, found)) for found in split])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         return self.units.encode(texts)
 
     def decode(self, packed: bytes) -> bytes:
-        return b"".join(map(self.token_bytes.__getitem__, np.frombuffer(packed, "<u4").tolist()))
+        ids = np.frombuffer(packed, "<u4")
+        return b"".join(b"".join(map(self.token_bytes.__getitem__, ids[first:first + DECODED].tolist()))
+                        for first in range(0, len(ids), DECODED))
 
 
 _loaded: dict[str, ByteBpe] = {}
@@ -229,23 +233,27 @@ class _Shared:
         return self.content.value
 
 
-def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
+def encode_texts(docs: DataFrame, rank_file: str, decoded: bool = False) -> DataFrame:
     """``doc_id, ids``: each whole text's token IDs, packed as little-endian unsigned 32-bit integers.
 
     No special tokens are added or recognised. A null or empty text has no
-    tokens. The rank file is read by the driver and is of fixed size.
+    tokens. The rank file is read by the driver and is of fixed size. With
+    ``decoded`` the IDs are also decoded again in the same pass, into a binary
+    column of that name.
     """
     shared = _Shared(docs.sparkSession, rank_file)
+    names = ["doc_id", "ids", "decoded"][:2 + decoded]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _bpe(shared)
         for batch in text_slices(batches):
             ids = bpe.encode(batch.column("text").to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            columns = [ids, map(bpe.decode, ids)][:1 + decoded]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, pa.binary()) for c in columns)], names)
         bpe.units.known.clear()
         release_memory()
 
-    return texts_of(docs).mapInArrow(encode, "doc_id long, ids binary")
+    return texts_of(docs).mapInArrow(encode, "doc_id long, ids binary" + ", decoded binary" * decoded)
 
 
 def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
@@ -267,7 +275,7 @@ def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
 
 def bpe_round_trip(docs: DataFrame, rank_file: str) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of every text encoded and decoded again."""
-    return decode_ids(encode_texts(docs, rank_file), rank_file).select(
+    return encode_texts(docs, rank_file, decoded=True).select(
         "doc_id", F.expr("length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 

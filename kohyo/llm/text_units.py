@@ -12,13 +12,14 @@ from collections.abc import Callable, Iterable
 
 SPACE = "\t-\r \x85\xa0  -     　"  # Unicode's White_Space characters
 UNITS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+INNER = re.compile(f"[{SPACE}]+[^{SPACE}]")  # begins a unit that can follow any other without merging with it
 REMEMBERED = 250_000  # units kept per Python worker, about 60 MB
 
 
 class UnitEncoder:
-    """Encode texts by way of their distinct units; ``encode_new`` maps new units to packed token IDs."""
+    """Encode texts by way of their distinct units; ``encode_new`` pairs new units with packed token IDs."""
 
-    def __init__(self, encode_new: Callable[[list[str]], Iterable[bytes]], remembered: int = REMEMBERED):
+    def __init__(self, encode_new: Callable[[list[str]], Iterable[tuple[str, bytes]]], remembered: int = REMEMBERED):
         self.encode_new, self.remembered = encode_new, remembered
         self.known: dict[str, bytes] = {}
 
@@ -28,5 +29,5 @@ class UnitEncoder:
         if len(self.known) + len(new) > self.remembered:
             self.known.clear()
             new = list(set().union(*units))
-        self.known.update(zip(new, self.encode_new(new)))
+        self.known.update(self.encode_new(new))
         return [b"".join(map(self.known.__getitem__, found)) for found in units]

@@ -70,11 +70,12 @@ class _Tokenizer:
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.units = UnitEncoder(self._encode_units, remembered=4 * REMEMBERED)  # the library is slow on new units
 
-    def _encode_units(self, units: list[str]) -> Iterator[bytes]:
+    def _encode_units(self, units: list[str]) -> Iterator[tuple[str, bytes]]:
         kind = f"<u{self.width}"
         for first in range(0, len(units), 20_000):
-            found = self.tokenizer.encode_batch_fast(units[first:first + 20_000], add_special_tokens=False)
-            yield from (np.array(e.ids, kind).tobytes() for e in found)
+            part = units[first:first + 20_000]
+            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            yield from zip(part, (np.array(e.ids, kind).tobytes() for e in found))
 
 
 _loaded: dict[str, _Tokenizer] = {}

@@ -22,6 +22,7 @@ def test_ids_equal_the_reference_encoder_and_decode_to_the_text(odd_docs):
     texts = {r.doc_id: r.text or "" for r in odd_docs.collect()}
     rows = decode_ids(encode_texts(odd_docs, RANKS), RANKS).collect()
     assert len(rows) == len(texts)
+    assert sorted(encode_texts(odd_docs, RANKS, decoded=True).collect()) == sorted(rows)
     for row in rows:
         assert np.frombuffer(row.ids, "<u4").tolist() == expected.encode_ordinary(texts[row.doc_id])
         assert bytes(row.decoded) == texts[row.doc_id].encode()
