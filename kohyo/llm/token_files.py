@@ -27,11 +27,12 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from kohyo.llm.common import read_table, stored, text_slices, texts_of
-from kohyo.llm.text_units import REMEMBERED, UnitEncoder
+from kohyo.llm.text_units import INNER, REMEMBERED, UnitEncoder
 from kohyo.session import fresh_output_dir
 
 MAGIC = b"TOKR"
 INDEX_ENTRY = np.dtype([("doc_id", "<i8"), ("offset", "<u8"), ("length", "<u8")])
+TOGETHER = 2_000  # units encoded as one text
 MANIFEST = "file string, first_doc long, records long, tokens long"
 
 
@@ -68,14 +69,29 @@ class _Tokenizer:
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.tokenizer.encode_special_tokens = True
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        # A token of a byte-level vocabulary is written with one character per byte.
+        self.sizes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, token_id in self.tokenizer.get_vocab().items():
+            self.sizes[token_id] = len(token)
         self.units = UnitEncoder(self._encode_units, remembered=4 * REMEMBERED)  # the library is slow on new units
 
+    def _ids(self, texts: list[str]) -> Iterator[np.ndarray]:
+        for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            yield np.array(found.ids, f"<u{self.width}")
+
     def _encode_units(self, units: list[str]) -> Iterator[tuple[str, bytes]]:
-        kind = f"<u{self.width}"
-        for first in range(0, len(units), 20_000):
-            part = units[first:first + 20_000]
-            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            yield from zip(part, (np.array(e.ids, kind).tobytes() for e in found))
+        """Encode many units as one text, which costs the library less, and cut its IDs at the units' byte lengths."""
+        inner, outer = [], []
+        for unit in units:
+            (inner if INNER.match(unit) else outer).append(unit)
+        yield from zip(outer, (ids.tobytes() for ids in self._ids(outer)))
+        for first in range(0, len(inner), TOGETHER):
+            part = inner[first:first + TOGETHER]
+            ids, = self._ids(["".join(part)])
+            ends = np.cumsum([len(unit.encode()) for unit in part])
+            cuts = (np.searchsorted(np.cumsum(self.sizes[ids]), ends, side="right") * self.width).tolist()
+            packed = ids.tobytes()
+            yield from zip(part, (packed[start:end] for start, end in zip([0, *cuts], cuts)))
 
 
 _loaded: dict[str, _Tokenizer] = {}
