@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kohyo.functions.text import collect_repairs
+from kohyo.functions.text import clean_column, collect_repairs
 from kohyo.operators import analysis as A
 from kohyo.operators import cleaning as C
 from kohyo.operators import published as P
@@ -406,6 +406,20 @@ def budget_history(spark, data_dir, keys=None):
     return A.budget_history(Study(spark, data_dir).table("budgets"), keys)
 
 
+def budget_history_keys(spark, data_dir):
+    """Every restatement of the budgets of the projects listed in ``tracked_projects``.
+
+    Listed ministries and names are cleaned and resolved like those of the
+    sheets; a project listed several times counts once.
+    """
+    s = Study(spark, data_dir)
+    listed = s.batch.tracked_projects.select(
+        clean_column(F.col("ministry"), s.repairs).alias("raw_ministry"),
+        A.name_key(clean_column(F.col("project_name"), s.repairs)).alias("name_key"))
+    keys = resolve_ministry(listed, s.batch.ministry_aliases, s.batch.ministries)
+    return A.budget_history(s.table("budgets"), keys.select("ministry", "name_key").distinct())
+
+
 def budget_jumps(spark, data_dir):
     """Adjacent restated initial budgets of one key that jump more than tenfold."""
     return A.budget_jumps(A.budget_history(Study(spark, data_dir).table("budgets"))).drop("review_year")
@@ -562,7 +576,10 @@ def _published_targets(s: Study) -> dict[str, DataFrame]:
 
 def table_gaps(spark, data_dir):
     """Per review year, whether the built budgets and payees miss or lack columns of the newer release."""
-    s = Study(spark, data_dir)
+    return _table_gaps(Study(spark, data_dir))
+
+
+def _table_gaps(s: Study) -> DataFrame:
     targets = {k: len(v.columns) for k, v in _published_targets(s).items()}
     built = {"budgets": s.table("budgets"), "payees": s.table("payees")}
     return R.table_gaps(built, targets, s.present_years())
@@ -583,19 +600,19 @@ def suggest_mappings(spark, data_dir, n=3):
 def column_gap_study(spark, data_dir):
     """One report of table gaps, column coverage and mapping suggestions, row per finding."""
     s = Study(spark, data_dir)
-    gaps = table_gaps(spark, data_dir).select(
+    headers = s.build.headers.select("review_year", "header")
+    gaps = _table_gaps(s).select(
         F.lit("table_gap").alias("kind"), "review_year", F.col("table_name").alias("name"),
         F.col("status").alias("detail"), F.col("built_columns").cast("double").alias("value"))
-    cov = column_coverage(spark, data_dir).select(
+    cov = R.column_coverage(headers, s.batch.column_aliases).select(
         F.lit("coverage").alias("kind"), "review_year", F.col("target_name").alias("name"),
         F.when(F.col("present"), "present").otherwise("absent").alias("detail"),
         F.col("coverage_pct").alias("value"))
-    sug = suggest_mappings(spark, data_dir).select(
+    sug = R.suggest_mappings(headers, s.batch.column_aliases).select(
         F.lit("suggestion").alias("kind"), F.lit(None).cast("int").alias("review_year"),
         F.col("column_name").alias("name"),
         F.concat_ws(":", F.col("target_name"), F.col("priority")).alias("detail"),
         F.col("score").alias("value"))
-    del s
     return gaps.unionByName(cov).unionByName(sug)
 
 
@@ -611,14 +628,19 @@ _PROFILE_ORDER = {
 
 
 def profile_release_tables(spark, data_dir, out=None):
-    """Profile every built table per review year; with ``out`` also write the JSON profiles."""
+    """Profile every column of every built table per review year.
+
+    The profiles are also written as JSON, under ``out`` or a new shared folder.
+    """
     s = Study(spark, data_dir)
     frames = [R.profile_table(s.table(name), name, order) for name, order in _PROFILE_ORDER.items()]
     profile = frames[0]
     for f in frames[1:]:
         profile = profile.unionByName(f)
-    if out is not None:
-        R.write_profiles(profile, out)
+    root = out or fresh_output_dir(spark, "profiles")
+    profile.write.parquet(f"{root}/profile")
+    profile = spark.read.parquet(f"{root}/profile")
+    R.write_profiles(profile, root)
     return profile
 
 

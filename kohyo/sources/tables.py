@@ -61,6 +61,10 @@ class Batch:
     def published_budgets(self) -> DataFrame:
         return self.table("published_budgets")
 
+    @cached_property
+    def tracked_projects(self) -> DataFrame:
+        return self.table("tracked_projects")
+
     @cached_property
     def published_payees(self) -> DataFrame:
         return self.table("published_payees")

@@ -1,0 +1,23 @@
+"""Budgets of tracked projects, and the JSON files of the table profiles."""
+
+import json
+from pathlib import Path
+
+from kohyo import jobs
+
+
+def test_tracked_projects_keep_their_whole_history(spark, small_dir):
+    tracked = {tuple(r) for r in jobs.budget_history_keys(spark, small_dir).collect()}
+    keys = {row[:2] for row in tracked}
+    everything = {tuple(r) for r in jobs.budget_history(spark, small_dir).collect()}
+    assert tracked and tracked == {row for row in everything if row[:2] in keys} != everything
+
+
+def test_profiles_are_written_as_json(spark, small_dir, tmp_path):
+    out = str(tmp_path / "profiles")
+    profile = jobs.profile_release_tables(spark, small_dir, out=out)
+    assert profile.where("column_name = 'review_year' and null_count = 0").select("table_name").distinct().count() == 12
+    combined, = Path(out, "all").glob("*.json")
+    lines = [json.loads(line) for line in combined.read_text().splitlines()]
+    assert len(lines) == profile.count() and all(set(line) == set(profile.columns) for line in lines)
+    assert len(list(Path(out, "by_table").glob("table_name=*/*.json"))) == 12
