@@ -28,7 +28,7 @@ from kohyo.functions.headers import EVALUATION_HEADERS, SPEC_SCHEMA, header_spec
 from kohyo.functions.text import clean_column, is_blank_text
 from kohyo.functions.values import blank, nonblank, parse_double, parse_number, parse_year
 from kohyo.operators.routing import project_ids, route_sheets
-from kohyo.session import shared_dir
+from kohyo.session import fresh_output_dir
 from kohyo.sources.cells import ROW_KEY, column_catalog, fixed_lookup, small_lookup
 
 COMMON_COLUMNS = ["sheet_type", "review_year", "project_id", "project_name", "ministry_order",
@@ -100,12 +100,14 @@ class ReviewBuild:
     def _small(df: DataFrame) -> DataFrame:
         """Materialise a frame that grows with columns or project rows, not with cells.
 
-        It is written once to the shared checkpoint folder (a reliable
-        checkpoint, which survives executor loss) and read back with known
-        size, so every table reads it instead of re-deriving it from the cells.
+        It is written once to the shared checkpoint folder, which survives
+        executor loss, and read back. A checkpoint would keep the size estimate
+        of the cells it came from; the files' own size lets Spark broadcast the
+        frame when it is small, before any cell is shuffled.
         """
-        shared_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
+        path = fresh_output_dir(df.sparkSession, "frame")
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
 
     # -- catalog, routing and header rules --------------------------------------------------
 
