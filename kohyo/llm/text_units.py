@@ -12,7 +12,6 @@ from collections.abc import Callable, Iterable
 
 SPACE = "\t-\r \x85\xa0  -     　"  # Unicode's White_Space characters
 UNITS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-INNER = re.compile(f"[{SPACE}]+[^{SPACE}]")  # begins a unit that can follow any other without merging with it
 REMEMBERED = 250_000  # units kept per Python worker, about 60 MB
 
 

@@ -15,24 +15,35 @@ still gets a useful one.
 
 from __future__ import annotations
 
+import codecs
 import os
+import re
 import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from kohyo.llm.byte_bpe import SPLIT
 from kohyo.llm.common import read_table, stored, text_slices, texts_of
-from kohyo.llm.text_units import INNER, REMEMBERED, UnitEncoder
+from kohyo.llm.text_units import REMEMBERED, UnitEncoder
 from kohyo.session import fresh_output_dir
 
 MAGIC = b"TOKR"
 INDEX_ENTRY = np.dtype([("doc_id", "<i8"), ("offset", "<u8"), ("length", "<u8")])
-TOGETHER = 2_000  # units encoded as one text
+COMMON = re.compile("[\0-\u0557]*")  # Latin, Greek, Cyrillic: no version of Unicode sorts these characters differently
+PARTS = regex.compile(SPLIT)
+# Byte-level vocabularies write a byte as the character of the same number if that is visible, and the others
+# as characters from 256 on, in order. Byte 255 separates parts here.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_HIDDEN = [byte for byte in range(256) if byte not in _VISIBLE]
+BYTE_CHARACTERS = "".join(chr(b) if b in _VISIBLE else chr(256 + _HIDDEN.index(b)) for b in range(255)) + " "
 MANIFEST = "file string, first_doc long, records long, tokens long"
 
 
@@ -65,9 +76,12 @@ class _Tokenizer:
     def __init__(self, definition: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import CharDelimiterSplit
 
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.tokenizer.encode_special_tokens = True
+        self.model = Tokenizer(self.tokenizer.model)  # takes parts that are split and written in byte characters already
+        self.model.pre_tokenizer = CharDelimiterSplit(" ")
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         # A token of a byte-level vocabulary is written with one character per byte.
         self.sizes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
@@ -75,23 +89,23 @@ class _Tokenizer:
             self.sizes[token_id] = len(token)
         self.units = UnitEncoder(self._encode_units, remembered=4 * REMEMBERED)  # the library is slow on new units
 
-    def _ids(self, texts: list[str]) -> Iterator[np.ndarray]:
-        for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield np.array(found.ids, f"<u{self.width}")
-
     def _encode_units(self, units: list[str]) -> Iterator[tuple[str, bytes]]:
-        """Encode many units as one text, which costs the library less, and cut its IDs at the units' byte lengths."""
-        inner, outer = [], []
+        """Split common units here, which costs far less than the library's own splitter, and have its model encode the parts."""
+        common, other = [], []
         for unit in units:
-            (inner if INNER.match(unit) else outer).append(unit)
-        yield from zip(outer, (ids.tobytes() for ids in self._ids(outer)))
-        for first in range(0, len(inner), TOGETHER):
-            part = inner[first:first + TOGETHER]
-            ids, = self._ids(["".join(part)])
-            ends = np.cumsum([len(unit.encode()) for unit in part])
+            (common if COMMON.fullmatch(unit) else other).append(unit)
+        for unit, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+            yield unit, np.array(found.ids, f"<u{self.width}").tobytes()
+        if common:
+            parts = chain.from_iterable(map(PARTS.findall, common))
+            data = "\udcff".join(parts).encode("utf-8", "surrogateescape")  # byte 255, which no text holds, between parts
+            text = codecs.charmap_decode(data, "strict", BYTE_CHARACTERS)[0]
+            found, = self.model.encode_batch_fast([text], add_special_tokens=False)
+            ids = np.array(found.ids, f"<u{self.width}")
+            ends = np.cumsum([len(unit.encode()) for unit in common])
             cuts = (np.searchsorted(np.cumsum(self.sizes[ids]), ends, side="right") * self.width).tolist()
             packed = ids.tobytes()
-            yield from zip(part, (packed[start:end] for start, end in zip([0, *cuts], cuts)))
+            yield from zip(common, (packed[start:end] for start, end in zip([0, *cuts], cuts)))
 
 
 _loaded: dict[str, _Tokenizer] = {}
