@@ -729,12 +729,23 @@ def vocabulary_study(spark, data_dir):
 # -- the cross-year report ----------------------------------------------------------------------
 
 def historical_budget_report(spark, data_dir, base=None, n=1):
-    """One row per review year: current totals, the largest project, name turnover
-    and the change of the every-year names' budget against the base year."""
+    """One row per review year, the newer release's included: current totals, the largest project,
+    name turnover and the change of the every-year names' budget against the base year.
+
+    Exact copies of a row in the newer release count once.
+    """
     s = Study(spark, data_dir)
-    projects = s.table("projects")
-    summary = A.yearly_budget_summary(s.current, s.present_years())
-    largest = A.largest_projects(s.current, n).where(F.col("rank") == 1).select(
+    release = s.published.dropDuplicates().select(
+        F.lit(PUBLISHED_REVIEW_YEAR).alias("review_year"),
+        F.col("project_id").try_cast("long").alias("project_id"), "project_name", "ministry",
+        "budget_year", "initial", "executed")
+    newest = release.where(F.col("budget_year") == F.col("review_year")).drop("budget_year")
+    current = s.current.select(newest.columns).unionByName(newest)
+    projects = s.table("projects").select("review_year", "project_name").unionByName(
+        release.select("review_year", "project_name"))
+    years = s.present_years().union(release.select("review_year")).distinct()
+    summary = A.yearly_budget_summary(current, years)
+    largest = A.largest_projects(current, n).where(F.col("rank") == 1).select(
         "review_year", F.col("project_name").alias("largest_project"),
         F.col("initial").alias("largest_initial"))
     spans = A.project_lifespans(projects)
@@ -744,7 +755,7 @@ def historical_budget_report(spark, data_dir, base=None, n=1):
         F.count(F.lit(1)).alias("names_last_seen"))
     b = base if base is not None else BASELINE_YEAR
     every = spans.where("persistent_n").select("project_name")
-    per_year = s.current.join(every, "project_name", "left_semi").groupBy("review_year").agg(
+    per_year = current.join(every, "project_name", "left_semi").groupBy("review_year").agg(
         F.sum(F.coalesce("initial", F.lit(0))).alias("persistent_initial"))
     base_row = per_year.where(F.col("review_year") == b).select(
         F.col("persistent_initial").alias("_base"))
