@@ -26,7 +26,10 @@ def without(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no recognisable language, such as null texts and texts without letters."""
-    found = identify_languages(docs, fit_languages(docs))
+    model = fit_languages(docs)
+    if model is None:  # no labelled text to learn from
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model)
     return without(docs, found.where(F.col("lang_pred") == UNKNOWN), "no-language")
 
 

@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from corpus_pipeline import known_language
 from kohyo.llm.decontamination import leaked_items
 from kohyo.llm.language_id import held_out_languages
 from kohyo.llm.license_scan import PHRASES, detect, scan_licenses
@@ -25,6 +26,11 @@ def test_held_out_languages(spark, data_root, odd_docs, no_docs):
     assert held_out_languages(no_docs).count() == 0
 
 
+def test_unlabelled_documents_stay(spark, odd_docs):
+    docs = odd_docs.where("doc_id in (0, 1, 2, 3, 6, 11)")  # empty, null, blank, two with letters, digits and marks
+    assert {r.doc_id for r in known_language(spark, docs, "").collect()} == {3, 6}
+
+
 def test_held_out_toxicity(spark, data_root, odd_docs, no_docs):
     docs, labels = (table(spark, data_root, name) for name in ("documents", "labels"))
     rows = held_out_toxicity(docs, labels).where("held_out").join(labels, "doc_id").collect()
