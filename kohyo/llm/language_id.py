@@ -105,13 +105,16 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame) -> LanguageModel | None:
     """Build the automata from at most SAMPLE_DOCS excerpts per language; None without labelled text.
 
-    ``labelled`` has ``doc_id, text, lang``. The sample is drawn by a hash of
-    ``doc_id``, so it is the same on every run.
+    ``labelled`` has ``doc_id, text, lang``. Equal texts count once, so that no text
+    serves both an automaton and the rate it is measured by. The sample is drawn by a
+    hash of ``doc_id``, so it is the same on every run.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-              .select("lang", "doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
-              .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= SAMPLE_DOCS)
+    chosen = (labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+              .groupBy(F.xxhash64("text")).agg(F.min(F.struct("doc_id", "lang")).alias("first")).select("first.*")
+              .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= SAMPLE_DOCS))
+    sample = (labelled.join(F.broadcast(chosen), ["doc_id", "lang"])
+              .select("lang", "nth", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
               .orderBy("lang", "nth").collect())
     if not sample:
         return None

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import known_language
 from kohyo.llm.decontamination import leaked_items
-from kohyo.llm.language_id import held_out_languages
+from kohyo.llm.language_id import fit_languages, held_out_languages
 from kohyo.llm.license_scan import PHRASES, detect, scan_licenses
 from kohyo.llm.sanitisation import identifiers, personal_data, personal_data_report, sanitised
 from kohyo.llm.toxicity import held_out_toxicity
@@ -26,6 +26,13 @@ def test_held_out_languages(spark, data_root, odd_docs, no_docs):
     assert held_out_languages(no_docs).count() == 0
 
 
+def test_copies_do_not_change_what_a_language_learns(spark, data_root):
+    docs = table(spark, data_root, "documents").where("doc_id < 1000").select("doc_id", "text", "lang").cache()
+    one = docs.where("lang = 'en'").orderBy("doc_id").limit(1)
+    copies = one.crossJoin(spark.range(1000, 1500)).select("id", "text", "lang")
+    assert (fit_languages(docs.union(copies)).rates == fit_languages(docs).rates).all()
+
+
 def test_unlabelled_documents_stay(spark, odd_docs):
     docs = odd_docs.where("doc_id in (0, 1, 2, 3, 6, 11)")  # empty, null, blank, two with letters, digits and marks
     assert {r.doc_id for r in known_language(spark, docs, "").collect()} == {3, 6}
