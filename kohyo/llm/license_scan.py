@@ -31,79 +31,110 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# label ; keyword ; name as a regex over words (" " stands for any separators) ; SPDX identifier as a regex
-LICENSES = """
-agpl-3.0 ; affero ; (?:gnu )?affero general public license(?: version 3| v3)? ; agpl-3\\.0(?:-only|-or-later)?
-lgpl-2.1 ; lesser ; (?:gnu )?lesser general public license(?: version 2 1| v2 1) ; lgpl-2\\.1(?:-only|-or-later)?
-lgpl-3.0 ; lesser ; (?:gnu )?lesser general public license(?: version 3| v3) ; lgpl-3\\.0(?:-only|-or-later)?
-gpl-2.0 ; general ; (?:gnu )?general public license(?: version 2| v2) ; gpl-2\\.0(?:-only|-or-later)?
-gpl-3.0 ; general ; (?:gnu )?general public license(?: version 3| v3) ; gpl-3\\.0(?:-only|-or-later)?
-gfdl ; documentation ; (?:gnu )?free documentation license ; gfdl-1\\.[1-3](?:-only|-or-later)?
-apache-1.1 ; apache ; apache (?:software )?license(?: version)? 1 1 ; apache-1\\.1
-apache-2.0 ; apache ; apache (?:software )?license(?: version)? 2 0 ; apache-2\\.0
-bsd-2-clause ; clause ; (?:simplified bsd|bsd 2 clause|2 clause bsd)(?: license)? ; bsd-2-clause
-bsd-3-clause ; clause ; (?:new bsd|modified bsd|bsd 3 clause|3 clause bsd)(?: license)? ; bsd-3-clause
-bsd-4-clause ; clause ; (?:original bsd|bsd 4 clause|4 clause bsd)(?: license)? ; bsd-4-clause
-0bsd ; bsd ; (?:zero clause bsd|bsd zero clause)(?: license)? ; 0bsd
-mit-0 ; attribution ; mit no attribution(?: license)? ; mit-0
-isc ; isc ; isc license ; isc
-zlib ; zlib ; zlib(?: libpng)? license ; zlib
-bsl-1.0 ; boost ; boost software license(?: version 1 0)? ; bsl-1\\.0
-mpl-1.1 ; mozilla ; mozilla public license(?: version)? 1 1 ; mpl-1\\.1
-mpl-2.0 ; mozilla ; mozilla public license(?: version)? 2 0 ; mpl-2\\.0
-epl-1.0 ; eclipse ; eclipse public license(?: version| v)? 1 0 ; epl-1\\.0
-epl-2.0 ; eclipse ; eclipse public license(?: version| v)? 2 0 ; epl-2\\.0
-eupl-1.2 ; european ; european union public licen[cs]e(?: version| v)? 1 2 ; eupl-1\\.2
-cddl-1.0 ; distribution ; common development and distribution license(?: version)? 1 0 ; cddl-1\\.0
-cpl-1.0 ; common ; common public license(?: version)? 1 0 ; cpl-1\\.0
-artistic-1.0 ; artistic ; artistic license 1 0 ; artistic-1\\.0
-artistic-2.0 ; artistic ; artistic license 2 0 ; artistic-2\\.0
-python-2.0 ; python ; python (?:software foundation )?license(?: version 2)? ; (?:python|psf)-2\\.0
-postgresql ; postgresql ; postgresql license ; postgresql
-php-3.01 ; php ; php license(?: version 3 01)? ; php-3\\.01
-ruby ; ruby ; ruby license ; ruby
-openssl ; openssl ; openssl license ; openssl
-unlicense ; unlicense ; the unlicense ; unlicense
-wtfpl ; wtfpl ; (?:wtfpl|wtfpl license) ; wtfpl
-afl-3.0 ; academic ; academic free license(?: version| v)? 3 0 ; afl-3\\.0
-osl-3.0 ; open ; open software license(?: version| v)? 3 0 ; osl-3\\.0
-ms-pl ; microsoft ; microsoft public license ; ms-pl
-ms-rl ; microsoft ; microsoft reciprocal license ; ms-rl
-ofl-1.1 ; font ; sil open font license(?: version 1 1)? ; ofl-1\\.1
-ncsa ; illinois ; university of illinois ncsa open source license ; ncsa
-upl-1.0 ; universal ; universal permissive license(?: version| v)? 1 0 ; upl-1\\.0
-odbl-1.0 ; database ; open (?:data commons open )?database license(?: v1 0)? ; odbl-1\\.0
-odc-by-1.0 ; commons ; open data commons attribution license(?: v1 0)? ; odc-by-1\\.0
-pddl-1.0 ; commons ; (?:open data commons )?public domain dedication and license ; pddl-1\\.0
-cc0-1.0 ; cc0 ; cc0(?: 1 0)?(?: universal)? ; cc0-1\\.0
-cc-by-nc-nd ; creative ; creative commons attribution non ?commercial no ?deriv(?:ative)?s ; cc-by-nc-nd-[1-4]\\.[05]
-cc-by-nc-sa ; creative ; creative commons attribution non ?commercial share ?alike ; cc-by-nc-sa-[1-4]\\.[05]
-cc-by-nc ; creative ; creative commons attribution non ?commercial ; cc-by-nc-[1-4]\\.[05]
-cc-by-nd ; creative ; creative commons attribution no ?deriv(?:ative)?s ; cc-by-nd-[1-4]\\.[05]
-cc-by-sa ; creative ; creative commons attribution share ?alike ; cc-by-sa-[1-4]\\.[05]
-cc-by ; creative ; creative commons attribution(?: [1-4] [05])? ; cc-by-[1-4]\\.[05]
+# label ; SPDX identifier as a regex, or "-" ; how notices name the license. In names, " " stands for any separators,
+# " ?" for some or none, and <3> for "3", "v3", "version 3" or "3.0", with or without a separator before it.
+LICENSES = r"""
+agpl ; - ; (?:gnu )?affero general public licen[cs]e ; (?:gnu )?agpl
+agpl-3.0 ; agpl-3\.0(?:-only|-or-later)?\+? ; (?:gnu )?affero general public licen[cs]e(?: agpl)?<3> ; (?:gnu )?agpl<3> ; version 3 of the (?:gnu )?affero general public licen[cs]e
+lgpl ; - ; (?:gnu )?(?:lesser|library) general public licen[cs]e ; (?:gnu )?lgpl
+lgpl-2.0 ; lgpl-2\.0(?:-only|-or-later)?\+? ; (?:gnu )?library general public licen[cs]e(?: lgpl)?<2> ; (?:gnu )?lgpl<2>
+lgpl-2.1 ; lgpl-2\.1(?:-only|-or-later)?\+? ; (?:gnu )?lesser general public licen[cs]e(?: lgpl)?<2 1> ; (?:gnu )?lgpl<2 1> ; version 2 1 of the (?:gnu )?lesser general public licen[cs]e
+lgpl-3.0 ; lgpl-3\.0(?:-only|-or-later)?\+? ; (?:gnu )?lesser general public licen[cs]e(?: lgpl)?<3> ; (?:gnu )?lgpl<3> ; version 3 of the (?:gnu )?lesser general public licen[cs]e
+gpl ; - ; (?:gnu )?general public licen[cs]e ; (?:gnu )?gpl
+gpl-1.0 ; gpl-1\.0(?:-only|-or-later)?\+? ; (?:gnu )?general public licen[cs]e(?: gpl)?<1> ; (?:gnu )?gpl<1>
+gpl-2.0 ; gpl-2\.0(?:-only|-or-later)?\+? ; (?:gnu )?general public licen[cs]e(?: gpl)?<2> ; (?:gnu )?gpl<2> ; version 2 of the (?:gnu )?(?:general public licen[cs]e|gpl)
+gpl-3.0 ; gpl-3\.0(?:-only|-or-later)?\+? ; (?:gnu )?general public licen[cs]e(?: gpl)?<3> ; (?:gnu )?gpl<3> ; version 3 of the (?:gnu )?(?:general public licen[cs]e|gpl)
+gfdl ; gfdl-1\.[1-3](?:-only|-or-later)? ; (?:gnu )?free documentation licen[cs]e ; (?:gnu )?gfdl
+apache ; - ; apache licen[cs]ed? ; apache software licen[cs]e
+apache-1.0 ; apache-1\.0 ; apache (?:software )?licen[cs]e<1>
+apache-1.1 ; apache-1\.1 ; apache (?:software )?licen[cs]e<1 1>
+apache-2.0 ; apache-2\.0 ; apache (?:software )?licen[cs]e<2> ; apache<2> licen[cs]ed? ; apache 2 0 ; asl<2> ; version 2 0 of the apache licen[cs]e
+bsd ; - ; bsd licen[cs]ed? ; bsd style licen[cs]e ; berkeley software distribution licen[cs]e
+bsd-1-clause ; bsd-1-clause ; bsd 1 clause(?: licen[cs]ed?)? ; (?:1|one) clause bsd(?: licen[cs]ed?)?
+bsd-2-clause ; bsd-2-clause ; simplified bsd(?: licen[cs]ed?)? ; freebsd licen[cs]e ; bsd (?:2|two) clause(?: licen[cs]ed?)? ; (?:2|two) clause bsd(?: licen[cs]ed?)?
+bsd-3-clause ; bsd-3-clause ; new bsd licen[cs]e ; modified bsd(?: licen[cs]ed?)? ; revised bsd(?: licen[cs]ed?)? ; bsd (?:3|three) clause(?: licen[cs]ed?)? ; (?:3|three) clause bsd(?: licen[cs]ed?)?
+bsd-4-clause ; bsd-4-clause ; original bsd licen[cs]e ; bsd (?:4|four) clause(?: licen[cs]ed?)? ; (?:4|four) clause bsd(?: licen[cs]ed?)?
+0bsd ; 0bsd ; zero clause bsd(?: licen[cs]ed?)? ; bsd (?:0|zero) clause(?: licen[cs]ed?)? ; 0bsd(?: licen[cs]ed?)?
+mit ; mit ; mit licen[cs]ed? ; mit x11 licen[cs]e ; mit style licen[cs]e ; expat licen[cs]e
+x11 ; x11 ; x11 licen[cs]e ; x consortium licen[cs]e
+mit-0 ; mit-0 ; mit no attribution ; mit 0
+isc ; isc ; isc licen[cs]ed? ; internet (?:systems|software) consortium licen[cs]e
+zlib ; zlib ; zlib licen[cs]e ; zlib libpng licen[cs]e
+libpng ; libpng(?:-2\.0)? ; libpng licen[cs]e
+bsl-1.0 ; bsl-1\.0 ; boost software licen[cs]e ; boost licen[cs]e
+busl-1.1 ; busl-1\.1 ; business source licen[cs]e ; busl<1 1>
+mpl ; - ; mozilla public licen[cs]e
+mpl-1.0 ; mpl-1\.0 ; mozilla public licen[cs]e(?: mpl)?<1> ; mpl<1>
+mpl-1.1 ; mpl-1\.1 ; mozilla public licen[cs]e(?: mpl)?<1 1> ; mpl<1 1>
+mpl-2.0 ; mpl-2\.0(?:-no-copyleft-exception)? ; mozilla public licen[cs]e(?: mpl)?<2> ; mpl<2>
+epl ; - ; eclipse public licen[cs]e
+epl-1.0 ; epl-1\.0 ; eclipse public licen[cs]e(?: epl)?<1> ; epl v?1 0
+epl-2.0 ; epl-2\.0 ; eclipse public licen[cs]e(?: epl)?<2> ; epl v?2 0
+edl-1.0 ; - ; eclipse distribution licen[cs]e
+eupl ; - ; european union public licen[cs]e ; eupl
+eupl-1.1 ; eupl-1\.1 ; european union public licen[cs]e(?: eupl)?<1 1> ; eupl<1 1>
+eupl-1.2 ; eupl-1\.2 ; european union public licen[cs]e(?: eupl)?<1 2> ; eupl<1 2>
+cddl ; - ; common development and distribution licen[cs]e ; cddl
+cddl-1.0 ; cddl-1\.0 ; common development and distribution licen[cs]e(?: cddl)?<1> ; cddl<1>
+cddl-1.1 ; cddl-1\.1 ; common development and distribution licen[cs]e(?: cddl)?<1 1> ; cddl<1 1>
+cpl-1.0 ; cpl-1\.0 ; common public licen[cs]e
+cecill ; cecill-(?:1\.[01]|2\.[01]|b|c) ; cecill(?: [bc])? licen[cs]e ; cecill
+artistic ; - ; artistic licen[cs]e
+artistic-1.0 ; artistic-1\.0(?:-perl|-cl8)? ; artistic licen[cs]e<1>
+artistic-2.0 ; artistic-2\.0 ; artistic licen[cs]e<2>
+python-2.0 ; (?:python|psf)-2\.0(?:\.1)? ; python licen[cs]e ; python software foundation licen[cs]e ; psf licen[cs]e
+postgresql ; postgresql ; postgresql licen[cs]e
+php-3.01 ; php-3\.01 ; php licen[cs]e
+ruby ; ruby ; ruby licen[cs]e
+openssl ; openssl ; openssl licen[cs]e
+unlicense ; unlicense ; the unlicense ; unlicense licen[cs]e
+wtfpl ; wtfpl ; wtfpl ; do what the fuck you want to public licen[cs]e
+afl-3.0 ; afl-3\.0 ; academic free licen[cs]e ; afl<3>
+osl-3.0 ; osl-3\.0 ; open software licen[cs]e<3> ; osl<3>
+ms-pl ; ms-pl ; microsoft public licen[cs]e ; ms pl
+ms-rl ; ms-rl ; microsoft reciprocal licen[cs]e ; ms rl
+ofl-1.1 ; ofl-1\.1(?:-rfn|-no-rfn)? ; sil open font licen[cs]e ; open font licen[cs]e ; ofl<1 1>
+ncsa ; ncsa ; university of illinois ncsa open source licen[cs]e ; ncsa licen[cs]e
+upl-1.0 ; upl-1\.0 ; universal permissive licen[cs]e
+blueoak-1.0.0 ; blueoak-1\.0\.0 ; blue oak model licen[cs]e
+mulanpsl-2.0 ; mulanpsl-2\.0 ; mulan (?:psl|permissive software licen[cs]e)<2>
+sspl-1.0 ; sspl-1\.0 ; server side public licen[cs]e ; sspl
+elastic-2.0 ; elastic-2\.0 ; elastic licen[cs]e
+odbl-1.0 ; odbl-1\.0 ; open database licen[cs]e ; open data commons open database licen[cs]e ; odbl
+odc-by-1.0 ; odc-by-1\.0 ; open data commons attribution licen[cs]e ; odc by
+pddl-1.0 ; pddl-1\.0 ; public domain dedication and licen[cs]e ; pddl
+ogl-uk-3.0 ; ogl-uk-3\.0 ; open government licen[cs]e
+cc0-1.0 ; cc0-1\.0 ; cc0 ; cc zero ; creative commons zero ; creativecommons org publicdomain zero 1 0
+cc-by-nc-nd ; cc-by-nc-nd-[1-4]\.[05] ; cc by nc nd ; creative commons attribution non ?commercial no ?deriv(?:ative)?(?:s|works)? ; creativecommons org licenses by nc nd
+cc-by-nc-sa ; cc-by-nc-sa-[1-4]\.[05] ; cc by nc sa ; creative commons attribution non ?commercial share ?alike ; creativecommons org licenses by nc sa
+cc-by-nc ; cc-by-nc-[1-4]\.[05] ; cc by nc ; creative commons attribution non ?commercial ; creativecommons org licenses by nc
+cc-by-nd ; cc-by-nd-[1-4]\.[05] ; cc by nd ; creative commons attribution no ?deriv(?:ative)?(?:s|works)? ; creativecommons org licenses by nd
+cc-by-sa ; cc-by-sa-[1-4]\.[05] ; cc by sa ; creative commons attribution share ?alike ; creativecommons org licenses by sa
+cc-by ; cc-by-[1-4]\.[05] ; cc by ; creative commons attribution ; creativecommons org licenses by
 """
 
-# How a license name is used: priority and words before it. More explicit uses outrank plain mentions.
+# Words before a license name that make it a grant, and the priority they give; a plain mention has MENTION.
+MENTION = 50
 USES = [
-    (80, "(?:licen[cs]ed|released|distributed|published|available|provided) under (?:the )?(?:terms of (?:the )?)?"),
+    (80, "(?:licen[cs]ed|released|distributed|published|available|provided) under (?:the |an? )?(?:terms of (?:the )?)?"),
     (70, "(?:subject to|governed by|in accordance with|redistribute it and or modify it under) (?:the )?(?:terms of (?:the )?)?"),
-    (50, ""),
 ]
+BEFORE = 120  # bytes before a name in which these words are looked for
 
-# priority ; label ; keyword ; opening or typical sentence of the license or notice itself
+# priority ; label ; opening or typical sentence of the license or notice itself
 SENTENCES = """
-90 ; mit ; merchantability ; permission is hereby granted free of charge to any person obtaining a copy of this software
-90 ; bsd ; redistribution ; redistribution and use in source and binary forms with or without modification are permitted
-90 ; isc ; fee ; permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted
-90 ; zlib ; warranty ; this software is provided as is without any express or implied warranty in no event will the authors be held liable
-90 ; unlicense ; unencumbered ; this is free and unencumbered software released into the public domain
-90 ; gpl ; redistribute ; this program is free software you can redistribute it and or modify it
-90 ; bsl-1.0 ; organization ; permission is hereby granted free of charge to any person or organization obtaining a copy of the software
-60 ; public-domain ; public ; (?:released|placed|dedicated) (?:in|into|to) the public domain
-40 ; all-rights-reserved ; reserved ; all rights reserved
-40 ; proprietary ; confidential ; proprietary and confidential
+90 ; mit ; permission is hereby granted free of charge to any person obtaining a copy of this software
+90 ; bsd ; redistribution and use in source and binary forms with or without modification are permitted
+90 ; isc ; permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted
+90 ; zlib ; this software is provided as is without any express or implied warranty in no event will the authors be held liable
+90 ; unlicense ; this is free and unencumbered software released into the public domain
+90 ; gpl ; this program is free software you can redistribute it and or modify it
+90 ; bsl-1.0 ; permission is hereby granted free of charge to any person or organization obtaining a copy of the software
+60 ; public-domain ; (?:released|placed|dedicated) (?:in|into|to) the public domain
+40 ; all-rights-reserved ; all rights reserved
+40 ; proprietary ; proprietary and confidential
 """
+COMMON = {"licen", "licenses", "the", "public", "version", "software", "this", "with"}  # too frequent to tell rules apart
 
 
 @dataclass(frozen=True)
@@ -120,20 +151,49 @@ def _words(pattern: str) -> bytes:
     return b"(?<!" + WORD + b")" + optional + b"(?!" + WORD + b")"
 
 
+def _versions(name: str) -> str:
+    """``<2 1>`` in a name as a pattern for the ways to write a version; a final 0 may be left out."""
+    return re.sub("<([0-9])( [0-9])?>", lambda m: f"(?:(?: licen[cs]e)? version| ?v)? ?{m[1]}{m[2] or '(?: 0)?'}", name)
+
+
+def keyword(name: str) -> bytes:
+    """The most telling run of letters and digits that every match of a pattern over words contains."""
+    fixed, inner = name, None
+    while fixed != inner:
+        inner, fixed = fixed, re.sub(r"\(\?:[^()]*\)\??|\[[^]]*\]\??|<[^>]*>|[a-z0-9 ]\?", "|", fixed)
+    return max(re.findall("[a-z0-9]+", fixed), key=lambda word: (word not in COMMON, len(word))).encode()
+
+
 @cache
 def rules() -> list[Rule]:
     """All rules, the highest priority first."""
     found = []
     for line in LICENSES.strip().splitlines():
-        label, keyword, name, spdx = line.split(" ; ")
-        found += [Rule(label, priority, keyword.encode(), re.compile(_words(before + f"(?:{name})"))) for priority, before in USES]
-        found.append(Rule(label, 100, b"spdx", re.compile(rb"spdx-license-identifier:[ \t]*" + spdx.encode() + rb"(?![0-9a-z.-])")))
+        label, spdx, *names = line.split(" ; ")
+        found += [Rule(label, MENTION, keyword(name), re.compile(_words(_versions(name)))) for name in names]
+        if spdx != "-":  # also as a later part of an expression such as "(MIT OR Apache-2.0)"
+            found.append(Rule(label, 100, b"spdx", re.compile(
+                rb"spdx-license-identifier:[ \t(]*(?:[0-9a-z.+-]+[ \t()]+(?:or|and|with)[ \t(]+)*(" + spdx.encode() + rb")(?![0-9a-z+-]|\.[0-9])")))
     for line in SENTENCES.strip().splitlines():
-        priority, label, keyword, sentence = line.split(" ; ")
-        found.append(Rule(label, int(priority), keyword.encode(), re.compile(_words(sentence))))
+        priority, label, sentence = line.split(" ; ")
+        found.append(Rule(label, int(priority), keyword(sentence), re.compile(_words(sentence))))
     return sorted(found, key=lambda rule: -rule.priority)
 
 
+@cache
+def _uses() -> list[tuple[int, re.Pattern]]:
+    return [(priority, re.compile(_words(before.rstrip()).removesuffix(b"(?!" + WORD + b")") + b"$")) for priority, before in USES]
+
+
+def _with_use(text: bytes, start: int, end: int, rule: Rule) -> tuple[int, int, str, int]:
+    """A detection; a license name is widened by the words that grant the license, and takes their priority."""
+    if rule.priority == MENTION:
+        for priority, before in _uses():
+            if match := before.search(text, max(0, start - BEFORE), start):
+                return match.start(), end, rule.label, priority
+    return start, end, rule.label, rule.priority
+
+
 @cache
 def _phrases() -> list[tuple[str, bytes, re.Pattern]]:
     return [(label, phrase.split()[0].encode(), re.compile(_words(phrase))) for phrase, label in PHRASES.items()]
@@ -145,7 +205,7 @@ def detect(text: bytes) -> list[tuple[int, int, str, int]]:
     present = {keyword for keyword in {rule.keyword for rule in rules()} if keyword in text}
     if not present:
         return kept
-    found = [(match.start(), match.end(), rule.label, rule.priority)
+    found = [_with_use(text, *match.span(match.re.groups), rule)
              for rule in rules() if rule.keyword in present for match in rule.regex.finditer(text)]
     for start, end, label, priority in sorted(found, key=lambda d: (-d[3], d[0] - d[1], d[0], d[2])):
         if not any(other[0] <= start and end <= other[1] for other in kept):

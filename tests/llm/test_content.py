@@ -65,6 +65,15 @@ def test_license_phrases_and_rules(spark, odd_docs, no_docs):
     assert scan_licenses(no_docs).count() == 0
 
 
+def test_short_license_notices():
+    # Made-up notices.
+    notices = {"Licensed under CC BY-NC 4.0.": "cc-by-nc", "SPDX-License-Identifier: MIT": "mit", "GPLv3": "gpl-3.0", "GPL-2.0+": "gpl-2.0",
+               "BSD license": "bsd", "Simplified BSD license": "bsd-2-clause", "GNU LGPL v2.1": "lgpl-2.1",
+               "licensed under the GNU General Public License, version 3": "gpl-3.0", "Apache License, Version 2.0.": "apache-2.0"}
+    assert {notice: [d[2] for d in detect(notice.lower().encode())] for notice in notices} == {n: [label] for n, label in notices.items()}
+    assert [d[2] for d in detect(b"spdx-license-identifier: (mit or apache-2.0)")] == ["mit", "apache-2.0"]
+
+
 def test_identifier_positions(spark, odd_docs, no_docs):
     # Made-up addresses and numbers.
     text = "é 👍 x@y.zz, a@b.c_d@e.f 1.2.3.4.5.6.7.8 999.1.1.1 +1 (222) 333-4444, 4111 1111 1111 1111"
