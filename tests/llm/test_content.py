@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import known_language
 from kohyo.llm.decontamination import leaked_items
 from kohyo.llm.language_id import fit_languages, held_out_languages
-from kohyo.llm.license_scan import PHRASES, detect, scan_licenses
+from kohyo.llm.license_scan import LICENSES, PHRASES, SENTENCES, detect, rules, scan_licenses
 from kohyo.llm.sanitisation import identifiers, personal_data, personal_data_report, sanitised
 from kohyo.llm.toxicity import held_out_toxicity
 
@@ -65,6 +65,21 @@ def test_license_phrases_and_rules(spark, odd_docs, no_docs):
     assert scan_licenses(no_docs).count() == 0
 
 
+def shortest(pattern):
+    """A text that a license name matches, with each optional part left out and the first of alternatives taken."""
+    while pattern != (less := re.sub(r"\(\?:([^()|]*)(?:\|[^()]*)?\)(\??)", lambda m: "" if m[2] else m[1], pattern)):
+        pattern = less
+    return re.sub(r"[a-z ]\?|<([^>]*)>", lambda m: f" {m[1]}" if m[1] else "", re.sub(r"\[(.)[^]]*\]", r"\1", pattern))
+
+
+def test_each_license_rule_finds_its_own_match():
+    names = [(label, name) for label, _, *names in (line.split(" ; ") for line in LICENSES.strip().splitlines()) for name in names]
+    names += [line.split(" ; ")[1:] for line in SENTENCES.strip().splitlines()]
+    texts = [(label, shortest(name)) for label, name in names]
+    missed = [(label, text) for label, text in texts if label not in {d[2] for d in detect(text.encode())}]
+    assert missed == [] and len(rules()) > 200
+
+
 def test_short_license_notices():
     # Made-up notices.
     notices = {"Licensed under CC BY-NC 4.0.": "cc-by-nc", "SPDX-License-Identifier: MIT": "mit", "GPLv3": "gpl-3.0", "GPL-2.0+": "gpl-2.0",
