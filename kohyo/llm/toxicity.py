@@ -4,7 +4,8 @@ A word's vector is the sum of two hashed embeddings, of the whole word and of
 its beginning, so that inflected forms share what was learned. Filters over one,
 two and three neighbouring words are max-pooled over the whole text and feed a
 logistic output. Thresholds are calibrated per language, which is told from the
-text's own function words.
+text's own function words, on all labelled texts that the classifier was not
+fitted on.
 """
 
 from __future__ import annotations
@@ -16,11 +17,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from kohyo.llm.common import SpanHasher, lower_ascii, read_table, text_slices, texts_of, utf8_bytes, word_spans
+from kohyo.llm.common import SpanHasher, lower_ascii, read_table, stored, text_slices, texts_of, utf8_bytes, word_spans
 from kohyo.llm.license_scan import SEPARATOR
 
 SAMPLE_PER_LABEL = 3000   # labelled documents of each class that the classifier is fitted on, at most
 SAMPLE_CHARS = 8000       # characters of each that are used for fitting
+BINS = 1000               # steps of the probability in which thresholds are chosen
 THRESHOLD = 0.3           # a score from here on means toxic, whatever the language
 BUCKETS, SIZE, FILTERS, WIDTHS = 1 << 17, 8, 6, (1, 2, 3)
 BEGINNING = 4             # bytes
@@ -66,7 +68,6 @@ class ToxicityModel:
     filters: dict[int, np.ndarray]   # width -> (width * SIZE) x FILTERS
     output: np.ndarray
     bias: float
-    thresholds: np.ndarray           # of the raw probability, per language and for "other"
 
     def pooled(self, features: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Strongest answer of every filter in every text, and the vectors it was computed from."""
@@ -84,11 +85,6 @@ class ToxicityModel:
         strongest = np.maximum(np.maximum.reduceat(answers, bounds[:-1], axis=0), 0)
         return 1 / (1 + np.exp(-np.clip(strongest @ self.output + self.bias, -30, 30)))
 
-    def scores(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Calibrated scores: each language's own threshold is mapped to THRESHOLD."""
-        limits = self.thresholds[text_language(features, bounds)]
-        return self.raw(features, bounds) ** (np.log(THRESHOLD) / np.log(limits))
-
 
 _votes: list[np.ndarray] = []
 
@@ -103,7 +99,7 @@ def text_language(features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def fit_toxicity(texts: list[str], toxic: np.ndarray, epochs: int = 12, seed: int = 5) -> ToxicityModel:
-    """Train on labelled texts; a fourth of them only sets the thresholds.
+    """Train on labelled texts.
 
     The first embedding dimension starts from each word's log-odds between the
     classes, the rest at random. Only the words that won the max-pooling receive
@@ -111,33 +107,26 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, epochs: int = 12, seed: in
     """
     features, bounds = word_features(*utf8_bytes(pa.array(texts, pa.string())))
     rng = np.random.default_rng(seed)
-    order = rng.permutation(len(texts))
-    held, used = order[::4], np.setdiff1d(order, order[::4])
     owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
     counts = np.full((2, BUCKETS), 0.5)
     for column in (0, 1):
         pairs = np.unique(owner * BUCKETS + features[:, column])
-        pairs = pairs[np.isin(pairs // BUCKETS, used)]
         np.add.at(counts, (toxic[pairs // BUCKETS].astype(int), pairs % BUCKETS), 1)
-    share = [max(1, (toxic[used] == k).sum()) for k in (0, 1)]
+    share = [max(1, (toxic == k).sum()) for k in (0, 1)]
     embedding = rng.normal(0, 0.01, (BUCKETS, SIZE)).astype(np.float32)
     embedding[:, 0] = 0.3 * (np.log(counts[1] / share[1]) - np.log(counts[0] / share[0]))
     embedding[0] = 0
     filters = {w: rng.normal(0, 0.1, (w * SIZE, FILTERS)).astype(np.float32) for w in WIDTHS}
     for weights in filters.values():
         weights[::SIZE, :FILTERS // 2] += 0.7
-    model = ToxicityModel(embedding, filters, np.full(FILTERS * len(WIDTHS), 0.2, np.float32), -2.0,
-                          np.full(len(FUNCTION_WORDS) + 1, 0.5))
+    model = ToxicityModel(embedding, filters, np.full(FILTERS * len(WIDTHS), 0.2, np.float32), -2.0)
     squares = {"embedding": np.full(embedding.shape, 1e-3, np.float32), "output": np.full(model.output.shape, 1e-3)}
     squares |= {w: np.full(f.shape, 1e-3, np.float32) for w, f in filters.items()}
     for _ in range(epochs):
-        for batch in np.array_split(rng.permutation(used), max(1, len(used) // 128)):
+        for batch in np.array_split(rng.permutation(len(texts)), max(1, len(texts) // 128)):
             part = np.concatenate([np.arange(bounds[i], bounds[i + 1]) for i in batch])
             starts = np.concatenate([[0], np.cumsum(bounds[batch + 1] - bounds[batch])])
             _step(model, squares, features[part], starts, toxic[batch])
-    raw, language = model.raw(features, bounds)[held], text_language(features, bounds)[held]
-    for k in range(len(model.thresholds)):
-        model.thresholds[k] = _threshold(raw, toxic[held], language == k)
     return model
 
 
@@ -175,44 +164,57 @@ def _step(model: ToxicityModel, squares: dict, features: np.ndarray, starts: np.
     model.bias -= 0.2 * float(error.mean())
 
 
-def _threshold(raw: np.ndarray, toxic: np.ndarray, chosen: np.ndarray) -> float:
-    """The probability that splits the chosen texts with the best F1; all texts where a language has few."""
-    if (toxic[chosen] == 1).sum() < 10:
-        chosen = np.ones(len(raw), bool)
-    values, labels = raw[chosen], toxic[chosen]
-    steps = np.unique(values)
-    if not labels.any() or len(steps) < 2:
-        return 0.5
-    found = []
-    for limit in np.quantile((steps[1:] + steps[:-1]) / 2, np.linspace(0, 1, 200)):
-        hit = values >= limit
-        found.append((2 * (hit & (labels == 1)).sum() / max(1, hit.sum() + labels.sum()), limit))
-    best = max(score for score, _ in found)
-    return float(np.clip(np.median([limit for score, limit in found if score == best]), 0.02, 0.98))
-
-
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id, score`` of every whole text, from the text alone; a null text counts as empty."""
+def best_thresholds(counts: np.ndarray, fitted: np.ndarray) -> np.ndarray:
+    """Per language the probability that splits its texts with the best F1; all languages' texts where it has few toxic ones.
+
+    ``counts`` has the texts by language, class and bin. ``fitted`` has, by class,
+    how many more the classifier was fitted on: the others stand for them, so that
+    classes keep the proportion they have among all labelled texts.
+    """
+    weights = 1 + fitted / np.maximum(counts.sum(axis=(0, 2)), 1)
+    thresholds = np.full(len(counts), 0.5)
+    for k, own in enumerate(counts):
+        own = (own if own[1].sum() >= 10 else counts.sum(axis=0)) * weights[:, None]
+        if own[1].any():
+            clean, toxic = own[:, ::-1].cumsum(axis=1)[:, ::-1]  # at or above each limit
+            f1 = 2 * toxic / np.maximum(clean + toxic + toxic[0], 1e-9)
+            thresholds[k] = np.clip(np.median(np.flatnonzero(f1 >= f1.max() - 1e-12)) / BINS, 0.02, 0.98)
+    return thresholds
+
+
+def raw_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``doc_id, raw, language`` of every whole text, from the text alone; a null text counts as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             features, bounds = word_features(*utf8_bytes(batch.column("text")))
-            scores = shared.value.scores(features, bounds).astype(np.float64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
+            raw = shared.value.raw(features, bounds).astype(np.float64)
+            language = text_language(features, bounds).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(raw), pa.array(language)], ["doc_id", "raw", "language"])
+
+    return texts_of(docs).mapInArrow(score, "doc_id long, raw double, language int")
 
-    return texts_of(docs).mapInArrow(score, "doc_id long, score double")
 
+def toxicity_sample(labels: DataFrame) -> DataFrame:
+    """``doc_id, toxic`` of at most SAMPLE_PER_LABEL documents of each class, drawn by a hash of ``doc_id``.
 
-def toxicity_sample(docs: DataFrame, labels: DataFrame) -> tuple[list[str], np.ndarray]:
-    """At most SAMPLE_PER_LABEL texts of each class with their labels, drawn by a hash of ``doc_id``."""
+    A fourth of the labelled documents is never drawn, so that some are left for the thresholds.
+    """
     order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-              .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= SAMPLE_PER_LABEL).drop("nth"))
-    rows = (texts_of(docs).join(F.broadcast(chosen), "doc_id")
-            .select("doc_id", "toxic", F.substring("text", 1, SAMPLE_CHARS).alias("text")).collect())
-    rows.sort()
-    return [row.text for row in rows], np.array([row.toxic for row in rows], np.float32)
+    return (labels.where(F.pmod(F.xxhash64("doc_id", F.lit("thresholds")), F.lit(4)) > 0)
+            .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= SAMPLE_PER_LABEL).drop("nth"))
+
+
+def calibrated(scores: DataFrame, labels: DataFrame, sample: DataFrame, fitted: np.ndarray) -> DataFrame:
+    """``doc_id, score``: each language's own threshold is mapped to THRESHOLD."""
+    counts = np.zeros((len(FUNCTION_WORDS) + 1, 2, BINS))
+    step = F.least(F.floor(F.col("raw") * BINS), F.lit(BINS - 1)).alias("step")
+    for row in (scores.join(labels, "doc_id").join(F.broadcast(sample), "doc_id", "left_anti")
+                .groupBy("language", "toxic", step).count().collect()):
+        counts[row.language, row.toxic, row.step] = row["count"]
+    powers = F.array(*[F.lit(float(np.log(THRESHOLD) / np.log(limit))) for limit in best_thresholds(counts, fitted)])
+    return scores.select("doc_id", F.pow("raw", F.get(powers, F.col("language"))).alias("score"))
 
 
 def held_out_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -221,9 +223,16 @@ def held_out_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Without labelled rows every score is 0.
     """
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    texts, toxic = toxicity_sample(docs, labels.where(~held_out))
-    scored = (score_toxicity(docs, fit_toxicity(texts, toxic)) if texts else
-              docs.select("doc_id", F.lit(0.0).alias("score")))
+    known = labels.where(~held_out & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    sample = stored(toxicity_sample(known), "toxicity-sample")
+    rows = sorted(texts_of(docs).join(F.broadcast(sample), "doc_id")
+                  .select("doc_id", "toxic", F.substring("text", 1, SAMPLE_CHARS).alias("text")).collect())
+    if rows:
+        toxic = np.array([row.toxic for row in rows], np.float32)
+        model = fit_toxicity([row.text for row in rows], toxic)
+        scored = calibrated(stored(raw_scores(docs, model), "toxicity"), known, sample, np.bincount(toxic.astype(int), minlength=2))
+    else:
+        scored = docs.select("doc_id", F.lit(0.0).alias("score"))
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 

@@ -4,6 +4,7 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from corpus_pipeline import known_language
@@ -11,7 +12,7 @@ from kohyo.llm.decontamination import leaked_items
 from kohyo.llm.language_id import fit_languages, held_out_languages
 from kohyo.llm.license_scan import LICENSES, PHRASES, SENTENCES, detect, rules, scan_licenses
 from kohyo.llm.sanitisation import identifiers, personal_data, personal_data_report, sanitised
-from kohyo.llm.toxicity import held_out_toxicity
+from kohyo.llm.toxicity import BINS, best_thresholds, held_out_toxicity
 
 
 def table(spark, root, name):
@@ -65,6 +66,17 @@ def test_license_phrases_and_rules(spark, odd_docs, no_docs):
     assert scan_licenses(no_docs).count() == 0
 
 
+def test_thresholds_keep_the_proportion_of_classes():
+    counts = np.zeros((1, 2, BINS))
+    counts[0, 0, [100, 500]] = 7000, 1000  # clean texts: some look half toxic
+    counts[0, 1, [500, 900]] = 300, 700
+    natural = best_thresholds(counts, np.array([0, 0]))
+    assert natural[0] > 0.5  # fewer false alarms than a balanced sample would choose
+    assert best_thresholds(counts / [[[8], [1]]], np.array([0, 0]))[0] < 0.5
+    assert best_thresholds(counts / 2, np.array([4000, 500])) == natural
+    assert best_thresholds(counts / [[[1], [2]]], np.array([0, 500])) == natural  # most of the toxic texts went into fitting
+
+
 def shortest(pattern):
     """A text that a license name matches, with each optional part left out and the first of alternatives taken."""
     while pattern != (less := re.sub(r"\(\?:([^()|]*)(?:\|[^()]*)?\)(\??)", lambda m: "" if m[2] else m[1], pattern)):
