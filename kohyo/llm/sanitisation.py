@@ -2,7 +2,7 @@
 
 Identifiers (e-mail and IP addresses, card and phone numbers) are found by
 pattern. The corpus then tells which ordinary terms reveal one of them: a term
-that nearly always stands near the same identifier discloses it even where the
+that nearly always stands in a text with the same identifier discloses it even where the
 identifier itself is missing. Disclosure is the pointwise mutual information of
 term and identifier over the identifier's own information content. Terms above
 one threshold are generalised, above a higher one removed.
@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from kohyo.llm.common import broadcast_if_small, read_table, stored, texts_of
 
-CONTEXT = 60      # characters looked at on either side of an identifier
-SUPPORT = 3       # different contexts in which a term must stand near an identifier
+SUPPORT = 3       # different texts in which a term must stand together with an identifier
 GENERALISE = 0.8  # disclosure from which a term is generalised
 REMOVE = 0.95     # disclosure from which it is removed
 TERM = r"\p{L}{3,}"
@@ -77,25 +76,27 @@ def identifiers(docs: DataFrame) -> DataFrame:
 def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     """``term, disclosure`` of the terms that give an identifier away, from counts over the whole corpus.
 
-    A term is a word of three letters or more, lower-cased. Equal contexts count
-    once, so copies of a document add no evidence. With N documents, a term in
-    ``n_term`` of them and an identifier in ``n_entity`` contexts, ``n_both`` of
-    which hold the term, disclosure is
-    ``log(N * n_both / (n_term * n_entity)) / log(N / n_entity)``.
+    A term is a word of three letters or more, lower-cased, outside identifiers.
+    Equal texts count once, so copies of a document add no evidence. Of N different
+    texts, ``n_term`` hold the term, ``n_entity`` the identifier and ``n_both`` both;
+    disclosure is ``log(N * n_both / (n_term * n_entity)) / log(N / n_entity)``.
     """
-    before = F.regexp_replace(F.expr(f"substring(text, greatest(1, s.start + 1 - {CONTEXT}), least(s.start, {CONTEXT}))"),
-                              r"^\p{L}+", "")
-    after = F.regexp_replace(F.expr(f"substring(text, s.end + 1, {CONTEXT})"), r"\p{L}+$", "")
-    contexts = (found.where(F.size("spans") > 0).select("text", F.explode("spans").alias("s"))
-                .select(F.concat_ws(":", "s.kind", "s.value").alias("entity"), F.concat_ws(" ", before, after).alias("context"))
-                .distinct())
-    terms = contexts.select("entity", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("context"), F.lit(TERM), F.lit(0)))).alias("term"))
-    both = stored(terms.groupBy("entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= SUPPORT), "term-pairs")
+    distinct = stored(texts_of(docs).groupBy(F.xxhash64("text")).agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "distinct-texts")
+    first = broadcast_if_small(distinct)
+    names = F.array_distinct(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["value"])))
+    held = stored(found.where(F.size("spans") > 0).select("doc_id", F.explode(names).alias("entity")).join(first, "doc_id", "left_semi"), "entities")
+    entities = stored(held.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= SUPPORT), "repeated-entities")
+    held = stored(held.join(broadcast_if_small(entities), "entity", "left_semi"), "holding-entities")
+    holding = found.join(broadcast_if_small(stored(held.select("doc_id").distinct(), "holding-texts")), "doc_id", "left_semi")
+    outside = F.regexp_replace(F.lower("text"), r"\[(?:email|ip|card|phone)\]", " ")
+    terms = sanitised(holding).select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all(outside, F.lit(TERM), F.lit(0)))).alias("term"))
+    both = stored(terms.join(broadcast_if_small(held), "doc_id").groupBy("entity", "term").agg(F.count("*").alias("n_both"))
+                  .where(F.col("n_both") >= SUPPORT), "term-pairs")
     wanted = stored(both.select("term").distinct(), "terms")
-    entities = contexts.join(both.select("entity").distinct(), "entity").groupBy("entity").agg(F.count("*").alias("n_entity"))
-    words = (texts_of(docs).select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))).alias("term"))
+    words = (texts_of(docs).join(first, "doc_id", "left_semi")
+             .select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))).alias("term"))
              .join(broadcast_if_small(wanted), "term").groupBy("term").agg(F.count("*").alias("n_term")))
-    total = F.lit(float(docs.count()))
+    total = F.lit(float(distinct.count()))
     disclosure = (F.log(total * F.col("n_both") / (F.col("n_term") * F.col("n_entity")))
                   / F.log(F.greatest(total / F.col("n_entity"), F.lit(1.0001))))
     return stored(both.join(words, "term").join(entities, "entity").groupBy("term").agg(F.max(disclosure).alias("disclosure"))

@@ -142,3 +142,12 @@ def test_leaks_against_all_windows(spark, data_root, odd_docs, no_docs):
     assert {(r.doc_id, r.item_id) for r in leaked_items(docs, items).collect()} == expected != set()
     assert leaked_items(odd_docs, items).isEmpty() and leaked_items(no_docs, items).isEmpty()
     assert leaked_items(docs, items.limit(0)).isEmpty()
+
+
+def test_revealing_terms_count_different_texts(spark):
+    # A made-up person named far from one address, which stands in a fixed signature line; every text has copies.
+    line = " " + "and so on " * 12 + "-- \nWrite to our office at any time: m.low@x.org or visit us in the old town by the river, daily"
+    texts = [f"Marlowe {w}{line}" for w in ["ink", "tea", "oak", "fog"]] + [f"note number {i} about this" for i in range(300)]
+    rows = [(i, text) for i, text in enumerate(text for text in texts for _ in range(13 if "Marlowe" in text else 1))]
+    found = personal_data(spark.createDataFrame(rows + [(9000, "Ask Marlowe.")], "doc_id long, text string"))
+    assert [s.value for s in found.where("doc_id = 9000").first().spans] == ["Marlowe"]
