@@ -99,6 +99,25 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = AS
     return Words(starts, np.flatnonzero(finish) + 1, np.searchsorted(starts, offsets))
 
 
+def word_hashes(data: np.ndarray, words: Words) -> np.ndarray:
+    """A 64-bit hash of every word's bytes."""
+    return SpanHasher(data)(words.starts, words.ends)
+
+
+def join_words(data: np.ndarray, words: Words, kept: np.ndarray) -> pa.Array:
+    """The kept words of each row, joined by one space."""
+    row = words.rows()[kept]
+    led = np.ones(len(row), bool)  # words with another one before them in their row
+    led[:1] = False
+    led[1:] &= row[1:] == row[:-1]
+    sizes = (words.ends - words.starts)[kept] + led
+    ends = np.append(0, np.cumsum(sizes))
+    joined = data[np.arange(ends[-1]) + np.repeat(words.starts[kept] - led - ends[:-1], sizes)]
+    joined[ends[:-1][led]] = 32
+    bounds = ends[np.searchsorted(row, np.arange(len(words.bounds)))].astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(words.bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(joined)])
+
+
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     table = np.arange(256, dtype=np.uint8)
     table[65:91] += 32
@@ -123,10 +142,12 @@ class SpanHasher:
     _powers: tuple[np.ndarray, np.ndarray] | None = None
 
     def __init__(self, data: np.ndarray):
+        """``data`` holds bytes, or 64-bit hashes of larger items such as words."""
         power, self.inverse = self._tables(len(data) + 1)
-        codes = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        if data.dtype == np.uint8:
+            data = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))[data]
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(codes[data] * power[:len(data)], out=self.sums[1:])
+        np.cumsum(data * power[:len(data)], out=self.sums[1:])
 
     @classmethod
     def _tables(cls, length: int) -> tuple[np.ndarray, np.ndarray]:
