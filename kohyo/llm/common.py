@@ -44,6 +44,21 @@ def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
+def collect_bits(positions: DataFrame, power: int) -> np.ndarray:
+    """A bit set of ``2 ** power`` bits, set at the non-negative numbers of the only column; built by Spark in pages of 4 KB."""
+    bit = F.col(positions.columns[0]) + 1
+    pages = (positions.groupBy(F.call_function("bitmap_bucket_number", bit).alias("page"))
+             .agg(F.call_function("bitmap_construct_agg", F.call_function("bitmap_bit_position", bit)).alias("bits")))
+    found = np.zeros(max(1 << power >> 3, 4096), np.uint8)
+    for page, bits in pages.toLocalIterator():
+        found[(page - 1) * 4096:page * 4096] = np.frombuffer(bits, np.uint8)
+    return found
+
+
+def has_bits(bits: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    return (bits[positions >> 3] >> (positions & 7).astype(np.uint8) & 1).astype(bool)
+
+
 def release_memory() -> None:
     """Give freed memory back to the system, so that an idle Python worker leaves it to the next stage."""
     pa.default_memory_pool().release_unused()
