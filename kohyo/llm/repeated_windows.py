@@ -105,9 +105,9 @@ def _open_windows(sketch, power: int) -> Callable[[Iterator[pa.RecordBatch]], It
 def repeated_windows(docs: DataFrame, largest_sketch: int = LARGEST_SKETCH) -> DataFrame:
     """``doc_id, start, windows, repeated``: stretches of repeated window starts, less those marked as not repeated.
 
-    The sketch grows with the text up to a fixed size. Beyond it more anchors look
-    repeated; counting those exactly, in rows of a few bytes, keeps single windows
-    out of the comparison at any size. Windows are compared by anchor and own
+    The sketch grows with the text up to a fixed size. From there on more anchors
+    look repeated than are, so they are then counted exactly, in rows of a few
+    bytes, before their windows are compared. Windows are compared by anchor and own
     hash, 128 bits together. A window that turns out single is sent back by its
     place: there are far fewer of these than of repeated ones, and a key that
     very many windows share is summed up before the shuffle.
@@ -118,8 +118,9 @@ def repeated_windows(docs: DataFrame, largest_sketch: int = LARGEST_SKETCH) -> D
     sketch = spark.sparkContext.broadcast(repeated_counters(texts, power))
     found = stored(texts.mapInArrow(_open_windows(sketch, power), "anchor long, doc_id long, start int, windows array<long>"), "open-windows")
     sketch.unpersist()
-    anchors = stored(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "repeated-anchors")
-    found = found.join(anchors, "anchor", "left_semi")
+    if power == largest_sketch:
+        anchors = stored(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "repeated-anchors")
+        found = stored(found.join(anchors, "anchor", "left_semi"), "open-windows")
     single = (found.select("anchor", "doc_id", "start", F.posexplode("windows").alias("nth", "window"))
               .groupBy("anchor", "window").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min(F.expr("start + nth")).alias("start"))
               .where("n = 1").select("doc_id", "start", F.lit(1).alias("windows"), F.lit(False).alias("repeated")))
