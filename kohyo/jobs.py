@@ -35,12 +35,17 @@ from kohyo.sources.tables import Batch
 
 
 class Study:
-    """Inputs and the lazily built review tables of one batch folder."""
+    """Inputs and the lazily built review tables of one batch folder.
 
-    def __init__(self, spark: SparkSession, data_dir: str, years: Sequence[int] | None = None):
+    ``tables`` names the review tables that will be used, when these are known.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, years: Sequence[int] | None = None,
+                 tables: Sequence[str] | None = None):
         self.spark = spark
         self.batch = Batch(spark, data_dir)
         self.years = years
+        self.tables = tables
 
     @cached_property
     def repairs(self) -> list[tuple[str, str]]:
@@ -57,7 +62,7 @@ class Study:
     @cached_property
     def build(self) -> ReviewBuild:
         return ReviewBuild(self.cells, self.repairs, self.batch.ministries,
-                           self.batch.ministry_aliases, tagged=self.tagged)
+                           self.batch.ministry_aliases, tagged=self.tagged, tables=self.tables)
 
     def table(self, name: str) -> DataFrame:
         return self.build.table(name)
@@ -140,7 +145,7 @@ def project_ids(spark, data_dir):
 
 def common_columns(spark, data_dir):
     """The shared leading columns of every review table (name, ministry, organisation units)."""
-    return Study(spark, data_dir).build.common_columns()
+    return Study(spark, data_dir, tables=[]).build.common_columns()
 
 
 def resolve_ministry_names(spark, data_dir):
@@ -154,7 +159,7 @@ def resolve_ministry_names(spark, data_dir):
 
 def _table_job(name: str):
     def job(spark, data_dir):
-        return Study(spark, data_dir).table(name)
+        return Study(spark, data_dir, tables=[name]).table(name)
     job.__name__ = name
     job.__doc__ = f"The {name} review table, built from the cells."
     return job
@@ -208,14 +213,14 @@ def payee_statistics(spark, data_dir):
 
 def canonical_project_names(spark, data_dir, rewrites=()):
     """Each project name with the keys that link it across years."""
-    s = Study(spark, data_dir)
+    s = Study(spark, data_dir, tables=["projects"])
     names = s.table("projects").select("project_name").unionByName(s.published.select("project_name"))
     return A.canonical_project_names(names, rewrites)
 
 
 def union_releases(spark, data_dir):
     """Budgets of the sheets and of the newer release stacked, columns aligned by name."""
-    s = Study(spark, data_dir)
+    s = Study(spark, data_dir, tables=["budgets"])
     sheet = s.table("budgets").select(
         F.lit("sheet").alias("source"), "review_year", "project_id",
         F.lit(None).cast("string").alias("source_id"), "project_name", "ministry", "budget_year",
@@ -229,7 +234,7 @@ def union_releases(spark, data_dir):
 
 def harmonize_units(spark, data_dir):
     """Amounts of every release in million yen, by declared unit or by magnitude."""
-    s = Study(spark, data_dir)
+    s = Study(spark, data_dir, tables=["budgets"])
     sheet = s.table("budgets").select("review_year", "budget_year", "project_name", "initial", "executed")
     raw = P.normalize_published_budgets(s.batch.published_budgets, s.repairs, unit="million_yen") \
         .select(F.lit(2024).alias("review_year"), "budget_year", "project_name", "initial", "executed")
@@ -251,28 +256,28 @@ def harmonize_units(spark, data_dir):
 
 def current_budgets(spark, data_dir):
     """Budget rows whose budget year is the review year (no restatements)."""
-    return Study(spark, data_dir).current
+    return Study(spark, data_dir, tables=["budgets"]).current
 
 
 def keyword_cohort(spark, data_dir, keywords=A.DEFAULT_KEYWORDS):
     """Projects whose name or purpose contains a keyword, with the keyword matched."""
-    return A.keyword_cohort(Study(spark, data_dir).table("projects"), keywords)
+    return A.keyword_cohort(Study(spark, data_dir, tables=["projects"]).table("projects"), keywords)
 
 
 def flag_recurring(spark, data_dir, patterns=A.RECURRING_PATTERNS, marked=A.RECURRING_MARKED):
     """Each project flagged when its canonical name marks a standing programme."""
-    return A.flag_recurring(Study(spark, data_dir).table("projects"), patterns, marked)
+    return A.flag_recurring(Study(spark, data_dir, tables=["projects"]).table("projects"), patterns, marked)
 
 
 def enrich_budgets(spark, data_dir):
     """Current budgets with the project's name, ministry and source workbook attached."""
-    s = Study(spark, data_dir)
+    s = Study(spark, data_dir, tables=["budgets", "projects"])
     return A.enrich_budgets(s.current, s.table("projects"), s.build.ids)
 
 
 def cohort_budget(spark, data_dir, keywords=A.DEFAULT_KEYWORDS, years=None):
     """Per review year: cohort projects and their summed current initial budget."""
-    s = Study(spark, data_dir)
+    s = Study(spark, data_dir, tables=["budgets", "projects"])
     cohort = A.keyword_cohort(s.table("projects"), keywords)
     ys = A.years_frame(spark, years) if years is not None else s.present_years()
     return A.cohort_budget(cohort, s.current, ys)
@@ -285,74 +290,74 @@ def year_over_year(spark, data_dir, keywords=A.DEFAULT_KEYWORDS, years=None):
 
 def ministry_budget(spark, data_dir, year=None):
     """Distinct projects and initial budget per ministry for one review year (default: latest)."""
-    s = Study(spark, data_dir)
+    s = Study(spark, data_dir, tables=["budgets", "organizations", "projects"])
     y = year if year is not None else s.latest_year()
     return A.ministry_budget(s.table("projects"), s.table("organizations"), s.table("budgets"), y)
 
 
 def execution_by_verdict(spark, data_dir, year=None):
     """Rows and mean execution rate per review-team verdict for one review year."""
-    s = Study(spark, data_dir)
+    s = Study(spark, data_dir, tables=["budgets", "evaluations"])
     y = year if year is not None else s.latest_year()
     return A.execution_by_verdict(s.table("evaluations"), s.current, y)
 
 
 def yearly_volume(spark, data_dir):
     """Per review year: projects, budget rows, payee rows, workbooks and cells."""
-    s = Study(spark, data_dir)
+    s = Study(spark, data_dir, tables=["budgets", "payees"])
     return A.yearly_volume(s.build.ids, s.table("budgets"), s.table("payees"), s.build.review_cells)
 
 
 def yearly_budget_summary(spark, data_dir):
     """Per review year: current budget totals, execution percent and extremes."""
-    s = Study(spark, data_dir)
+    s = Study(spark, data_dir, tables=["budgets"])
     return A.yearly_budget_summary(s.current, s.present_years())
 
 
 def yearly_spending_summary(spark, data_dir):
     """Per review year: payee rows, total, mean, maximum and smallest positive amount."""
-    return A.yearly_spending_summary(Study(spark, data_dir).table("payees"))
+    return A.yearly_spending_summary(Study(spark, data_dir, tables=["payees"]).table("payees"))
 
 
 def measure_totals(spark, data_dir):
     """Per year and amount measure: total, positive-value statistics and unit-suspicion flags."""
-    s = Study(spark, data_dir)
+    s = Study(spark, data_dir, tables=["budgets", "payees"])
     return A.measure_totals(s.table("budgets"), s.table("payees"), BUDGET_MEASURES)
 
 
 def multi_year_averages(spark, data_dir):
     """Unweighted multi-year means of the yearly budget and spending summaries."""
-    s = Study(spark, data_dir)
+    s = Study(spark, data_dir, tables=["budgets", "payees"])
     return A.multi_year_averages(A.yearly_budget_summary(s.current, s.present_years()),
                                  A.yearly_spending_summary(s.table("payees")))
 
 
 def budget_matrix(spark, data_dir, years=None):
     """Project name by review year matrix of summed current initial budget."""
-    s = Study(spark, data_dir)
+    s = Study(spark, data_dir, tables=["budgets"])
     ys = years if years is not None else s.present_year_list()
     return A.budget_matrix(s.current, ys)
 
 
 def project_lifespans(spark, data_dir):
     """Per project name: distinct review years, first and last year, persistence flags."""
-    return A.project_lifespans(Study(spark, data_dir).table("projects"))
+    return A.project_lifespans(Study(spark, data_dir, tables=["projects"]).table("projects"))
 
 
 def persistent_by_ministry(spark, data_dir):
     """Per ministry, the project names present in every review year (or all but one)."""
-    p = Study(spark, data_dir).table("projects")
+    p = Study(spark, data_dir, tables=["projects"]).table("projects")
     return A.persistent_by_ministry(p, A.persistent_names(A.project_lifespans(p)))
 
 
 def latest_attributes(spark, data_dir):
     """Per project name, its latest known start year and ministry."""
-    return A.latest_attributes(Study(spark, data_dir).table("projects"))
+    return A.latest_attributes(Study(spark, data_dir, tables=["projects"]).table("projects"))
 
 
 def decade_statistics(spark, data_dir, year=None):
     """Persistent projects by start decade with statistics of their budget in one year."""
-    s = Study(spark, data_dir)
+    s = Study(spark, data_dir, tables=["budgets", "projects"])
     p = s.table("projects")
     y = year if year is not None else s.latest_year()
     return A.decade_statistics(A.persistent_names(A.project_lifespans(p)), A.latest_attributes(p),
@@ -371,22 +376,22 @@ def _baseline(s: Study, base, years) -> DataFrame:
 
 def baseline_change(spark, data_dir, base=None, years=None):
     """Per every-year name, the change of current initial budget against a base year."""
-    return _baseline(Study(spark, data_dir), base, years)
+    return _baseline(Study(spark, data_dir, tables=["budgets"]), base, years)
 
 
 def change_summary(spark, data_dir, base=None, years=None):
     """Counts of names up, down or flat against the base year, with mean and median percent."""
-    return A.change_summary(_baseline(Study(spark, data_dir), base, years))
+    return A.change_summary(_baseline(Study(spark, data_dir, tables=["budgets"]), base, years))
 
 
 def largest_movers(spark, data_dir, base=None, years=None):
     """The largest risers and fallers of the base-year change analysis."""
-    return A.largest_movers(_baseline(Study(spark, data_dir), base, years))
+    return A.largest_movers(_baseline(Study(spark, data_dir, tables=["budgets"]), base, years))
 
 
 def cohort_roster(spark, data_dir, keywords=A.DEFAULT_KEYWORDS, year=None):
     """Per cohort name: first and last year, years present, first ministry and budget in a year."""
-    s = Study(spark, data_dir)
+    s = Study(spark, data_dir, tables=["budgets", "projects"])
     p = s.table("projects")
     y = year if year is not None else s.latest_year()
     return A.cohort_roster(A.keyword_cohort(p, keywords), p, s.current, y)
@@ -394,7 +399,7 @@ def cohort_roster(spark, data_dir, keywords=A.DEFAULT_KEYWORDS, year=None):
 
 def cohort_leaders(spark, data_dir, keywords=A.DEFAULT_KEYWORDS, year=None, n=5):
     """A cohort's largest projects in a year, with their current budget in every year."""
-    s = Study(spark, data_dir)
+    s = Study(spark, data_dir, tables=["budgets", "projects"])
     p = s.table("projects")
     y = year if year is not None else s.latest_year()
     roster = A.cohort_roster(A.keyword_cohort(p, keywords), p, s.current, y)
@@ -403,7 +408,7 @@ def cohort_leaders(spark, data_dir, keywords=A.DEFAULT_KEYWORDS, year=None, n=5)
 
 def budget_history(spark, data_dir, keys=None):
     """Every restatement of each (ministry, name) key's budget, numbered in time order."""
-    return A.budget_history(Study(spark, data_dir).table("budgets"), keys)
+    return A.budget_history(Study(spark, data_dir, tables=["budgets"]).table("budgets"), keys)
 
 
 def budget_history_keys(spark, data_dir):
@@ -412,7 +417,7 @@ def budget_history_keys(spark, data_dir):
     Listed ministries and names are cleaned and resolved like those of the
     sheets; a project listed several times counts once.
     """
-    s = Study(spark, data_dir)
+    s = Study(spark, data_dir, tables=["budgets"])
     listed = s.batch.tracked_projects.select(
         clean_column(F.col("ministry"), s.repairs).alias("raw_ministry"),
         A.name_key(clean_column(F.col("project_name"), s.repairs)).alias("name_key"))
@@ -422,22 +427,22 @@ def budget_history_keys(spark, data_dir):
 
 def budget_jumps(spark, data_dir):
     """Adjacent restated initial budgets of one key that jump more than tenfold."""
-    return A.budget_jumps(A.budget_history(Study(spark, data_dir).table("budgets"))).drop("review_year")
+    return A.budget_jumps(A.budget_history(Study(spark, data_dir, tables=["budgets"]).table("budgets"))).drop("review_year")
 
 
 def project_continuity(spark, data_dir):
     """For adjacent review years: (ministry, name) keys continued, new and ended."""
-    return A.project_continuity(Study(spark, data_dir).table("budgets"))
+    return A.project_continuity(Study(spark, data_dir, tables=["budgets"]).table("budgets"))
 
 
 def present_every_year(spark, data_dir):
     """The (ministry, name) keys found in every loaded review year."""
-    return A.present_every_year(Study(spark, data_dir).table("budgets"))
+    return A.present_every_year(Study(spark, data_dir, tables=["budgets"]).table("budgets"))
 
 
 def budget_continuity_report(spark, data_dir):
     """Continuity of keys per pair of years, with the budget jumps landing in the later year."""
-    b = Study(spark, data_dir).table("budgets")
+    b = Study(spark, data_dir, tables=["budgets"]).table("budgets")
     cont = A.project_continuity(b)
     jumps = A.budget_jumps(A.budget_history(b)).groupBy("review_year").agg(
         F.count_if(F.col("severity") == "HIGH").alias("high_jumps"),
@@ -450,12 +455,12 @@ def budget_continuity_report(spark, data_dir):
 
 def top_payees_per_project(spark, data_dir, n=10):
     """Each project's largest payees by amount, ranked."""
-    return A.top_payees_per_project(Study(spark, data_dir).table("payees"), n)
+    return A.top_payees_per_project(Study(spark, data_dir, tables=["payees"]).table("payees"), n)
 
 
 def largest_projects(spark, data_dir, n=20, exclude_recurring=False):
     """The largest current budgets per review year, optionally without standing programmes."""
-    s = Study(spark, data_dir)
+    s = Study(spark, data_dir, tables=["budgets", "projects"])
     exclude = None
     if exclude_recurring:
         exclude = A.flag_recurring(s.table("projects")).where("recurring")
@@ -464,7 +469,7 @@ def largest_projects(spark, data_dir, n=20, exclude_recurring=False):
 
 def top_payees(spark, data_dir, n=20):
     """Payees with the largest total amount over all years, with row counts."""
-    return A.top_payees(Study(spark, data_dir).table("payees"), n)
+    return A.top_payees(Study(spark, data_dir, tables=["payees"]).table("payees"), n)
 
 
 def category_shares(spark, data_dir, table="projects", column="ministry", n=None):
@@ -474,7 +479,7 @@ def category_shares(spark, data_dir, table="projects", column="ministry", n=None
 
 def project_dossier(spark, data_dir, name="", key=None):
     """Per project matching a name or key: budget, execution ratio, top payees and child counts."""
-    s = Study(spark, data_dir)
+    s = Study(spark, data_dir, tables=["budget_items", "budgets", "expense_uses", "multi_year_contracts", "payees", "projects", "related_projects"])
     children = {
         "payee_rows": s.table("payees"), "budget_item_rows": s.table("budget_items"),
         "expense_rows": s.table("expense_uses"), "contract_rows": s.table("multi_year_contracts"),
@@ -488,14 +493,14 @@ def project_dossier(spark, data_dir, name="", key=None):
 
 def yearly_issues(spark, data_dir):
     """Implausible yearly budget and spending figures, naming the largest project."""
-    s = Study(spark, data_dir)
+    s = Study(spark, data_dir, tables=["budgets", "payees"])
     return Q.yearly_issues(A.yearly_budget_summary(s.current, s.present_years()),
                            A.yearly_spending_summary(s.table("payees")), s.current)
 
 
 def row_issues(spark, data_dir):
     """Per budget row: over-execution, huge budget, far-future year, missing name or ministry."""
-    return Q.row_issues(Study(spark, data_dir).table("budgets"))
+    return Q.row_issues(Study(spark, data_dir, tables=["budgets"]).table("budgets"))
 
 
 def quality_report(spark, data_dir, out=None):
@@ -503,7 +508,7 @@ def quality_report(spark, data_dir, out=None):
 
     The register is written under ``out`` or a new shared folder.
     """
-    s = Study(spark, data_dir)
+    s = Study(spark, data_dir, tables=["budgets", "payees"])
     yearly = Q.yearly_issues(A.yearly_budget_summary(s.current, s.present_years()),
                              A.yearly_spending_summary(s.table("payees")), s.current)
     root = out or fresh_output_dir(spark, "issue-register")
@@ -734,7 +739,7 @@ def historical_budget_report(spark, data_dir, base=None, n=1):
 
     Exact copies of a row in the newer release count once.
     """
-    s = Study(spark, data_dir)
+    s = Study(spark, data_dir, tables=["budgets", "projects"])
     release = s.published.dropDuplicates().select(
         F.lit(PUBLISHED_REVIEW_YEAR).alias("review_year"),
         F.col("project_id").try_cast("long").alias("project_id"), "project_name", "ministry",

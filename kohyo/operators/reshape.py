@@ -20,7 +20,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,14 +75,15 @@ class ReviewBuild:
     """The review tables of a set of cells, built lazily and shared between tables.
 
     ``cells`` is the output of ``cells_by_year``; ``repairs`` the ordered
-    spelling rules.  Frames every table shares are materialised once: the
-    per-column ones (catalog, spec, cleaned headers), the source rows and the
-    project IDs as reliable checkpoints, the slot records and shared columns
-    persisted.
+    spelling rules.  Frames every table shares are written once to the shared
+    checkpoint folder and read back; nothing stays cached in the session.
+    ``tables`` names the tables that will be asked for (default: all), so that
+    cells which feed only other tables are dropped at the first join.
     """
 
     def __init__(self, cells: DataFrame, repairs: Sequence[tuple[str, str]],
-                 ministries: DataFrame, aliases: DataFrame, tagged: DataFrame | None = None):
+                 ministries: DataFrame, aliases: DataFrame, tagged: DataFrame | None = None,
+                 tables: Sequence[str] | None = None):
         self.cells = cells
         # The same cells before deduplication, when available: per-column and per-row
         # summaries aggregate them inside each task instead of shuffling every cell.
@@ -91,34 +91,30 @@ class ReviewBuild:
         self.repairs = list(repairs)
         self.ministries = ministries
         self.aliases = aliases
-
-    def _keep(self, df: DataFrame) -> DataFrame:
-        """Keep a large shared frame (slot records, shared columns) for every table of the build."""
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
+        self.tables = None if tables is None else {"common", *tables}
 
     @staticmethod
-    def _small(df: DataFrame) -> DataFrame:
-        """Materialise a frame that grows with columns or project rows, not with cells.
+    def _stored(df: DataFrame, *folders: str) -> DataFrame:
+        """Write a shared frame once, in one folder for each value of ``folders``, and read it back.
 
-        It is written once to the shared checkpoint folder, which survives
-        executor loss, and read back. A checkpoint would keep the size estimate
-        of the cells it came from; the files' own size lets Spark broadcast the
-        frame when it is small, before any cell is shuffled.
+        The shared checkpoint folder survives executor loss. A checkpoint would
+        keep the size estimate of the cells the frame came from; the files' own
+        size lets Spark broadcast it when it is small, before any cell is shuffled.
         """
         path = fresh_output_dir(df.sparkSession, "frame")
-        df.write.parquet(path)
+        df.write.partitionBy(*folders).parquet(path)
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
     # -- catalog, routing and header rules --------------------------------------------------
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return self._small(column_catalog(self.tagged))
+        return self._stored(column_catalog(self.tagged))
 
     @cached_property
     def source_rows(self) -> DataFrame:
         """Distinct (review_year, file, sheet, row): feeds routing and project IDs."""
-        return self._small(self.tagged.select("review_year", "file", "sheet", "row").distinct())
+        return self._stored(self.tagged.select("review_year", "file", "sheet", "row").distinct())
 
     @cached_property
     def routes(self) -> DataFrame:
@@ -150,7 +146,7 @@ class ReviewBuild:
     @cached_property
     def cleaned_headers(self) -> DataFrame:
         """(review_year, file, sheet, position, header, h): every review-sheet column, cleaned."""
-        return self._small(self.headers.select(
+        return self._stored(self.headers.select(
             "review_year", "file", "sheet", "position", "header",
             clean_column(F.col("header"), self.repairs).alias("h")))
 
@@ -177,7 +173,7 @@ class ReviewBuild:
         winner = (F.col("pick") == "each") | \
                  ((F.col("pick") == "first") & (F.col("position") == F.col("_first"))) | \
                  ((F.col("pick") == "last") & (F.col("position") == F.col("_last")))
-        return self._small(ranked.where(winner).drop("_first", "_last"))
+        return self._stored(ranked.where(winner).drop("_first", "_last"))
 
     # -- slot records and project rows ------------------------------------------------------
 
@@ -189,27 +185,29 @@ class ReviewBuild:
         it first drops every other cell before the one shuffle of cell text.
         Repeated cells are removed after hash partitioning by source row, and the
         grouping into slots, keyed by a superset of that key, needs no further
-        shuffle.
+        shuffle. Records are stored by table, so each table reads only its own.
         """
-        spec = small_lookup(self.spec.select("file", "sheet", "position", "tbl", "field", "block", "slot"))
+        used = self.spec if self.tables is None else self.spec.where(F.col("tbl").isin(sorted(self.tables)))
+        spec = small_lookup(used.select("file", "sheet", "position", "tbl", "field", "block", "slot"))
         matched = self.tagged.select("review_year", "file", "sheet", "row", "position", "value") \
             .join(spec, ["file", "sheet", "position"], "inner") \
             .repartition(*ROW_KEY) \
             .dropDuplicates([*ROW_KEY, "position", "tbl", "field", "block", "slot"]) \
             .withColumn("value", clean_column(F.col("value"), self.repairs))
-        return self._keep(
+        return self._stored(
             matched.groupBy("tbl", "review_year", "file", "sheet", "row", "block", "slot").agg(
-                F.array_sort(F.collect_list(F.struct("position", "field", "value"))).alias("cells"))
-        )
+                F.array_sort(F.collect_list(F.struct("position", "field", "value"))).alias("cells")), "tbl")
 
     def table_slots(self, tbl: str) -> DataFrame:
+        if self.tables is not None and tbl not in self.tables:
+            raise ValueError(f"this build reads the tables {sorted(self.tables)}, not {tbl}")
         return self.slots.where(F.col("tbl") == tbl)
 
     @cached_property
     def ids(self) -> DataFrame:
         review_rows = self.source_rows.join(small_lookup(self.review_sheets.select("file", "sheet")),
                                             ["file", "sheet"], "left_semi")
-        return self._small(project_ids(review_rows))
+        return self._stored(project_ids(review_rows))
 
     @cached_property
     def common(self) -> DataFrame:
@@ -223,7 +221,7 @@ class ReviewBuild:
         )
         rows = self.ids.join(fields, ROW_KEY, "left")
         resolved = resolve_ministry(rows, self.aliases, self.ministries)
-        return self._keep(resolved.select(
+        return self._stored(resolved.select(
             F.lit("レビューシート").alias("sheet_type"), "review_year", "project_id", "project_name",
             "ministry_order", F.col("ministry").alias("policy_ministry"), "ministry",
             "bureau", "department", "section", "office", "team", "unit",

@@ -7,9 +7,8 @@ year untouched; a run stopped part way can be re-run for the missing years and
 ends in the same state as one full run.  A table with no rows in a year writes
 no folder for it.
 
-The slot records and project rows that all twelve tables share are persisted
-once for the run (memory, spilling to disk), so the cells are scanned and
-cleaned once rather than twelve times.
+The slot records and project rows that all twelve tables share are stored once
+for the run, so the cells are scanned and cleaned once rather than twelve times.
 """
 
 from __future__ import annotations
@@ -84,34 +83,25 @@ def build_review_tables(build: ReviewBuild, root: str, fmt: str = "parquet",
 
     ``years`` names the review years being rebuilt.  A rebuilt year in which a
     table now has no rows must not keep that table's earlier rows, so its year
-    folder, when one exists, is overwritten with an empty dataset.  The shared
-    inputs are persisted for the run and released at the end.
+    folder, when one exists, is overwritten with an empty dataset.
     """
-    shared = [build.spec, build.slots, build.ids, build.common]
-    for df in shared:
-        df.persist()
     spark = build.cells.sparkSession
     written = []
-    try:
-        for name in tables:
-            table = build.table(name).persist()
-            path = os.path.join(root, name)
-            write_table(table, path, fmt)
-            if years is not None:
-                # One row per year present: a list bounded by the number of review years.
-                present = {r[0] for r in table.select("review_year").distinct().collect()}
-                for year in sorted(set(years) - present):
-                    folder = os.path.join(path, f"review_year={year}")
-                    if _exists(spark, folder):
-                        empty = table.where(F.lit(False)).drop("review_year")
-                        writer = empty.write.mode("overwrite")
-                        (writer.option("header", True).csv(folder) if fmt == "csv"
-                         else writer.parquet(folder))
-            table.unpersist()
-            written.append(name)
-    finally:
-        for df in shared:
-            df.unpersist()
+    for name in tables:
+        table = build.table(name)
+        path = os.path.join(root, name)
+        write_table(table, path, fmt)
+        if years is not None:
+            # One row per year present: a list bounded by the number of review years.
+            present = {r[0] for r in table.select("review_year").distinct().collect()}
+            for year in sorted(set(years) - present):
+                folder = os.path.join(path, f"review_year={year}")
+                if _exists(spark, folder):
+                    empty = table.where(F.lit(False)).drop("review_year")
+                    writer = empty.write.mode("overwrite")
+                    (writer.option("header", True).csv(folder) if fmt == "csv"
+                     else writer.parquet(folder))
+        written.append(name)
     return written
 
 
