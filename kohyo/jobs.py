@@ -21,6 +21,7 @@ from kohyo.operators import cleaning as C
 from kohyo.operators import published as P
 from kohyo.operators import profiling as R
 from kohyo.operators import quality as Q
+from kohyo.operators import releases as L
 from kohyo.operators import search as S
 from kohyo.operators import vocabulary as V
 from kohyo.plans import build as B
@@ -29,7 +30,7 @@ from kohyo.sources.cells import cells_by_year as _cells_by_year
 from kohyo.sources.cells import tag_review_year
 from kohyo.sources.cells import column_catalog as _column_catalog
 from kohyo.operators.stats import with_constants
-from kohyo.session import fresh_output_dir
+from kohyo.session import fresh_output_dir, stored
 from kohyo.streaming import incremental as I
 from kohyo.sources.tables import Batch
 
@@ -252,6 +253,46 @@ def harmonize_units(spark, data_dir):
         "unit_factor")
 
 
+# -- all releases ----------------------------------------------------------------------------
+
+def _budgets_of_all_releases(s: Study) -> DataFrame:
+    return L.budgets_of_all_releases(s.table("budgets"), s.published, PUBLISHED_REVIEW_YEAR,
+                                     s.batch.ministry_aliases, s.batch.ministries)
+
+
+def _payments_of_all_releases(s: Study) -> DataFrame:
+    return L.payments_of_all_releases(s.table("payees"), P.normalize_published_payees(s.batch.published_payees, s.repairs),
+                                      PUBLISHED_REVIEW_YEAR)
+
+
+def budget_time_series(spark, data_dir):
+    """One budget series per project: for every budget year the figures of the latest review that reports it."""
+    return L.budget_time_series(_budgets_of_all_releases(Study(spark, data_dir, tables=["budgets"])))
+
+
+def renamed_projects(spark, data_dir):
+    """Each project that ends between two reviews, with the most similar new name of its ministry."""
+    return L.renamed_projects(_budgets_of_all_releases(Study(spark, data_dir, tables=["budgets"])))
+
+
+def project_successors(spark, data_dir):
+    """Where each project of each review year leads, through continuations and renames."""
+    releases = _budgets_of_all_releases(Study(spark, data_dir, tables=["budgets"]))
+    return L.project_successors(releases, stored(L.renamed_projects(releases), "renamed"))
+
+
+def payee_register(spark, data_dir):
+    """What every payee received per review year, a payee being known by its corporate number or else by name."""
+    return L.payee_register(_payments_of_all_releases(Study(spark, data_dir, tables=["payees"])))
+
+
+def single_bid_report(spark, data_dir):
+    """Per ministry and review year, how many contracts drew only one bidder, with amounts and award rates."""
+    s = Study(spark, data_dir, tables=["payees"])
+    return L.single_bid_report(L.payment_ministries(_payments_of_all_releases(s), s.build.common,
+                                                    s.batch.ministry_aliases, s.batch.ministries))
+
+
 # -- filters, joins and summaries ------------------------------------------------------------
 
 def current_budgets(spark, data_dir):
