@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ from kohyo.operators import releases as L
 from kohyo.operators import search as S
 from kohyo.operators import vocabulary as V
 from kohyo.plans import build as B
+from kohyo.plans import publish as W
 from kohyo.operators.reshape import BUDGET_MEASURES, ReviewBuild, resolve_ministry
 from kohyo.sources.cells import cells_by_year as _cells_by_year
 from kohyo.sources.cells import tag_review_year
@@ -673,21 +674,39 @@ _PROFILE_ORDER = {
 }
 
 
+def _profiles(s: Study, root: str) -> tuple[DataFrame, DataFrame]:
+    """Column profiles of the twelve tables, stored under ``root``, and their JSON documents, written there too."""
+    tables = {name: s.table(name) for name in _PROFILE_ORDER}
+    frames = [R.profile_table(table, name, _PROFILE_ORDER[name]) for name, table in tables.items()]
+    reduce(DataFrame.unionByName, frames).write.parquet(f"{root}/profile")
+    profile = s.spark.read.parquet(f"{root}/profile")
+    documents = stored(W.profile_documents(profile, {name: table.columns for name, table in tables.items()}), "documents")
+    W.write_profile_documents(documents, f"{root}/documents")
+    return profile, documents
+
+
 def profile_release_tables(spark, data_dir, out=None):
     """Profile every column of every built table per review year.
 
-    The profiles are also written as JSON, under ``out`` or a new shared folder.
+    The profiles are also written as JSON documents, under ``out`` or a new shared folder.
+    """
+    return _profiles(Study(spark, data_dir), out or fresh_output_dir(spark, "profiles"))[0]
+
+
+def write_profiles(spark, data_dir, out=None):
+    """The profiles of all built tables as JSON: a document per table and review year, and one with all of them.
+
+    Each document is a file under ``out``, or a new shared folder, and a row of the result.
     """
+    return _profiles(Study(spark, data_dir), out or fresh_output_dir(spark, "profiles"))[1]
+
+
+def export_release_files(spark, data_dir, out=None):
+    """The twelve tables as CSV files in the published layout, one per table and review year; one row per file."""
     s = Study(spark, data_dir)
-    frames = [R.profile_table(s.table(name), name, order) for name, order in _PROFILE_ORDER.items()]
-    profile = frames[0]
-    for f in frames[1:]:
-        profile = profile.unionByName(f)
-    root = out or fresh_output_dir(spark, "profiles")
-    profile.write.parquet(f"{root}/profile")
-    profile = spark.read.parquet(f"{root}/profile")
-    R.write_profiles(profile, root)
-    return profile
+    root = fresh_output_dir(spark, "review-tables")
+    B.build_review_tables(s.build, root)
+    return W.export_release_files(spark, root, s.build.common, out or fresh_output_dir(spark, "release-files"))
 
 
 # -- vocabulary --------------------------------------------------------------------------------

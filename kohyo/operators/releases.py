@@ -6,6 +6,8 @@ by ministry and name; payees by corporate number, else by name.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,44 +58,52 @@ def compared_name(name):
     return F.regexp_replace(F.regexp_replace(name, r"\([^)]*\)", ""), r"(?U)\s+", "")
 
 
-def _grams(name, size: int, step: int):
-    """Character groups of ``size`` that start at every ``step``-th character; spaces fill up the last ones."""
-    starts = F.sequence(F.lit(1), F.length(name), F.lit(step))
-    return F.array_distinct(F.transform(starts, lambda i: F.substring(F.concat(name, F.lit(" " * (size - 1))), i, F.lit(size))))
+def _rarest_first(*sides: DataFrame) -> list[DataFrame]:
+    """The sides with ``letters``: the characters of ``bare``, the rarest of all sides first, repeated ones numbered."""
+    before = lambda i: F.substring("bare", F.lit(1), i)
+    nth = lambda c, i: F.length(before(i)) - F.length(F.replace(before(i), c, F.lit("")))
+    # A name of one character gets a second one, so that every name has two.
+    letter = F.transform(F.split(F.rpad("bare", F.greatest(F.length("bare"), F.lit(2)), F.lit(" ")), ""),
+                         lambda c, i: F.concat(c, nth(c, i).cast("string")))
+    sides = [stored(side.withColumn("id", F.monotonically_increasing_id()).withColumn("letter", letter), "names") for side in sides]
+    single = [side.select("id", F.explode("letter").alias("letter")) for side in sides]
+    often = stored(reduce(DataFrame.unionByName, single).groupBy("letter").agg(F.count("*").alias("n")), "letters")
+    ordered = [letters.join(often, "letter").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "letter"))).alias("letters")) for letters in single]
+    return [stored(side.drop("letter").join(order.withColumn("letters", F.col("letters.letter")), "id").drop("id"), "names")
+            for side, order in zip(sides, ordered)]
+
+
+def _pairs_of_letters(size: int):
+    """All pairs among a name's rarest characters, as many as names more than 1 - 1/size alike need."""
+    rare = F.slice("letters", F.lit(1), (F.ceil(F.length("bare") / size) + 1).cast("int"))
+    return F.explode(F.flatten(F.transform(rare, lambda a, i: F.transform(F.slice(rare, i + 2, F.size("letters")), lambda b: F.concat(a, b)))))
 
 
 def most_similar(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """``keys, left_name, right_name, similarity``: for each left name its best partner above 0.5, if any.
 
-    Similarity is one minus the edit distance over the length of the longer name.
-    Names that are more than 1 - 1/g alike have fewer edits than the longer one has
-    successive groups of g characters, so one of these groups stands unchanged in
-    the other name. Candidates are therefore found by shared groups, long ones
-    first: a name that finds a partner among groups of eight or four characters has
-    its best one, and only the others are compared by groups of two.
+    Similarity is one minus the edit distance over the length L of the longer
+    name. Names more than 1 - 1/g alike differ by fewer than L / g edits, so they
+    share all but that many characters. With all characters in one order, rarest
+    first, two of the shared ones are among the first ceil(L / g) + 1 of either
+    name. Only names that share such a pair are compared; endings that nearly all
+    names have bring none together. Close partners come first (g = 4): whoever finds
+    one has the best, and only the other names are compared more loosely (g = 2).
     """
-    open_ = left.select(*keys, F.col("name").alias("left_name"), compared_name(F.col("name")).alias("l")).where("l <> ''")
-    partners = right.select(*keys, F.col("name").alias("right_name"), compared_name(F.col("name")).alias("r")).where("r <> ''")
-    found = None
-    longest = F.greatest(F.length("l"), F.length("r"))
-    for size in (8, 4, 2):
-        allowed = (F.ceil(longest / size) - 1).cast("int")
-        near = (F.abs(F.length("l") - F.length("r")) <= allowed)
-        ours, theirs = [F.length("l") >= F.length("r"), F.length("r") > F.length("l")]
-        pairs = None
-        for longer, steps in ((ours, (size, 1)), (theirs, (1, size))):  # the longer name gives the successive groups
-            one = open_.withColumn("gram", F.explode(_grams(F.col("l"), size, steps[0])))
-            other = partners.withColumn("gram", F.explode(_grams(F.col("r"), size, steps[1])))
-            some = one.join(other, [*keys, "gram"]).where(longer & near)
-            pairs = some if pairs is None else pairs.unionByName(some)
-        best = (pairs.withColumn("longest", longest).withColumn("edits", F.expr(f"levenshtein(l, r, cast(ceil(longest / {size}) - 1 as int))"))
+    named = lambda df, name: df.select(*keys, F.col("name").alias(name), compared_name(F.col("name")).alias("bare")).where("bare <> ''")
+    open_, partners = _rarest_first(named(left, "left_name"), named(right, "right_name"))
+    found = []
+    for size in (4, 2):
+        ours = open_.select(*keys, "left_name", F.col("bare").alias("l"), _pairs_of_letters(size).alias("pair"))
+        theirs = partners.select(*keys, "right_name", F.col("bare").alias("r"), _pairs_of_letters(size).alias("pair"))
+        best = (ours.join(theirs, [*keys, "pair"]).withColumn("longest", F.greatest(F.length("l"), F.length("r")))
+                .withColumn("edits", F.expr(f"levenshtein(l, r, cast(ceil(longest / {size}) - 1 as int))"))
                 .where("edits >= 0")  # -1: more edits than allowed
                 .groupBy(*keys, "left_name").agg(F.min(F.struct((F.col("edits") / F.col("longest")).alias("part"), "right_name", "edits", "longest")).alias("best"))
                 .select(*keys, "left_name", "best.right_name", F.expr("1 - best.edits / best.longest").alias("similarity")))
-        best = stored(best, "similar-names")
-        found = best if found is None else found.unionByName(best)
-        open_ = open_.join(best, [*keys, "left_name"], "left_anti")
-    return found
+        found.append(stored(best, "similar-names"))
+        open_ = open_.join(found[-1], [*keys, "left_name"], "left_anti")
+    return reduce(DataFrame.unionByName, found)
 
 
 def renamed_projects(releases: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def written_counts(spark: SparkSession, root: str, tables: Iterable[str] = TABLE
     frames = []
     for name in tables:
         path = os.path.join(root, name)
-        if not _has_data(spark, path):
+        if not has_data(spark, path):
             continue
         df = spark.read.parquet(path)
         if years is not None:
@@ -66,7 +66,7 @@ def written_counts(spark: SparkSession, root: str, tables: Iterable[str] = TABLE
     return out
 
 
-def _has_data(spark: SparkSession, path: str) -> bool:
+def has_data(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds at least one year folder (an empty table writes none)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -1,13 +1,11 @@
-"""Sources and sinks: archives with CSV members, CSV export read back, JSON profiles."""
+"""Sources and sinks: archives with CSV members, and CSV export read back."""
 
 import io
-import json
 import os
 import tempfile
 import zipfile
 from decimal import Decimal
 
-from kohyo.operators.profiling import write_profiles
 from kohyo.plans.build import write_table
 from kohyo.sources.tables import read_sheets
 from kohyo.sources.workbooks import cells_of, ingest_errors, ingest_workbooks
@@ -47,22 +45,3 @@ def test_csv_export_round_trip(spark):
     back = read_sheets(spark, [path])
     got = sorted((int(r.review_year), r.project_id, r.name, r.amount, r.note) for r in back.collect())
     assert got == [(2020, "1", "名前\n改行あり", "1.500000", None), (2021, "2", " 前後の空白 ", None, "x")]
-
-
-def test_profiles_written_per_table_and_combined_with_nan_as_null(spark):
-    rows = [("budgets", 2020, "initial", float("nan"), 1.0), ("payees", 2020, "amount", 2.0, float("inf"))]
-    profile = spark.createDataFrame(rows, "table_name string, review_year int, column_name string, "
-                                          "mean_value double, max_value double")
-    out = tempfile.mkdtemp(prefix="kohyo-prof-")
-    write_profiles(profile, out)
-    folders = sorted(n for n in os.listdir(os.path.join(out, "by_table")) if n.startswith("table_name="))
-    assert folders == ["table_name=budgets", "table_name=payees"]
-    lines = []
-    for root, _, files in os.walk(os.path.join(out, "all")):
-        for f in files:
-            if f.endswith(".json"):
-                lines += [json.loads(x) for x in open(os.path.join(root, f), encoding="utf-8")]
-    by_table = {d["table_name"]: d for d in lines}
-    assert "mean_value" not in by_table["budgets"] or by_table["budgets"]["mean_value"] is None
-    assert by_table["payees"]["mean_value"] == 2.0
-    assert "max_value" not in by_table["payees"] or by_table["payees"]["max_value"] is None
