@@ -10,7 +10,7 @@ one threshold are generalised, above a higher one removed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from kohyo.llm.common import broadcast_if_small, read_table, stored, texts_of
 
@@ -33,7 +33,7 @@ SPANS = "array<struct<start:int,rank:int,kind:string,end:int,value:string>>"
 def _valid(kind: str, value: Column) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
     if kind == "ip":
-        part = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+        part = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
         return value.rlike(rf"^{part}(?:\.{part}){{3}}$")
     if kind == "card":
         return F.length(digits).between(14, 19) & F.call_function("luhn_check", digits)
@@ -42,14 +42,14 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _matches(rank: int, kind: str, test: str, pattern: str) -> Column:
-    """Valid matches of one kind in column ``text``, with code-point positions.
+def _placed(pattern: Column) -> Column:
+    """``start, value`` of every match in column ``text``, in code points.
 
     The text between matches and the matches themselves alternate, so a match
     starts after the lengths of all that came before it.
     """
     lengths = lambda parts: F.transform(parts, F.length)
-    found = F.struct(F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("values"),
+    found = F.struct(F.regexp_extract_all("text", pattern, F.lit(0)).alias("values"),
                      lengths(F.split("text", pattern, -1)).alias("gaps"))
     add = lambda total, length: total + length
 
@@ -59,8 +59,12 @@ def _matches(rank: int, kind: str, test: str, pattern: str) -> Column:
             (F.aggregate(F.slice(f["gaps"], 1, i + 1), F.lit(0), add)
              + F.aggregate(F.slice(sizes, 1, i), F.lit(0), add)).alias("start"), value.alias("value")))
 
-    placed = F.flatten(F.transform(F.array(found), spans))
-    valid = F.filter(placed, lambda s: _valid(kind, s["value"]))
+    return F.flatten(F.transform(F.array(found), spans))
+
+
+def _matches(rank: int, kind: str, test: str, pattern: str) -> Column:
+    """Valid matches of one kind in column ``text``, with code-point positions."""
+    valid = F.filter(_placed(F.lit(pattern)), lambda s: _valid(kind, s["value"]))
     rows = F.transform(valid, lambda s: F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"),
                                                  (s["start"] + F.length(s["value"])).alias("end"), s["value"].alias("value")))
     quick = F.contains("text", F.lit(test)) if len(test) == 1 else F.col("text").rlike(test)
@@ -87,15 +91,14 @@ def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     held = stored(found.where(F.size("spans") > 0).select("doc_id", F.explode(names).alias("entity")).join(first, "doc_id", "left_semi"), "entities")
     entities = stored(held.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= SUPPORT), "repeated-entities")
     held = stored(held.join(broadcast_if_small(entities), "entity", "left_semi"), "holding-entities")
-    holding = found.join(broadcast_if_small(stored(held.select("doc_id").distinct(), "holding-texts")), "doc_id", "left_semi")
+    holding = found.where(F.size("spans") > 0)
     outside = F.regexp_replace(F.lower("text"), r"\[(?:email|ip|card|phone)\]", " ")
     terms = sanitised(holding).select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all(outside, F.lit(TERM), F.lit(0)))).alias("term"))
     both = stored(terms.join(broadcast_if_small(held), "doc_id").groupBy("entity", "term").agg(F.count("*").alias("n_both"))
                   .where(F.col("n_both") >= SUPPORT), "term-pairs")
     wanted = stored(both.select("term").distinct(), "terms")
-    words = (texts_of(docs).join(first, "doc_id", "left_semi")
-             .select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))).alias("term"))
-             .join(broadcast_if_small(wanted), "term").groupBy("term").agg(F.count("*").alias("n_term")))
+    words = (_words(docs).join(broadcast_if_small(wanted), "term").join(first, "doc_id", "left_semi")
+             .groupBy("term").agg(F.count("*").alias("n_term")))
     total = F.lit(float(distinct.count()))
     disclosure = (F.log(total * F.col("n_both") / (F.col("n_term") * F.col("n_entity")))
                   / F.log(F.greatest(total / F.col("n_entity"), F.lit(1.0001))))
@@ -103,20 +106,28 @@ def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
                   .where(F.col("disclosure") >= GENERALISE), "revealing")
 
 
+def _words(docs: DataFrame) -> DataFrame:
+    """``doc_id, term``: the different words of each text, lower-cased. Joins take these rows, not the texts."""
+    return texts_of(docs).select("doc_id", F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))).alias("term"))
+
+
 def term_spans(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """``doc_id, terms``: where revealing terms stand, in any document."""
-    small = broadcast_if_small(terms)
-    holding = stored(texts_of(docs).select("doc_id", F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))).alias("term"))
-                     .join(small, "term").select("doc_id").distinct(), "holding")
-    pieces = F.split("text", r"(?<=\p{L})(?=\P{L})|(?<=\P{L})(?=\p{L})", -1)
-    before = Window.partitionBy("doc_id").orderBy("nth").rowsBetween(Window.unboundedPreceding, -1)
-    placed = (texts_of(docs).join(broadcast_if_small(holding), "doc_id").select("doc_id", F.posexplode(pieces).alias("nth", "value"))
-              .withColumn("start", F.coalesce(F.sum(F.length("value")).over(before), F.lit(0)).cast("int"))
-              .withColumn("term", F.lower("value")).join(small, "term"))
+    """``doc_id, terms``: where revealing terms stand, in any document.
+
+    The terms of each document are found first; then only the documents that hold
+    some are searched for the places, each in its own row.
+    """
     kind = F.when(F.col("disclosure") >= REMOVE, "removed").otherwise("generalised")
-    span = F.struct("start", F.lit(len(KINDS)).alias("rank"), kind.alias("kind"),
-                    (F.col("start") + F.length("value")).alias("end"), "value")
-    return placed.groupBy("doc_id").agg(F.collect_list(span).alias("terms"))
+    wanted = stored(_words(docs).join(broadcast_if_small(terms), "term").groupBy("doc_id")
+                    .agg(F.collect_list(F.struct("term", kind.alias("kind"))).alias("wanted")), "wanted-terms")
+
+    def places(term: Column) -> Column:
+        pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})"), term["term"], F.lit(r"(?!\p{L})"))
+        return F.transform(_placed(pattern), lambda s: F.struct(
+            s["start"].alias("start"), F.lit(len(KINDS)).alias("rank"), term["kind"].alias("kind"),
+            (s["start"] + F.length(s["value"])).alias("end"), s["value"].alias("value")))
+
+    return texts_of(docs).join(broadcast_if_small(wanted), "doc_id").select("doc_id", F.flatten(F.transform("wanted", places)).alias("terms"))
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
