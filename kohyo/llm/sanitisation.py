@@ -86,9 +86,9 @@ def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     disclosure is ``log(N * n_both / (n_term * n_entity)) / log(N / n_entity)``.
     """
     distinct = stored(texts_of(docs).groupBy(F.xxhash64("text")).agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "distinct-texts")
-    first = broadcast_if_small(distinct)
+    first = broadcast_if_small(distinct)  # joined with inner joins: Spark moves a semi join down to the texts and shuffles them
     names = F.array_distinct(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["value"])))
-    held = stored(found.where(F.size("spans") > 0).select("doc_id", F.explode(names).alias("entity")).join(first, "doc_id", "left_semi"), "entities")
+    held = stored(found.where(F.size("spans") > 0).select("doc_id", F.explode(names).alias("entity")).join(first, "doc_id"), "entities")
     entities = stored(held.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= SUPPORT), "repeated-entities")
     held = stored(held.join(broadcast_if_small(entities), "entity", "left_semi"), "holding-entities")
     holding = found.where(F.size("spans") > 0)
@@ -97,7 +97,7 @@ def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     both = stored(terms.join(broadcast_if_small(held), "doc_id").groupBy("entity", "term").agg(F.count("*").alias("n_both"))
                   .where(F.col("n_both") >= SUPPORT), "term-pairs")
     wanted = stored(both.select("term").distinct(), "terms")
-    words = (_words(docs).join(broadcast_if_small(wanted), "term").join(first, "doc_id", "left_semi")
+    words = (_words(docs).join(broadcast_if_small(wanted), "term").join(first, "doc_id")
              .groupBy("term").agg(F.count("*").alias("n_term")))
     total = F.lit(float(distinct.count()))
     disclosure = (F.log(total * F.col("n_both") / (F.col("n_term") * F.col("n_entity")))
