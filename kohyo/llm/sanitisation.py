@@ -85,10 +85,16 @@ def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     texts, ``n_term`` hold the term, ``n_entity`` the identifier and ``n_both`` both;
     disclosure is ``log(N * n_both / (n_term * n_entity)) / log(N / n_entity)``.
     """
-    distinct = stored(texts_of(docs).groupBy(F.xxhash64("text")).agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "distinct-texts")
-    first = broadcast_if_small(distinct)  # joined with inner joins: Spark moves a semi join down to the texts and shuffles them
+    hashed = stored(texts_of(docs).select("doc_id", F.xxhash64("text").alias("hash")), "text-hashes")
+    groups = stored(hashed.groupBy("hash").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1"), "equal-texts")
+    copies = stored(hashed.join(broadcast_if_small(groups), "hash").where("doc_id <> first").select("doc_id", F.lit(True).alias("copy")), "copies")
+
+    def once(rows: DataFrame) -> DataFrame:
+        """Rows of the first document of each text. An anti join would be moved down to the texts and shuffle them."""
+        return rows.join(broadcast_if_small(copies), "doc_id", "left").where("copy is null").drop("copy")
+
     names = F.array_distinct(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["value"])))
-    held = stored(found.where(F.size("spans") > 0).select("doc_id", F.explode(names).alias("entity")).join(first, "doc_id"), "entities")
+    held = stored(once(found.where(F.size("spans") > 0).select("doc_id", F.explode(names).alias("entity"))), "entities")
     entities = stored(held.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= SUPPORT), "repeated-entities")
     held = stored(held.join(broadcast_if_small(entities), "entity", "left_semi"), "holding-entities")
     holding = found.where(F.size("spans") > 0)
@@ -97,9 +103,8 @@ def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     both = stored(terms.join(broadcast_if_small(held), "doc_id").groupBy("entity", "term").agg(F.count("*").alias("n_both"))
                   .where(F.col("n_both") >= SUPPORT), "term-pairs")
     wanted = stored(both.select("term").distinct(), "terms")
-    words = (_words(docs).join(broadcast_if_small(wanted), "term").join(first, "doc_id")
-             .groupBy("term").agg(F.count("*").alias("n_term")))
-    total = F.lit(float(distinct.count()))
+    words = once(_words(docs).join(broadcast_if_small(wanted), "term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    total = F.lit(float(hashed.count() - copies.count()))
     disclosure = (F.log(total * F.col("n_both") / (F.col("n_term") * F.col("n_entity")))
                   / F.log(F.greatest(total / F.col("n_entity"), F.lit(1.0001))))
     return stored(both.join(words, "term").join(entities, "entity").groupBy("term").agg(F.max(disclosure).alias("disclosure"))
