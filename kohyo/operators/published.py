@@ -127,7 +127,6 @@ def payee_statistics(payees: DataFrame) -> DataFrame:
         (100.0 * F.count_if(F.col("corporate_number").isNotNull()) / F.count(F.lit(1)))
         .alias("with_corporate_pct"),
     )
-    # The median is computed on range partitions, not by buffering every amount in one task.
     return with_constants(stats, exact_median(payees, "amount", out="amount_median")).select(
         "rows", "distinct_payees", "blocks", "amount_sum", "amount_mean", "amount_median",
         "with_corporate_pct")

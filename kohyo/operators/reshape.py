@@ -306,33 +306,32 @@ class ReviewBuild:
     def subsidy_terms(self) -> DataFrame:
         """Who is subsidised, at what rate and up to what amount, from one free-text field.
 
-        The text is read clause by clause.  A clause says by its label what it
-        holds, else by its content: a fraction, percentage or fixed sum is a
-        rate, a yen amount is a cap, and anything else describes the target.
+        A label says what follows it, up to the next label. What stands before the
+        first label is read clause by clause: a fraction, percentage or fixed sum
+        is a rate, a yen amount is a cap, and anything else describes the target.
+        A comma between digits belongs to the number.
         """
-        link = r"https?://[^\s、。,]+"
-        s = self.table_slots("subsidy_terms").select(*ROW_KEY, text("subsidy_text").alias("t")) \
-            .where(F.col("t").isNotNull())
-        joined = F.regexp_replace(F.regexp_replace("t", link, " "), r"\s*[:：]\s*", ":")
-        clauses = F.filter(F.split(joined, r"[\s、。,;；]+"), lambda c: c != "")
-        labels = {"target": "^補助対象[^:]*:", "rate": "^補助率:", "cap": "^(?:補助)?上限額?:"}
+        link = r"https?://[!-~]*[A-Za-z0-9/=_-]"  # visible ASCII characters, without punctuation at the end
+        space = r"\s、。,;；"
+        labels = {"target": rf"補助対象[^:{space}]*:", "rate": "補助率:", "cap": "(?:補助)?上限額?:"}
         contents = {"rate": r"[0-9]/[0-9]|[0-9]%|定額", "cap": r"[0-9](?:億|万|千|百)*円"}
-
-        def kind(clause: Column) -> Column:
-            by_label = F.coalesce(*[F.when(clause.rlike(p), name) for name, p in labels.items()])
-            by_content = F.coalesce(*[F.when(clause.rlike(p), name) for name, p in contents.items()])
-            return F.coalesce(by_label, by_content, F.lit("target"))
+        until_next = rf"(.*?)(?={'|'.join(labels.values())}|$)"
+        s = self.table_slots("subsidy_terms").select(*ROW_KEY, text("subsidy_text").alias("t")) \
+            .where(F.col("t").isNotNull()) \
+            .withColumn("joined", F.regexp_replace(F.regexp_replace("t", link, " "), r"\s*[:：]\s*", ":"))
+        clauses = F.filter(F.split(F.regexp_extract("joined", "^" + until_next, 1), r"[\s、。;；]+|(?<![0-9]),|,(?![0-9])"), lambda c: c != "")
 
         def told(name: str) -> Column:
-            """The labelled clauses of this kind, or without any the others, in their order."""
-            own = F.filter("clauses", lambda c: kind(c) == name)
-            labelled = F.filter(own, lambda c: c.rlike(labels[name]))
-            chosen = F.when(F.size(labelled) > 0, labelled).otherwise(own)
-            value = F.array_join(F.transform(chosen, lambda c: F.regexp_replace(c, labels[name], "")), " ")
+            """What the labels of this kind say, or without any the clauses of this kind, in their order."""
+            labelled = F.transform(F.regexp_extract_all("joined", F.lit(labels[name] + until_next), F.lit(1)),
+                                   lambda part: F.regexp_replace(part, rf"^[{space}]+|[{space}]+$", ""))
+            kind = lambda c: F.coalesce(*[F.when(c.rlike(p), k) for k, p in contents.items()], F.lit("target"))
+            found = F.when(F.size(labelled) > 0, labelled).otherwise(F.filter("clauses", lambda c: kind(c) == name))
+            value = F.array_join(found, " ")
             return F.when(value != "", value).alias(name)
 
         url = F.regexp_extract("t", link, 0)
-        parsed = s.select(*ROW_KEY, F.when(url != "", url).alias("url"), clauses.alias("clauses")) \
+        parsed = s.select(*ROW_KEY, "joined", F.when(url != "", url).alias("url"), clauses.alias("clauses")) \
             .select(*ROW_KEY, told("target"), told("rate"), told("cap"), "url")
         return self._with_project(parsed).select(
             "review_year", "project_id", F.lit(1).alias("seq"), "target", "rate", "cap", "url")

@@ -1,8 +1,8 @@
-"""Exact order statistics computed with a distributed sort.
+"""Exact order statistics by distributed selection.
 
-Spark's exact ``median``/``percentile`` aggregates buffer every distinct value of
-a group in one task.  Here values are range-partitioned and numbered instead,
-and only the one or two middle rows of each group are picked out.
+Spark's exact ``median`` and ``percentile`` aggregates buffer every distinct value
+of a group in one task. Here values are counted in buckets, and only the bucket
+that holds the middle rank is sorted.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+BUCKETS = 200  # per group; each holds about as many distinct values as the others
 
 
 def exact_median(df: DataFrame, value: str, group: Sequence[str] = (), lower: bool = False,
@@ -26,13 +27,26 @@ def exact_median(df: DataFrame, value: str, group: Sequence[str] = (), lower: bo
         *(group or [F.lit(1).alias("_all")]), F.col(value).cast("double").alias("_v"))
     # Equal values are merged before the shuffle, so a constant column is a single row.
     counted = v.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n"))
-    whole = Window.partitionBy(*keys)
-    running = whole.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    placed = counted.select(*keys, "_v", F.sum("_n").over(running).alias("_last"), "_n", F.sum("_n").over(whole).alias("_all_n"))
+    # Approximate quantiles only say where buckets end; the counts and the result are exact.
+    edges = counted.groupBy(*keys).agg(F.percentile_approx(
+        "_v", [i / BUCKETS for i in range(1, BUCKETS)], F.lit(10 * BUCKETS)).alias("_edges"))
+    # Keys are renamed on one side and compared NULL-safe, so that a NULL group has its median too.
+    renamed = [F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]
+    same = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+    placed = counted.join(edges.select(*renamed, "_edges"), same).select(
+        *keys, "_v", "_n", F.size(F.filter("_edges", lambda edge: edge < F.col("_v"))).alias("_bucket"))
+    whole = Window.partitionBy(*keys)  # over buckets, then over the values of a bucket or two
+    ranked = lambda rows, order: rows.withColumn("_last", F.sum("_n").over(whole.orderBy(order)))
+    buckets = ranked(placed.groupBy(*keys, "_bucket").agg(F.sum("_n").alias("_n")), "_bucket").withColumn("_all_n", F.sum("_n").over(whole))
     lo = F.floor((F.col("_all_n") + 1) / 2)
     hi = lo if lower else F.floor(F.col("_all_n") / 2) + 1
+    middle = (buckets.where((F.col("_last") >= lo) & (F.col("_last") - F.col("_n") < hi))
+              .select(*renamed, F.col("_bucket").alias("_b"), "_all_n",
+                      (F.col("_last") - F.col("_n")).alias("_before")))
+    near = placed.join(middle, [*same, F.col("_bucket") == F.col("_b")])
+    found = ranked(near, "_v").withColumn("_last", F.col("_last") + F.min("_before").over(whole))
     holds = lambda rank: (F.col("_last") >= rank) & (F.col("_last") - F.col("_n") < rank)
-    result = placed.groupBy(*keys).agg(((F.max(F.when(holds(lo), F.col("_v"))) + F.max(F.when(holds(hi), F.col("_v")))) / 2).alias(out))
+    result = found.groupBy(*keys).agg(((F.max(F.when(holds(lo), F.col("_v"))) + F.max(F.when(holds(hi), F.col("_v")))) / 2).alias(out))
     return result.drop("_all") if not group else result
 
 
