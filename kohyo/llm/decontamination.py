@@ -92,16 +92,31 @@ def similar_items(passages: DataFrame, items: DataFrame) -> DataFrame:
             .where(F.col("similarity") >= SIMILARITY))
 
 
+def exact_places(split: DataFrame, items: DataFrame) -> DataFrame:
+    """``doc_id, item_id, similarity, start_word, item_words``: where the words of ``items(key, words, size)`` first stand in a row."""
+    sizes = [row.size for row in items.select("size").distinct().collect()]  # at most WIDTH - 1 of them
+    runs = [F.expr(f"transform(if(size(words) < {n}, array(), sequence(1, size(words) - {n - 1})), "
+                   f"at -> struct(at - 1 as start_word, array_join(slice(words, at, {n}), ' ') as phrase))") for n in sizes]
+    phrases = items.select(F.col("key").alias("item_id"), F.col("size").alias("item_words"), F.array_join("words", " ").alias("phrase"))
+    return (split.select("doc_id", F.explode(F.concat(*runs)).alias("run")).select("doc_id", "run.*")
+            .join(broadcast_if_small(phrases), "phrase").groupBy("doc_id", "item_id").agg(F.min(F.struct("start_word", "item_words")).alias("first"))
+            .select("doc_id", "item_id", F.lit(1.0).alias("similarity"), "first.*"))
+
+
 def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``doc_id, item_id, similarity, start_word`` of every benchmark item found in a document.
+    """``doc_id, item_id, similarity, start_word, item_words`` of every benchmark item found in a document.
 
     ``docs`` has ``doc_id, text``, ``benchmark`` has ``item_id, text``. Words are
     counted from 0; of several similar windows the closest counts, then the
-    first. Items of fewer than five words are too common to tell a leak and are
-    left out, as are null texts. Repeated items are each reported.
+    first. Items of fewer than five words have no shingle: they are found where
+    exactly their words stand in a row. ``item_words`` tells them apart, since a
+    mention of a word or two need not be a leak. Null texts and items without words
+    are in no pair; an empty table on either side gives an empty result. Repeated
+    items are each reported.
     """
-    items = stored(benchmark.select(F.col("item_id").alias("key"), words("text").alias("words"))
-                   .withColumn("size", F.size("words")).where(F.col("size") >= WIDTH).distinct(), "items")
+    worded = stored(benchmark.select(F.col("item_id").alias("key"), words("text").alias("words"))
+                    .withColumn("size", F.size("words")).where(F.col("size") > 0).distinct(), "items")
+    items, short = worded.where(F.col("size") >= WIDTH), worded.where(F.col("size") < WIDTH)
     shortest = items.agg(F.min("size")).first()[0] or WIDTH
     step = sampling_step(shortest - WIDTH + 1)
     known = stored(items.select("size", F.posexplode(shingle_hashes()).alias("offset", "shingle")).distinct(), "item-shingles")
@@ -118,10 +133,11 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                      .withColumn("key", F.xxhash64("size", "words")), "window-words")
     passages = stored(windows.select("key", "words", "size").dropDuplicates(["key"]), "passages")
     matches = stored(similar_items(passages, items), "leaks")
-    best = F.min(F.struct((-F.col("similarity")).alias("rank"), F.col("start"))).alias("best")
-    return (windows.select("doc_id", "start", F.col("key").alias("passage"))
-            .join(broadcast_if_small(matches), "passage").groupBy("doc_id", F.col("item").alias("item_id")).agg(best)
-            .select("doc_id", "item_id", (-F.col("best.rank")).alias("similarity"), F.col("best.start").alias("start_word")))
+    best = F.min(F.struct((-F.col("similarity")).alias("rank"), F.col("start"), F.col("size"))).alias("best")
+    leaks = (windows.select("doc_id", "start", "size", F.col("key").alias("passage"))
+             .join(broadcast_if_small(matches), "passage").groupBy("doc_id", F.col("item").alias("item_id")).agg(best)
+             .select("doc_id", "item_id", (-F.col("best.rank")).alias("similarity"), F.col("best.start").alias("start_word"), F.col("best.size").alias("item_words")))
+    return leaks if short.isEmpty() else leaks.unionByName(exact_places(split, short))
 
 
 def leaked_items_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from kohyo.llm.common import lower_ascii, read_table, text_slices, utf8_bytes
 
 SAMPLE_DOCS = 60      # labelled documents per language; a third of them only sets the language's own rate
-SAMPLE_CHARS = 800    # characters taken from each
+SAMPLE_CHARS = 800    # characters taken from each, anywhere in its text
 BLOCK = 1024          # bytes parsed in one go; a phrase ends with its block
 UNKNOWN = "und"
 
@@ -106,15 +106,17 @@ def fit_languages(labelled: DataFrame) -> LanguageModel | None:
     """Build the automata from at most SAMPLE_DOCS excerpts per language; None without labelled text.
 
     ``labelled`` has ``doc_id, text, lang``. Equal texts count once, so that no text
-    serves both an automaton and the rate it is measured by. The sample is drawn by a
-    hash of ``doc_id``, so it is the same on every run.
+    serves both an automaton and the rate it is measured by. The sample, and where in
+    its text each excerpt begins, are drawn by a hash of ``doc_id``, so they are the
+    same on every run.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
               .groupBy(F.xxhash64("text")).agg(F.min(F.struct("doc_id", "lang")).alias("first")).select("first.*")
               .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= SAMPLE_DOCS))
+    begins = F.pmod(F.xxhash64("doc_id", F.lit("excerpt")), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1) + 1
     sample = (labelled.join(F.broadcast(chosen), ["doc_id", "lang"])
-              .select("lang", "nth", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+              .select("lang", "nth", F.substring("text", begins.cast("int"), F.lit(SAMPLE_CHARS)).alias("text"))
               .orderBy("lang", "nth").collect())
     if not sample:
         return None

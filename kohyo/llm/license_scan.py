@@ -9,6 +9,7 @@ priority is suppressed.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -199,20 +200,28 @@ def _phrases() -> list[tuple[str, bytes, re.Pattern]]:
     return [(label, phrase.split()[0].encode(), re.compile(_words(phrase))) for phrase, label in PHRASES.items()]
 
 
-def detect(text: bytes) -> list[tuple[int, int, str, int]]:
-    """``(start, end, label, priority)`` of the detections in a lower-cased text that no other suppresses."""
+def unsuppressed(found: list[tuple[int, int, str, int]]) -> list[tuple[int, int, str, int]]:
+    """The detections that no other of higher priority, or of equal priority and greater length, contains."""
     kept: list[tuple[int, int, str, int]] = []
-    present = {keyword for keyword in {rule.keyword for rule in rules()} if keyword in text}
-    if not present:
-        return kept
-    found = [_with_use(text, *match.span(match.re.groups), rule)
-             for rule in rules() if rule.keyword in present for match in rule.regex.finditer(text)]
+    starts, ends = [], []  # of the kept spans that no other kept one contains; both ascend
     for start, end, label, priority in sorted(found, key=lambda d: (-d[3], d[0] - d[1], d[0], d[2])):
-        if not any(other[0] <= start and end <= other[1] for other in kept):
-            kept.append((start, end, label, priority))
+        before = bisect_right(starts, start)
+        if before and end <= ends[before - 1]:
+            continue
+        kept.append((start, end, label, priority))
+        first = bisect_left(starts, start)
+        inside = slice(first, bisect_right(ends, end, lo=first))
+        starts[inside], ends[inside] = [start], [end]
     return sorted(kept)
 
 
+def detect(text: bytes) -> list[tuple[int, int, str, int]]:
+    """``(start, end, label, priority)`` of the detections in a lower-cased text that no other suppresses."""
+    present = {keyword for keyword in {rule.keyword for rule in rules()} if keyword in text}
+    return unsuppressed([_with_use(text, *match.span(match.re.groups), rule)
+                         for rule in rules() if rule.keyword in present for match in rule.regex.finditer(text)])
+
+
 DETECTIONS = "array<struct<start_word:long,end_word:long,label:string,priority:int>>"
 
 

@@ -21,7 +21,8 @@ from kohyo.llm.common import SpanHasher, lower_ascii, read_table, stored, text_s
 from kohyo.llm.license_scan import SEPARATOR
 
 SAMPLE_PER_LABEL = 3000   # labelled documents of each class that the classifier is fitted on, at most
-SAMPLE_CHARS = 8000       # characters of each that are used for fitting
+SAMPLE_CHARS = 30_000_000 # characters that the whole texts of one class have together, at most
+LONGEST = 1_000_000       # characters; longer texts only count for the thresholds
 BINS = 1000               # steps of the probability in which thresholds are chosen
 THRESHOLD = 0.3           # a score from here on means toxic, whatever the language
 BUCKETS, SIZE, FILTERS, WIDTHS = 1 << 17, 8, 6, (1, 2, 3)
@@ -196,14 +197,19 @@ def raw_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return texts_of(docs).mapInArrow(score, "doc_id long, raw double, language int")
 
 
-def toxicity_sample(labels: DataFrame) -> DataFrame:
-    """``doc_id, toxic`` of at most SAMPLE_PER_LABEL documents of each class, drawn by a hash of ``doc_id``.
+def toxicity_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id, toxic, text``: the whole texts to fit on, drawn by a hash of ``doc_id``.
 
-    A fourth of the labelled documents is never drawn, so that some are left for the thresholds.
+    Of each class these are at most SAMPLE_PER_LABEL texts with SAMPLE_CHARS
+    characters together. A fourth of the labelled documents is never drawn, so
+    that some are left for the thresholds.
     """
     order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    return (labels.where(F.pmod(F.xxhash64("doc_id", F.lit("thresholds")), F.lit(4)) > 0)
-            .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= SAMPLE_PER_LABEL).drop("nth"))
+    drawn = stored(labels.where(F.pmod(F.xxhash64("doc_id", F.lit("thresholds")), F.lit(4)) > 0)
+                   .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= SAMPLE_PER_LABEL), "toxicity-drawn")
+    together = F.sum(F.length("text")).over(Window.partitionBy("toxic").orderBy("nth"))
+    return (texts_of(docs).join(F.broadcast(drawn), "doc_id").where(F.length("text") <= LONGEST)
+            .withColumn("chars", together).where(F.col("chars") <= SAMPLE_CHARS).select("doc_id", "toxic", "text"))
 
 
 def calibrated(scores: DataFrame, labels: DataFrame, sample: DataFrame, fitted: np.ndarray) -> DataFrame:
@@ -224,13 +230,12 @@ def held_out_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     known = labels.where(~held_out & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sample = stored(toxicity_sample(known), "toxicity-sample")
-    rows = sorted(texts_of(docs).join(F.broadcast(sample), "doc_id")
-                  .select("doc_id", "toxic", F.substring("text", 1, SAMPLE_CHARS).alias("text")).collect())
+    sample = stored(toxicity_sample(docs, known), "toxicity-sample")
+    rows = sorted(sample.collect())
     if rows:
         toxic = np.array([row.toxic for row in rows], np.float32)
         model = fit_toxicity([row.text for row in rows], toxic)
-        scored = calibrated(stored(raw_scores(docs, model), "toxicity"), known, sample, np.bincount(toxic.astype(int), minlength=2))
+        scored = calibrated(stored(raw_scores(docs, model), "toxicity"), known, sample.select("doc_id"), np.bincount(toxic.astype(int), minlength=2))
     else:
         scored = docs.select("doc_id", F.lit(0.0).alias("score"))
     return scored.select("doc_id", held_out.alias("held_out"), "score",

@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import known_language
 from kohyo.llm.decontamination import leaked_items
-from kohyo.llm.language_id import fit_languages, held_out_languages
-from kohyo.llm.license_scan import LICENSES, PHRASES, SENTENCES, detect, rules, scan_licenses
+from kohyo.llm.language_id import fit_languages, held_out_languages, identify_languages
+from kohyo.llm.license_scan import LICENSES, PHRASES, SENTENCES, detect, rules, scan_licenses, unsuppressed
 from kohyo.llm.sanitisation import identifiers, personal_data, personal_data_report, sanitised
 from kohyo.llm.toxicity import BINS, best_thresholds, held_out_toxicity
 
@@ -34,6 +35,22 @@ def test_copies_do_not_change_what_a_language_learns(spark, data_root):
     assert (fit_languages(docs.union(copies)).rates == fit_languages(docs).rates).all()
 
 
+def test_whole_texts_are_learned_from(spark):
+    # Made-up words: all texts begin alike, and only their later parts tell the language or the toxic ones.
+    rng = np.random.default_rng(3)
+    opening = " ".join(rng.choice(["alda", "beno", "cira", "dovu"], 1800))
+    body = lambda words: " ".join(rng.choice(words, 900))
+    xa, ya = ["".join(rng.choice(list("rstmnaei"), 6)) for _ in range(40)], ["".join(rng.choice(list("kwzpgouy"), 6)) for _ in range(40)]
+    docs = spark.createDataFrame([(i, opening + " " + body([xa, ya][i % 2]), ["xa", "ya"][i % 2]) for i in range(60)], "doc_id long, text string, lang string")
+    new = spark.createDataFrame([(i, body([xa, ya][i % 2])) for i in range(20)], "doc_id long, text string")
+    assert {(r.doc_id % 2, r.lang_pred) for r in identify_languages(new, fit_languages(docs)).collect()} == {(0, "xa"), (1, "ya")}
+
+    rows = [(i, opening + " " + " ".join(rng.choice(xa, 5)) + " vrokk" * (i % 4 == 0)) for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    found = held_out_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), labels).where("held_out").collect()
+    assert np.mean([r.predicted == (r.doc_id % 4 == 0) for r in found]) > 0.95
+
+
 def test_unlabelled_documents_stay(spark, odd_docs):
     docs = odd_docs.where("doc_id in (0, 1, 2, 3, 6, 11)")  # empty, null, blank, two with letters, digits and marks
     assert {r.doc_id for r in known_language(spark, docs, "").collect()} == {3, 6}
@@ -101,6 +118,20 @@ def test_short_license_notices():
     assert [d[2] for d in detect(b"spdx-license-identifier: (mit or apache-2.0)")] == ["mit", "apache-2.0"]
 
 
+def test_suppression_against_all_pairs():
+    rng = np.random.default_rng(1)
+    for _ in range(300):
+        found = [(int(a), int(a + n), "x", int(p)) for a, n, p in zip(rng.integers(0, 40, 30), rng.integers(1, 20, 30), rng.integers(1, 4, 30))]
+        kept = []
+        for start, end, label, priority in sorted(found, key=lambda d: (-d[3], d[0] - d[1], d[0])):
+            if not any(a <= start and end <= b for a, b, *_ in kept):
+                kept.append((start, end, label, priority))
+        assert unsuppressed(found) == sorted(kept)
+    begun = time.monotonic()
+    assert len(detect(b"gplv3, see above. " * 100_000)) == 100_000  # a made-up list of notices
+    assert time.monotonic() - begun < 60
+
+
 def test_identifier_positions(spark, odd_docs, no_docs):
     # Made-up addresses and numbers.
     text = "é 👍 x@y.zz, a@b.c_d@e.f 1.2.3.4.5.6.7.8 999.1.1.1 +1 (222) 333-4444, 4111 1111 1111 1111"
@@ -144,6 +175,13 @@ def test_leaks_against_all_windows(spark, data_root, odd_docs, no_docs):
     assert leaked_items(docs, items.limit(0)).isEmpty()
 
 
+def test_items_below_a_shingle_are_found_word_for_word(spark):
+    # Made-up items and texts.
+    docs = spark.createDataFrame([(1, "So the Red fox\nran; the red fox ran"), (2, "red  foxes"), (3, None), (4, "fox")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "red fox"), (8, "FOX"), (9, ""), (10, None), (11, "so the red fox ran; the")], "item_id long, text string")
+    assert sorted(map(tuple, leaked_items(docs, items).collect())) == [(1, 7, 1.0, 2, 2), (1, 8, 1.0, 3, 1), (1, 11, 1.0, 0, 6), (4, 8, 1.0, 0, 1)]
+
+
 def test_revealing_terms_count_different_texts(spark):
     # A made-up person named far from one address, which stands in a fixed signature line; every text has copies.
     line = " " + "and so on " * 12 + "-- \nWrite to our office at any time: m.low@x.org or visit us in the old town by the river, daily"
