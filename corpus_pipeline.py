@@ -44,8 +44,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold an item of ``benchmark``."""
-    return without(docs, leaked_items(docs, read_table(spark, folder, "benchmark")), "leaked")
+    """Drop documents that hold an item of ``benchmark``; one of fewer than five words is only a mention, not a leak."""
+    return without(docs, leaked_items(docs, read_table(spark, folder, "benchmark")).where("item_words >= 5"), "leaked")
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
