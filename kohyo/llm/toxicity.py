@@ -106,7 +106,10 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, epochs: int = 12, seed: in
     classes, the rest at random. Only the words that won the max-pooling receive
     gradients, so a step touches few embedding rows.
     """
-    features, bounds = word_features(*utf8_bytes(pa.array(texts, pa.string())))
+    slices = text_slices([pa.record_batch({"text": pa.array(texts, pa.string())})])  # hashing takes many times a text's size
+    parts = [word_features(*utf8_bytes(part.column("text"))) for part in slices]
+    features = np.concatenate([words for words, _ in parts])
+    bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(starts) for _, starts in parts]))])
     rng = np.random.default_rng(seed)
     owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
     counts = np.full((2, BUCKETS), 0.5)
