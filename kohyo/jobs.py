@@ -19,6 +19,7 @@ from kohyo.functions.text import clean_column, collect_repairs
 from kohyo.operators import analysis as A
 from kohyo.operators import cleaning as C
 from kohyo.operators import published as P
+from kohyo.operators import overlaps as O
 from kohyo.operators import profiling as R
 from kohyo.operators import quality as Q
 from kohyo.operators import releases as L
@@ -294,6 +295,24 @@ def single_bid_report(spark, data_dir):
                                                     s.batch.ministry_aliases, s.batch.ministries))
 
 
+def payee_concentration(spark, data_dir):
+    """Per ministry and review year, how far its spending depends on few payees."""
+    s = Study(spark, data_dir, tables=["payees"])
+    payments = _payments_of_all_releases(s)
+    return L.payee_concentration(payments, L.payment_ministries(payments, s.build.common, s.batch.ministry_aliases, s.batch.ministries))
+
+
+def review_outcomes(spark, data_dir):
+    """What followed each review verdict: projects still there in the next review, and how their budgets changed."""
+    s = Study(spark, data_dir, tables=["budgets", "evaluations"])
+    return L.review_outcomes(s.table("evaluations"), s.build.common, _budgets_of_all_releases(s))
+
+
+def overlapping_projects(spark, data_dir):
+    """Projects whose purpose largely repeats that of another ministry's project in the same review."""
+    return O.overlapping_projects(Study(spark, data_dir, tables=["projects"]).table("projects"))
+
+
 # -- filters, joins and summaries ------------------------------------------------------------
 
 def current_budgets(spark, data_dir):

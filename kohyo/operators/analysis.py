@@ -322,8 +322,7 @@ def decade_statistics(persistent: DataFrame, latest: DataFrame, current: DataFra
 def baseline_change(current: DataFrame, base: int, years: Sequence[int]) -> DataFrame:
     """Per name present in every year of ``years``: change of current initial against ``base``."""
     years = sorted({int(y) for y in years} | {int(base)})
-    later = [y for y in years if y != base]
-    last = years[-1]
+    later = [y for y in years if y > base]
     per_year = current.where(F.col("project_name").isNotNull() & F.col("review_year").isin(years)) \
         .groupBy("project_name", "review_year").agg(zero_money(F.sum("initial")).alias("b"))
     b_col = F.col("b")
@@ -343,11 +342,11 @@ def baseline_change(current: DataFrame, base: int, years: Sequence[int]) -> Data
         return F.when(~zero, F.round(100 * (F.col(f"b{y}") - base_c) / base_c, 1).cast("double"))
 
     if later:
-        last_change, last_pct = change(last), pct(last)
-        max_change = F.greatest(*[change(y) for y in later])
-        min_change = F.least(*[change(y) for y in later])
-        max_pct = F.greatest(*[pct(y) for y in later])
-        min_pct = F.least(*[pct(y) for y in later])
+        last_change, last_pct = change(later[-1]), pct(later[-1])
+        max_change = F.array_max(F.array(*[change(y) for y in later]))
+        min_change = F.array_min(F.array(*[change(y) for y in later]))
+        max_pct = F.array_max(F.array(*[pct(y) for y in later]))
+        min_pct = F.array_min(F.array(*[pct(y) for y in later]))
     else:
         last_change = max_change = min_change = F.lit(0).cast(MONEY_SUM)
         last_pct = max_pct = min_pct = F.when(~zero, F.lit(0.0))

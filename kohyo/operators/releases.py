@@ -219,3 +219,57 @@ def single_bid_report(payments: DataFrame) -> DataFrame:
         F.count("*").alias("contracts"), F.count_if(single).alias("single"), (100.0 * F.count_if(single) / F.count("*")).alias("single_pct"),
         amount(F.lit(True)).alias("amount"), amount(single).alias("single_amount"),
         F.avg(F.when(single, F.col("award_rate"))).alias("single_award_rate"), F.avg(F.when(~single, F.col("award_rate"))).alias("other_award_rate"))
+
+
+def payee_concentration(payments: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Per ministry and review year, how far its spending depends on few payees.
+
+    ``payments`` tell who the payees are, ``contracts`` are those with a ministry.
+    ``payees_80`` is the fewest payees that together receive 80 percent. Payees
+    with equal totals are ranked as one row.
+    """
+    group = ["review_year", "ministry"]
+    same = (F.col("s.name") == F.col("i.name")) & F.col("s.number").eqNullSafe(F.col("i.number"))
+    spelled = contracts.where("amount > 0").groupBy(*group, "name", "number").agg(F.sum("amount").cast(MONEY_SUM).alias("amount"))
+    totals = stored(spelled.alias("s").join(payee_identities(payments).alias("i"), same)
+                    .groupBy(*group, "payee_id").agg(F.sum("s.amount").cast(MONEY_SUM).alias("total")), "payee-totals")
+    total = F.col("total").cast("double")
+    whole = totals.groupBy(*group).agg(
+        F.count("*").alias("payees"), F.sum("total").cast(MONEY_SUM).alias("amount"), F.sum(total * total).alias("squares"),
+        F.min(F.struct((-F.col("total")).alias("most"), "payee_id")).alias("top"))
+    so_far = Window.partitionBy(*group).orderBy(F.desc("total")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (totals.groupBy(*group, "total").agg(F.count("*").alias("n"))
+              .withColumns({"ranked": F.sum("n").over(so_far), "paid": F.sum(F.col("n") * F.col("total")).over(so_far).cast(MONEY_SUM)}))
+    # The first total with which 80 percent are reached; of its payees only as many count as are needed.
+    reached = (ranked.join(whole, group).where("5 * paid >= 4 * amount and 5 * (paid - n * total) < 4 * amount")
+               .withColumn("spare", F.expr("(5 * paid - 4 * amount) div (5 * total)")))
+    amount = F.col("amount").cast("double")
+    return reached.select(*group, "payees", "amount", F.col("top.payee_id").alias("top_payee"),
+                          (-100 * F.col("top.most").cast("double") / amount).alias("top_pct"), (F.col("ranked") - F.col("spare")).alias("payees_80"),
+                          (10000 * F.col("squares") / (amount * amount)).alias("concentration"))
+
+
+# -- what followed a verdict ---------------------------------------------------------------
+
+def review_outcomes(evaluations: DataFrame, projects: DataFrame, releases: DataFrame) -> DataFrame:
+    """Per review year and verdict: projects still there in the next review, and how their initial budgets changed.
+
+    Budgets are compared where the time series has them for the review year and the year after.
+    """
+    seen = stored(releases.select("review_year", *PROJECT).distinct(), "projects-seen")
+    years = (seen.select("review_year").distinct().withColumn("next_year", F.lead("review_year").over(Window.orderBy("review_year")))
+             .where("next_year is not null"))  # one row per review year
+    judged = (keyed_budgets(evaluations.where("verdict <> '-'").select("review_year", "project_id", "verdict")
+                            .join(projects.select("review_year", "project_id", "ministry", "project_name"), ["review_year", "project_id"]))
+              .select("review_year", *PROJECT, "verdict").distinct().join(F.broadcast(years), "review_year"))
+    later = seen.select(F.col("review_year").alias("next_year"), *PROJECT, F.lit(True).alias("continued"))
+    initial = stored(budget_time_series(releases).where("initial is not null").select(*PROJECT, "budget_year", "initial"), "initial-budgets")
+    told = initial.select(*PROJECT, F.col("budget_year").alias("review_year"), F.col("initial").alias("old")).join(
+        initial.select(*PROJECT, (F.col("budget_year") - 1).alias("review_year"), F.col("initial").alias("new")), [*PROJECT, "review_year"])
+    rows = judged.join(later, ["next_year", *PROJECT], "left").join(told.withColumn("continued", F.lit(True)), [*PROJECT, "review_year", "continued"], "left")
+    before, after = F.col("before").cast("double"), F.col("after").cast("double")
+    return rows.groupBy("review_year", "verdict", "next_year").agg(
+        F.count("*").alias("projects"), F.count("continued").alias("continued"), (100.0 * F.count("continued") / F.count("*")).alias("continued_pct"),
+        F.count("old").alias("compared"), F.count_if(F.col("new") < F.col("old")).alias("cut"),
+        F.count_if(F.col("new") > F.col("old")).alias("raised"), F.sum("old").cast(MONEY_SUM).alias("before"), F.sum("new").cast(MONEY_SUM).alias("after"),
+    ).withColumn("change_pct", F.when(F.col("before") > 0, 100 * (after - before) / before))
