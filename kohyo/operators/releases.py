@@ -242,7 +242,8 @@ def payee_concentration(payments: DataFrame, contracts: DataFrame) -> DataFrame:
               .withColumns({"ranked": F.sum("n").over(so_far), "paid": F.sum(F.col("n") * F.col("total")).over(so_far).cast(MONEY_SUM)}))
     # The first total with which 80 percent are reached; of its payees only as many count as are needed.
     reached = (ranked.join(whole, group).where("5 * paid >= 4 * amount and 5 * (paid - n * total) < 4 * amount")
-               .withColumn("spare", F.expr("(5 * paid - 4 * amount) div (5 * total)")))
+               .withColumns({"over": (5 * F.col("paid") - 4 * F.col("amount")).cast(MONEY_SUM), "step": (5 * F.col("total")).cast(MONEY_SUM)})
+               .withColumn("spare", ((F.col("over") - F.col("over") % F.col("step")) / F.col("step")).cast("long")))
     amount = F.col("amount").cast("double")
     return reached.select(*group, "payees", "amount", F.col("top.payee_id").alias("top_payee"),
                           (-100 * F.col("top.most").cast("double") / amount).alias("top_pct"), (F.col("ranked") - F.col("spare")).alias("payees_80"),
