@@ -10,7 +10,7 @@ import pytest
 from kohyo import jobs
 from kohyo.operators import releases as R
 from kohyo.operators.analysis import baseline_change, keyed_budgets
-from kohyo.operators.overlaps import overlapping_projects
+from kohyo.operators.overlaps import overlapping_projects, similar_texts
 from kohyo.session import stored
 
 
@@ -35,6 +35,18 @@ def test_overlaps_against_all_pairs(spark):
     assert {tuple(r)[:2]: rounded(r)[2:] for r in found} == expected != {}
 
 
+def test_texts_in_several_blocks_meet(spark):
+    # Made-up texts; each is like its neighbours, and all have a frequent beginning in common.
+    bare = ["事業の目的は" + "".join(chr(0x4E00 + i + k) for k in range(20)) for i in range(60)]
+    rows = [(2020, str(i), "A" if i % 3 == 0 else None, text) for i, text in enumerate(bare)]
+    texts = spark.createDataFrame(rows, "review_year int, text string, sole string, bare string")
+    pieces = [{text[k:k + 3] for k in range(len(text) - 2)} for text in bare]
+    expected = {(str(a), str(b)) for a in range(60) for b in range(60) if a != b and not a % 3 == b % 3 == 0
+                and 2 * len(pieces[a] & pieces[b]) >= len(pieces[a] | pieces[b])}
+    found = [(r["text"], r["other"]) for r in similar_texts(texts, block=7).collect()]
+    assert len(found) == len(set(found)) and set(found) == expected != set()
+
+
 def test_concentration_counts_the_fewest_payees(spark):
     # Made-up payments; many payees have equal totals.
     rng = random.Random(5)
