@@ -5,6 +5,7 @@ import re
 import pytest
 
 from kohyo import jobs
+from kohyo.sources.cells import column_catalog
 
 
 def plan_of(df):
@@ -31,3 +32,14 @@ def test_year_filter_reaches_before_the_cell_shuffle(spark, small_dir):
     exchange_at = plan.find("Exchange hashpartitioning(file")
     filter_at = plan.find("review_year", plan.find("Filter", exchange_at))
     assert 0 <= exchange_at < filter_at, plan
+
+
+def test_catalog_shuffles_columns_not_cells(spark):
+    # Made-up sheet: three columns filled at different rates, every seventh cell twice, one column with two headers.
+    rows = [(2020, "f", "s", r, p, f"h{p if p < 3 else r % 2}") for r in range(-3, 1500) for p in (1, 2, 3) if r % p == 0 for _ in range(1 + (r % 7 == 0))]
+    rows.append((2020, "f", "s", None, 4, "h4"))
+    catalog = column_catalog(spark.createDataFrame(rows, "review_year int, file string, sheet string, row long, position int, header string"))
+    expected = {(p, min(h for *_, q, h in rows if q == p), len({r for *_, r, q, _ in rows if q == p})) for p in (1, 2, 3, 4)}
+    assert {(r["position"], r["header"], r["filled_rows"]) for r in catalog.collect()} == expected
+    exchanges = re.findall(r"hashpartitioning\(.*", plan_of(catalog))
+    assert exchanges and not any(re.search(r"\brow#", line) for line in exchanges)
