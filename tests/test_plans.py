@@ -5,6 +5,7 @@ import re
 import pytest
 
 from kohyo import jobs
+from kohyo.operators.analysis import yearly_volume
 from kohyo.sources.cells import column_catalog
 
 
@@ -43,3 +44,10 @@ def test_catalog_shuffles_columns_not_cells(spark):
     assert {(r["position"], r["header"], r["filled_rows"]) for r in catalog.collect()} == expected
     exchanges = re.findall(r"hashpartitioning\(.*", plan_of(catalog))
     assert exchanges and not any(re.search(r"\brow#", line) for line in exchanges)
+
+
+def test_yearly_volume_adds_up_the_catalog(spark):
+    ids = spark.createDataFrame([(2020, "f"), (2020, "g"), (2021, "h")], "review_year int, file string")
+    columns = spark.createDataFrame([(2020, 700), (2020, 50)], "review_year int, filled_rows long")
+    found = yearly_volume(ids, ids.where("file = 'f'"), ids.where("file = 'h'"), columns).collect()
+    assert {tuple(r) for r in found} == {(2020, 2, 1, 0, 2, 750), (2021, 1, 0, 1, 1, 0)}
