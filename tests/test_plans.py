@@ -6,6 +6,7 @@ import pytest
 
 from kohyo import jobs
 from kohyo.operators.analysis import yearly_volume
+from kohyo.operators.reshape import ReviewBuild
 from kohyo.sources.cells import column_catalog
 
 
@@ -51,3 +52,15 @@ def test_yearly_volume_adds_up_the_catalog(spark):
     columns = spark.createDataFrame([(2020, 700), (2020, 50)], "review_year int, filled_rows long")
     found = yearly_volume(ids, ids.where("file = 'f'"), ids.where("file = 'h'"), columns).collect()
     assert {tuple(r) for r in found} == {(2020, 2, 1, 0, 2, 750), (2021, 1, 0, 1, 1, 0)}
+
+
+def test_cell_text_is_shuffled_once(spark, small_dir, monkeypatch):
+    plans, store = {}, ReviewBuild._stored
+
+    def spy(df, *folders):
+        plans[folders] = plan_of(df)
+        return store(df, *folders)
+
+    monkeypatch.setattr(ReviewBuild, "_stored", staticmethod(spy))
+    jobs.projects(spark, small_dir)
+    assert len(re.findall(r"hashpartitioning\([^)]*\brow#", plans["tbl",])) == 1, plans["tbl",]

@@ -7,6 +7,7 @@ import zipfile
 from decimal import Decimal
 
 import pyarrow as pa
+
 from kohyo.plans.build import write_table
 from kohyo.sources.tables import read_sheets
 from kohyo.sources.workbooks import _parse_files, cells_of, ingest_errors, ingest_workbooks
