@@ -64,3 +64,8 @@ def test_cell_text_is_shuffled_once(spark, small_dir, monkeypatch):
     monkeypatch.setattr(ReviewBuild, "_stored", staticmethod(spy))
     jobs.projects(spark, small_dir)
     assert len(re.findall(r"hashpartitioning\([^)]*\brow#", plans["tbl",])) == 1, plans["tbl",]
+
+
+def test_budget_figures_are_parsed_once(spark, small_dir):
+    filters = re.findall(r"Filter .*greatest.*", plan_of(jobs.budgets(spark, small_dir)))
+    assert filters and "regexp" not in " ".join(filters), filters
