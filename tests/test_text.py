@@ -2,7 +2,8 @@
 
 import pytest
 
-from kohyo.functions.text import clean_column, clean_text, era_to_gregorian, fold_text, order_repairs
+from kohyo.functions.text import (clean_column, clean_text, convert_era_years, era_to_gregorian, fold_text, order_repairs,
+                                  repair_spellings, unify_dashes_spaces)
 from kohyo.functions.values import parse_number, parse_year
 
 REPAIRS = order_repairs([
@@ -73,8 +74,18 @@ def test_lenient_numbers_and_years(spark):
 
 def test_gate_skips_python_for_stable_text(spark):
     # Made-up cell text: every value is already NFKC-stable and has no era year,
-    # so the Python step receives only NULLs and each value passes through.
+    # so no step of the chain changes it and each value passes through.
     samples = ["事業の目的", "abc-def", "ひらがなとカタカナー", "予算 2020年度", "〜「」", None]
     df = spark.createDataFrame([(s,) for s in samples], "v string")
     got = [r[0] for r in df.select(clean_column(df.v, REPAIRS)).collect()]
     assert got == [clean_text(s, REPAIRS) for s in samples]
+
+
+def test_whole_chain_is_one_step_and_equals_its_parts(spark):
+    # Made-up cell text: repairs that meet other steps, odd spaces, eras without years.
+    samples = ["デ-タ　エネルギ-", "Ｈ２５～２８年", "平成元", "昭和64年-令和2年", "\x85行\u2028末\xa0", "\x1c", "フォロ-アップ―①", "a b", " - ", None]
+    df = spark.createDataFrame([(s,) for s in samples], "v string").repartition(1).cache()
+    parts = unify_dashes_spaces(repair_spellings(convert_era_years(df.v), REPAIRS))
+    assert [r.a == r.b for r in df.select(clean_column(df.v, REPAIRS).alias("a"), parts.alias("b")).collect()] == [True] * len(samples)
+    plan = df.select(clean_column(df.v, REPAIRS))._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_replace" not in plan and "replace(" not in plan
