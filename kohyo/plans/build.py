@@ -32,10 +32,9 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     if fmt == "csv":
         first = next(c for c in df.columns if c != "review_year")
         out = df.withColumnRenamed(first, "\ufeff" + first)
-    # Range partitions on (year, project): a large year is split over many writing
-    # tasks instead of one, and small years still land in few files.
-    order = ["review_year", "project_id"] if "project_id" in out.columns else ["review_year"]
-    writer = out.repartitionByRange(*order).write.mode("overwrite") \
+    # Rebalancing splits a large year over many writing tasks and puts small years into
+    # few files, by the sizes measured in the shuffle; the table is worked out only once.
+    writer = out.hint("rebalance", "review_year").write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy("review_year")
     if fmt == "csv":
         writer.option("header", True).option("emptyValue", "") \

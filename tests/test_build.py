@@ -3,8 +3,11 @@
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from kohyo import jobs
 from kohyo.operators.reshape import TABLE_NAMES
+from kohyo.plans.build import write_table
 
 
 def counts(df):
@@ -33,3 +36,18 @@ def test_full_partial_and_incremental_builds_agree(spark, small_dir):
     inc_root = os.path.join(root, "inc")
     assert counts(jobs.incremental_release_ingest(spark, small_dir, out=inc_root)) == full
     assert counts(jobs.incremental_release_ingest(spark, small_dir, out=inc_root)) == full
+
+
+def test_writing_works_a_table_out_once(spark):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def amount(i):
+        worked_out.add(1)
+        return i
+
+    path = os.path.join(tempfile.mkdtemp(prefix="kohyo-build-"), "table")
+    write_table(spark.range(100).select((F.col("id") % 3 + 2020).alias("review_year"), F.col("id").alias("project_id"),
+                                        amount("id").alias("amount")), path)
+    assert spark.read.parquet(path).agg(F.sum("amount")).first()[0] == 4950
+    assert worked_out.value == 100
