@@ -69,3 +69,11 @@ def test_cell_text_is_shuffled_once(spark, small_dir, monkeypatch):
 def test_budget_figures_are_parsed_once(spark, small_dir):
     filters = re.findall(r"Filter .*greatest.*", plan_of(jobs.budgets(spark, small_dir)))
     assert filters and "regexp" not in " ".join(filters), filters
+
+
+@pytest.mark.parametrize("job", [jobs.table_gaps, jobs.column_gap_study])
+def test_gap_reports_build_only_the_compared_tables(spark, small_dir, monkeypatch, job):
+    builds = []
+    monkeypatch.setattr(jobs, "ReviewBuild", lambda *args, **options: builds.append(ReviewBuild(*args, **options)) or builds[-1])
+    job(spark, small_dir)
+    assert {r.tbl for r in builds[0].slots.select("tbl").distinct().collect()} == {"common", "budgets", "payees"}
