@@ -16,17 +16,19 @@ BUCKETS = 200  # per group; each holds about as many distinct values as the othe
 
 
 def exact_median(df: DataFrame, value: str, group: Sequence[str] = (), lower: bool = False,
-                 out: str = "median") -> DataFrame:
+                 out: str = "median", count: str | None = None) -> DataFrame:
     """Median of non-NULL ``value`` per ``group`` (one row per group with values).
 
     Even counts give the mean of the two middle values, or the lower middle
-    value with ``lower=True``.
+    value with ``lower=True``. ``count`` names a column that says how many times
+    a row's value counts (default: once).
     """
     keys = list(group) or ["_all"]
     v = df.where(F.col(value).isNotNull()).select(
-        *(group or [F.lit(1).alias("_all")]), F.col(value).cast("double").alias("_v"))
+        *(group or [F.lit(1).alias("_all")]), F.col(value).cast("double").alias("_v"),
+        (F.lit(1) if count is None else F.col(count)).alias("_n"))
     # Equal values are merged before the shuffle, so a constant column is a single row.
-    counted = v.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    counted = v.groupBy(*keys, "_v").agg(F.sum("_n").alias("_n"))
     # Approximate quantiles only say where buckets end; the counts and the result are exact.
     edges = counted.groupBy(*keys).agg(F.percentile_approx(
         "_v", [i / BUCKETS for i in range(1, BUCKETS)], F.lit(10 * BUCKETS)).alias("_edges"))
