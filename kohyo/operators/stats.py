@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKETS = 200  # per group; each holds about as many distinct values as the others
+STRIDE = 14
+BUCKETS = STRIDE ** 2  # per group; each holds about as many distinct values as the others
 
 
 def exact_median(df: DataFrame, value: str, group: Sequence[str] = (), lower: bool = False,
@@ -35,8 +36,12 @@ def exact_median(df: DataFrame, value: str, group: Sequence[str] = (), lower: bo
     # Keys are renamed on one side and compared NULL-safe, so that a NULL group has its median too.
     renamed = [F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]
     same = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
-    placed = counted.join(edges.select(*renamed, "_edges"), same).select(
-        *keys, "_v", "_n", F.size(F.filter("_edges", lambda edge: edge < F.col("_v"))).alias("_bucket"))
+    below = lambda found: F.size(F.filter(found, lambda edge: edge < F.col("_v")))
+    # A value is compared with every 14th edge first, then with the edges of that stretch only.
+    marks = F.transform(F.sequence(F.lit(STRIDE), F.lit(BUCKETS - STRIDE), F.lit(STRIDE)), lambda i: F.element_at("_edges", i))
+    placed = counted.join(edges.select(*renamed, "_edges", marks.alias("_marks")), same) \
+        .withColumn("_passed", below("_marks") * STRIDE) \
+        .select(*keys, "_v", "_n", (F.col("_passed") + below(F.slice("_edges", F.col("_passed") + 1, F.lit(STRIDE)))).alias("_bucket"))
     whole = Window.partitionBy(*keys)  # over buckets, then over the values of a bucket or two
     ranked = lambda rows, order: rows.withColumn("_last", F.sum("_n").over(whole.orderBy(order)))
     buckets = ranked(placed.groupBy(*keys, "_bucket").agg(F.sum("_n").alias("_n")), "_bucket").withColumn("_all_n", F.sum("_n").over(whole))
