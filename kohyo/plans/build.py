@@ -89,22 +89,23 @@ def build_review_tables(build: ReviewBuild, root: str, fmt: str = "parquet",
     for name in tables:
         table = build.table(name)
         path = os.path.join(root, name)
+        folders = [os.path.join(path, f"review_year={year}") for year in sorted(set(years or []))]
+        earlier = {folder: _files(spark, folder) for folder in folders}
         write_table(table, path, fmt)
-        if years is not None:
-            # One row per year present: a list bounded by the number of review years.
-            present = {r[0] for r in table.select("review_year").distinct().collect()}
-            for year in sorted(set(years) - present):
-                folder = os.path.join(path, f"review_year={year}")
-                if _exists(spark, folder):
-                    empty = table.where(F.lit(False)).drop("review_year")
-                    writer = empty.write.mode("overwrite")
-                    (writer.option("header", True).csv(folder) if fmt == "csv"
-                     else writer.parquet(folder))
+        for folder, files in earlier.items():
+            # A year with rows has new files now.
+            if files and _files(spark, folder) == files:
+                empty = table.where(F.lit(False)).drop("review_year")
+                writer = empty.write.mode("overwrite")
+                (writer.option("header", True).csv(folder) if fmt == "csv"
+                 else writer.parquet(folder))
         written.append(name)
     return written
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _files(spark: SparkSession, folder: str) -> set[str]:
+    """Names of the files in ``folder``; none when it does not exist."""
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return {s.getPath().getName() for s in fs.listStatus(p)} if fs.exists(p) else set()

@@ -27,27 +27,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kohyo.plans.build import build_review_tables, written_counts
-from kohyo.sources.cells import cells_by_year, tag_review_year
+from kohyo.session import stored
+from kohyo.sources.cells import tag_review_year
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, manifest: DataFrame,
                   make_build: Callable[[DataFrame], object]) -> list[int]:
     """Apply one micro-batch of cells; returns the review years rebuilt."""
     store_path = os.path.join(root, "cells")
-    stored_year = tag_review_year(batch.select("file", "review_year"), manifest).select("file", "review_year") \
-        .distinct().groupBy("file").agg(F.max("review_year").alias("stored_year"))
+    # Stored lists of workbooks are known to be small, so no cell is shuffled to be joined with them.
+    stored_year = stored(tag_review_year(batch.select("file", "review_year"), manifest)
+                         .groupBy("file").agg(F.max("review_year").alias("stored_year")), "arrived")
     batch.join(stored_year, "file").withColumn("batch", F.lit(batch_id)) \
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("stored_year", "batch").parquet(store_path)
     if batch.isEmpty():
         return []
     store = spark.read.parquet(store_path)
-    versions = store.groupBy("file").agg(F.max("modified_at").alias("modified_at"))
-    arrived = store.where(F.col("batch") == batch_id).select("file").distinct()
-    years = sorted(r[0] for r in store.select("file", "stored_year").distinct()
-                   .join(arrived, "file").select("stored_year").distinct().collect())
+    workbooks = stored(store.groupBy("file", "stored_year").agg(
+        F.max("modified_at").alias("modified_at"), F.max(F.col("batch") == batch_id).alias("arrived")), "workbooks")
+    versions = stored(workbooks.groupBy("file").agg(F.max("modified_at").alias("modified_at")), "versions")
+    arrived = workbooks.where("arrived").select("file")
+    years = sorted(r[0] for r in workbooks.join(arrived, "file", "left_semi").select("stored_year").distinct().collect())
     cells = store.where(F.col("stored_year").isin(years)).join(versions, ["file", "modified_at"], "left_semi") \
         .select(*batch.columns)
-    build_review_tables(make_build(cells_by_year(cells, manifest, years)), os.path.join(root, "tables"), years=years)
+    build_review_tables(make_build(tag_review_year(cells, manifest, years)), os.path.join(root, "tables"), years=years)
     return years
 
 

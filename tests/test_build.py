@@ -2,12 +2,13 @@
 
 import os
 import tempfile
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
 from kohyo import jobs
 from kohyo.operators.reshape import TABLE_NAMES
-from kohyo.plans.build import write_table
+from kohyo.plans.build import build_review_tables, write_table, written_counts
 
 
 def counts(df):
@@ -29,7 +30,6 @@ def test_full_partial_and_incremental_builds_agree(spark, small_dir):
     years = sorted({y for _, y in full})[:2]
     again = counts(jobs.build_review_tables(spark, small_dir, years=years, out=os.path.join(root, "full")))
     assert again == {k: v for k, v in full.items() if k[1] in years}
-    from kohyo.plans.build import written_counts
     assert counts(written_counts(spark, os.path.join(root, "full"))) == full
 
     # The stream, and a restart of it, end with the same tables.
@@ -51,3 +51,22 @@ def test_writing_works_a_table_out_once(spark):
                                         amount("id").alias("amount")), path)
     assert spark.read.parquet(path).agg(F.sum("amount")).first()[0] == 4950
     assert worked_out.value == 100
+
+
+def test_rebuilding_years_works_a_table_out_once_and_empties_a_year_without_rows(spark):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def amount(i):
+        worked_out.add(1)
+        return i
+
+    def rebuild(first, years):
+        rows = spark.range(90).select((F.col("id") % 3 + first).cast("int").alias("review_year"), amount("id").alias("amount"))
+        build_review_tables(SimpleNamespace(cells=rows, table=lambda name: rows), root, tables=["remarks"], years=years)
+        return counts(written_counts(spark, root, ["remarks"]))
+
+    root = tempfile.mkdtemp(prefix="kohyo-build-")
+    assert rebuild(2020, [2020, 2021, 2022]) == {("remarks", y): 30 for y in (2020, 2021, 2022)}
+    assert rebuild(2021, [2020, 2021, 2022, 2023]) == {("remarks", y): 30 for y in (2021, 2022, 2023)}
+    assert worked_out.value == 2 * 90
