@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from urllib.parse import unquote
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,7 @@ RELEASE_FILES = {
 COMMON_HEADERS = ["シート種別", "事業年度", "予算事業ID", "事業名", "府省庁の建制順", "政策所管府省庁", "府省庁", "局・庁", "部", "課", "室", "班", "係"]
 ORGANIZATION_HEADERS = {"ministry_order": "建制順", "policy_ministry": "所管府省庁"}
 BYTE_ORDER_MARK = "\ufeff"
+TABLES_AT_A_TIME = 6
 
 
 def write_named_files(df: DataFrame, out: str, fmt: str, order: Iterable[str] = (), **options) -> None:
@@ -73,10 +76,10 @@ def export_release_files(spark: SparkSession, root: str, common: DataFrame, out:
     """Write the tables built under ``root`` as CSV files; ``file_name, table_name, review_year, rows``, one row per file.
 
     UTF-8 with a byte-order mark and a header line; NULL is an empty field. A year
-    without rows of a table gets no file.
+    without rows of a table gets no file. A table has only one file, and so one task, for each
+    year; several tables are written at a time to keep all cores at work.
     """
-    written = []
-    for name in [name for name in TABLE_NAMES if has_data(spark, os.path.join(root, name))]:
+    def write(name: str) -> DataFrame:
         code, title = RELEASE_FILES[name]
         table = spark.read.parquet(os.path.join(root, name))
         file_name = lambda year: F.concat(F.lit(f"{code}_"), year.cast("string"), F.lit(f"_{title}.csv"))
@@ -84,8 +87,12 @@ def export_release_files(spark: SparkSession, root: str, common: DataFrame, out:
         order = ["予算事業ID", *[c for c in ("budget_year", "seq", "block", "slot") if c in table.columns]]
         write_named_files(rows.withColumnRenamed("シート種別", BYTE_ORDER_MARK + "シート種別"), out, "csv", order,
                           header=True, escape='"', emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-        written.append(table.groupBy("review_year").agg(F.count("*").alias("rows")).select(
-            file_name(F.col("review_year")).alias("file_name"), F.lit(name).alias("table_name"), "review_year", "rows"))
+        return table.groupBy("review_year").agg(F.count("*").alias("rows")).select(
+            file_name(F.col("review_year")).alias("file_name"), F.lit(name).alias("table_name"), "review_year", "rows")
+
+    names = [name for name in TABLE_NAMES if has_data(spark, os.path.join(root, name))]
+    with ThreadPoolExecutor(TABLES_AT_A_TIME) as pool:
+        written = list(pool.map(inheritable_thread_target(spark)(write), names))
     empty = spark.createDataFrame([], "file_name string, table_name string, review_year int, rows bigint")
     return reduce(DataFrame.unionByName, written or [empty])
 

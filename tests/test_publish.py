@@ -2,10 +2,12 @@
 
 import csv
 import json
+import threading
 from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from kohyo import jobs
 from kohyo.operators.reshape import COMMON_COLUMNS, TABLE_NAMES
@@ -85,3 +87,13 @@ def test_statistics_that_are_no_numbers_become_null(spark):
     documents = publish.profile_documents(spark.createDataFrame([row], schema), {"budgets": ["initial"]})
     column, = json.loads(documents.where("row_count = 3").first().json)["columns"]
     assert column["statistics"] == dict(total_count=3, non_null_count=3, null_count=0, unique_count=3, min=None, max=None, mean=1.5, median=None)
+
+
+def test_several_tables_are_written_at_a_time(spark, tmp_path, monkeypatch):
+    years = spark.createDataFrame([(2020, 1, "a")], "review_year int, project_id long, text string")
+    for name in ("projects", "remarks"):
+        years.write.partitionBy("review_year").parquet(str(tmp_path / name))
+    common = years.select(*[F.col(c) if c in years.columns else F.lit("x").alias(c) for c in COMMON_COLUMNS])
+    both = threading.Barrier(2, timeout=60)
+    monkeypatch.setattr(publish, "write_named_files", lambda *args, **options: both.wait())
+    assert publish.export_release_files(spark, str(tmp_path), common, str(tmp_path)).count() == 2

@@ -1,9 +1,11 @@
 """The cleaning chain: stated value cases, and the column expression against the string function."""
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
-from kohyo.functions.text import (clean_column, clean_text, convert_era_years, era_to_gregorian, fold_text, order_repairs,
-                                  repair_spellings, unify_dashes_spaces)
+from kohyo.functions.text import (changeable_text, clean_column, clean_text, convert_era_years, era_to_gregorian, fold_text,
+                                  order_repairs, repair_spellings, unify_dashes_spaces)
 from kohyo.functions.values import parse_number, parse_year
 
 REPAIRS = order_repairs([
@@ -89,3 +91,12 @@ def test_whole_chain_is_one_step_and_equals_its_parts(spark):
     assert [r.a == r.b for r in df.select(clean_column(df.v, REPAIRS).alias("a"), parts.alias("b")).collect()] == [True] * len(samples)
     plan = df.select(clean_column(df.v, REPAIRS))._jdf.queryExecution().optimizedPlan().toString()
     assert "regexp_replace" not in plan and "replace(" not in plan
+
+
+def test_only_text_that_can_change_is_cleaned():
+    # Made-up cell text: the last sound mark joins the letter before it.
+    changed = ["（株）", "①", "平成元年", "H25~28年", "デ-タ", "a  b", " a", "a ", "a\n", "か\u3099", "〜"]
+    kept = ["", "事業の目的。", "2,020年度-1", "a b", "データ", "平成の年"]
+    pattern = changeable_text([("デ-タ", "データ")])
+    assert pc.match_substring_regex(pa.array(changed + kept), pattern).to_pylist() == [True] * len(changed) + [False] * len(kept)
+    assert [clean_text(text, [("デ-タ", "データ")]) for text in ("か\u3099（①）", "H25~28年と令和元年")] == ["が(1)", "2013-2016年と2019年"]
