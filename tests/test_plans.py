@@ -77,3 +77,7 @@ def test_gap_reports_build_only_the_compared_tables(spark, small_dir, monkeypatc
     monkeypatch.setattr(jobs, "ReviewBuild", lambda *args, **options: builds.append(ReviewBuild(*args, **options)) or builds[-1])
     job(spark, small_dir)
     assert {r.tbl for r in builds[0].slots.select("tbl").distinct().collect()} == {"common", "budgets", "payees"}
+
+
+def test_reports_do_not_work_out_a_table_again_for_each_part(spark, small_dir):
+    assert "regexp_extract" not in plan_of(jobs.historical_budget_report(spark, small_dir))  # amounts are parsed already
