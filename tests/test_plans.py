@@ -79,5 +79,9 @@ def test_gap_reports_build_only_the_compared_tables(spark, small_dir, monkeypatc
     assert {r.tbl for r in builds[0].slots.select("tbl").distinct().collect()} == {"common", "budgets", "payees"}
 
 
-def test_reports_do_not_work_out_a_table_again_for_each_part(spark, small_dir):
+def test_reports_do_not_work_out_a_table_again_for_each_part(spark, small_dir, monkeypatch):
     assert "regexp_extract" not in plan_of(jobs.historical_budget_report(spark, small_dir))  # amounts are parsed already
+    built, budgets = [], ReviewBuild.budgets
+    monkeypatch.setattr(ReviewBuild, "budgets", lambda self: built.append(1) or budgets(self))
+    jobs.quality_report(spark, small_dir)
+    assert built == [1]
