@@ -81,6 +81,7 @@ def test_gap_reports_build_only_the_compared_tables(spark, small_dir, monkeypatc
 
 def test_reports_do_not_work_out_a_table_again_for_each_part(spark, small_dir, monkeypatch):
     assert "regexp_extract" not in plan_of(jobs.historical_budget_report(spark, small_dir))  # amounts are parsed already
+    assert "purpose" not in plan_of(jobs.cohort_budget(spark, small_dir))  # keywords are looked up already
     built, budgets = [], ReviewBuild.budgets
     monkeypatch.setattr(ReviewBuild, "budgets", lambda self: built.append(1) or budgets(self))
     jobs.quality_report(spark, small_dir)
