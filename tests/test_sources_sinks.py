@@ -9,6 +9,7 @@ from decimal import Decimal
 import pyarrow as pa
 
 from kohyo.plans.build import write_table
+from kohyo.sources.cells import filled_rows, rows_of
 from kohyo.sources.tables import read_sheets
 from kohyo.sources.workbooks import _parse_files, cells_of, ingest_errors, ingest_workbooks
 
@@ -66,3 +67,10 @@ def test_large_files_are_handed_on_in_parts():
     assert found[2].to_pylist()[-1] | {"modified_at": None} == {
         "review_year": 2020, "file": "good_2020.zip", "sheet": "0", "row": 25_000, "position": 1, "header": "head", "value": "cell", "modified_at": None, "error": None}
     assert found[3]["file"][0].as_py() == "bad.zip" and "UnicodeDecodeError" in found[3]["error"][0].as_py()
+
+
+def test_source_rows_come_from_the_marks_of_the_columns(spark):
+    rows = [(2020, "f", "s", row, position, "h") for position, found in enumerate([[0, 1, 63, 64, 511], [512, 1, 70000, 3_000_000_000], [None, 1]]) for row in found]
+    cells = spark.createDataFrame(rows * 2 + [(2021, "g", "s", 5, 0, "h")], "review_year int, file string, sheet string, row bigint, position int, header string")
+    found = [tuple(r) for r in rows_of(filled_rows(cells)).collect()]
+    assert len(found) == len(set(found)) and set(found) == {row[:4] for row in rows} | {(2021, "g", "s", 5)}
